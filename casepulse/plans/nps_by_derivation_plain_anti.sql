@@ -1,0 +1,23 @@
+-- Derivation report with a plain anti join: NULL hand-over case ids do not block anything.
+WITH derived AS (
+    SELECT DISTINCT case_id FROM interactions
+    WHERE interaction_type = 'rep_derivation' AND case_id IS NOT NULL
+), non_derived AS (
+    SELECT DISTINCT i.case_id FROM interactions i
+    WHERE i.case_id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM derived d WHERE d.case_id = i.case_id)
+), labeled AS (
+    SELECT s.int_date, s.nps_score, 'derived' AS category
+    FROM surveys s JOIN derived d ON s.case_id = d.case_id
+    UNION ALL
+    SELECT s.int_date, s.nps_score, 'non_derived' AS category
+    FROM surveys s JOIN non_derived n ON s.case_id = n.case_id
+), counts AS (
+    SELECT CAST(date_trunc('month', int_date AT TIME ZONE 'UTC') AS DATE) AS month, category,
+           CAST(sum(CASE WHEN nps_score BETWEEN 9 AND 10 THEN 1 ELSE 0 END) AS BIGINT) AS promoters,
+           CAST(sum(CASE WHEN nps_score BETWEEN 0 AND 6 THEN 1 ELSE 0 END) AS BIGINT) AS detractors,
+           CAST(count(*) AS BIGINT) AS surveys
+    FROM labeled GROUP BY 1, 2
+)
+SELECT *, CAST((promoters - detractors) * 100 AS DOUBLE) / CAST(surveys AS DOUBLE) AS nps
+FROM counts
