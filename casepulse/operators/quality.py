@@ -101,22 +101,23 @@ def check_nps(stored: DataFrame, recomputed: DataFrame, keys: list[str],
          .agg(F.count(F.lit(1)).alias("_copies"), F.first(value).alias("_stored"),
               F.count_if(F.col(value).isNull() | (F.col(value) < -100) | (F.col(value) > 100))
               .alias("_bad")))
-    r = recomputed.select(*keys, F.col(value).alias("_fresh"))
-    j = s.join(r, null_safe_on(s, r, keys), "full_outer")
-    key_cols = [F.coalesce(s[k], r[k]).alias(k) for k in keys]
-    in_s, in_r = s["_copies"].isNotNull(), r["_fresh"].isNotNull() | r[keys[0]].isNotNull()
-    for k in keys[1:]:
-        in_r = in_r | r[k].isNotNull()
+    rk = [f"_r_{k}" for k in keys]
+    r = recomputed.select(*[F.col(k).alias(n) for k, n in zip(keys, rk)],
+                          F.col(value).alias("_fresh"), F.lit(True).alias("_in_r"))
+    j = s.join(r, null_safe_on(s, r, keys, rk), "full_outer")
+    in_s = F.col("_copies").isNotNull()
+    in_r = F.col("_in_r").isNotNull()
+    same = F.coalesce(F.abs(F.col("_stored") - F.col("_fresh")) <= tolerance,
+                      F.col("_stored").isNull() & F.col("_fresh").isNull())
     problems = F.array_compact(F.array(
         F.when(~in_s, F.lit("missing")),
         F.when(~in_r, F.lit("extra")),
-        F.when(s["_copies"] > 1, F.lit("duplicated")),
-        F.when((s["_copies"] == 1) & in_r &
-               ~F.coalesce(F.abs(s["_stored"] - r["_fresh"]) <= tolerance,
-                           s["_stored"].isNull() & r["_fresh"].isNull()), F.lit("different")),
-        F.when(s["_bad"] > 0, F.lit("out_of_range")),
+        F.when(F.col("_copies") > 1, F.lit("duplicated")),
+        F.when((F.col("_copies") == 1) & in_r & ~same, F.lit("different")),
+        F.when(F.col("_bad") > 0, F.lit("out_of_range")),
     ))
-    return (j.select(*key_cols, F.explode(problems).alias("problem")))
+    key_cols = [F.when(in_s, F.col(k)).otherwise(F.col(n)).alias(k) for k, n in zip(keys, rk)]
+    return j.select(*key_cols, F.explode(problems).alias("problem"))
 
 
 def representative_team_conflicts(representatives: DataFrame) -> DataFrame:
