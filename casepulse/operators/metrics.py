@@ -153,7 +153,7 @@ def data_gaps(samples: DataFrame, max_quiet_seconds: int = 900) -> DataFrame:
     """Silences longer than ``max_quiet_seconds`` between consecutive reports of a series."""
     times = samples.select(*SERIES, "ts").distinct()
     prev = F.lag("ts").over(Window.partitionBy(*SERIES).orderBy("ts"))
-    gap = (F.unix_micros("ts") - F.unix_micros("gap_start")) / 1e6
+    gap = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / 1e6
     return (times.select(*SERIES, prev.alias("gap_start"), F.col("ts").alias("gap_end"))
             .where(F.col("gap_start").isNotNull())
             .withColumn("gap_seconds", gap)
