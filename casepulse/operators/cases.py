@@ -3,11 +3,12 @@ response lags, durations, workload and data-arrival measurements."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casepulse.functions.scores import is_valid_score, month_of, score_class
 from casepulse.operators.nps import DERIVATION, case_teams, last_interaction_date
+from casepulse.operators.ordered import time_segment, with_previous
 from casepulse.operators.stats import exact_percentiles
 
 SECONDS_PER_DAY = 86_400
@@ -58,8 +59,9 @@ def repeat_contacts(interactions: DataFrame, quiet_seconds: int = 7 * SECONDS_PE
     case shrink before the ordered pass."""
     dates = (interactions.where(F.col("case_id").isNotNull() & F.col("int_date").isNotNull())
              .select("case_id", "int_date").distinct())
-    prev = F.lag("int_date").over(Window.partitionBy("case_id").orderBy("int_date"))
-    gaps = dates.withColumn("_gap_us", _micros_between(F.col("int_date"), prev))
+    ordered = with_previous(dates, ["case_id"], ["int_date"], time_segment("int_date", 86_400),
+                            ["int_date"])
+    gaps = ordered.withColumn("_gap_us", _micros_between(F.col("int_date"), F.col("prev_int_date")))
     return (gaps.where(F.col("_gap_us") > quiet_seconds * 1_000_000)
             .groupBy("case_id")
             .agg(F.count(F.lit(1)).cast("int").alias("reopens"),
@@ -70,15 +72,15 @@ def handover_edges(interactions: DataFrame, kind: str = DERIVATION) -> DataFrame
     """Every hand-over as ``(case_id, from_representative, to_representative)``.
 
     Per case, distinct interactions with a date are ordered by date then id; each hand-over with
-    a predecessor goes from the predecessor's representative to its own."""
+    a predecessor goes from the predecessor's representative to its own. The ordered pass runs
+    per case and hour, so a case with a huge history is spread over many tasks."""
     rows = (dedup_interactions(
         interactions.where(F.col("case_id").isNotNull() & F.col("int_date").isNotNull()))
         .select("case_id", "interaction_id", "int_date", "interaction_type", "representative"))
-    order = Window.partitionBy("case_id").orderBy("int_date", "interaction_id")
-    return (rows.withColumn("_prev_rep", F.lag("representative").over(order))
-            .withColumn("_has_prev", F.lag(F.lit(1)).over(order).isNotNull())
-            .where((F.col("interaction_type") == kind) & F.col("_has_prev"))
-            .select("case_id", F.col("_prev_rep").alias("from_representative"),
+    ordered = with_previous(rows, ["case_id"], ["int_date", "interaction_id"],
+                            time_segment("int_date"), ["representative"])
+    return (ordered.where((F.col("interaction_type") == kind) & F.col("has_previous"))
+            .select("case_id", F.col("prev_representative").alias("from_representative"),
                     F.col("representative").alias("to_representative")))
 
 

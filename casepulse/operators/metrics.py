@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casepulse.functions.logtext import leading_timestamp, mentions_error
+from casepulse.operators.ordered import time_segment, with_previous
 
 SERIES = ["namespace", "instance_id", "metric"]
 HOST = ["namespace", "instance_id"]
@@ -150,11 +151,13 @@ def sustained_breaches(samples: DataFrame, metric: str = CPU, limit: float = 70,
 
 
 def data_gaps(samples: DataFrame, max_quiet_seconds: int = 900) -> DataFrame:
-    """Silences longer than ``max_quiet_seconds`` between consecutive reports of a series."""
+    """Silences longer than ``max_quiet_seconds`` between consecutive reports of a series.
+
+    The ordered pass runs per series and hour, so one very busy series is spread over tasks."""
     times = samples.select(*SERIES, "ts").distinct()
-    prev = F.lag("ts").over(Window.partitionBy(*SERIES).orderBy("ts"))
+    ordered = with_previous(times, SERIES, ["ts"], time_segment("ts"), ["ts"])
     gap = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / 1e6
-    return (times.select(*SERIES, prev.alias("gap_start"), F.col("ts").alias("gap_end"))
+    return (ordered.select(*SERIES, F.col("prev_ts").alias("gap_start"), F.col("ts").alias("gap_end"))
             .where(F.col("gap_start").isNotNull())
             .withColumn("gap_seconds", gap)
             .where(F.col("gap_seconds") > max_quiet_seconds))
