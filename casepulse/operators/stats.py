@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from casepulse.session import ensure_checkpoint_dir
+
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], right_keys: list[str] | None = None):
     """Join condition equating ``keys`` with NULL equal to NULL (still an equi-join)."""
@@ -26,44 +28,44 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str,
     A group may be far too large for one task, so the exact value is found in two passes: a
     mergeable quantile sketch (``percentile_approx``, rank error at most ``1/accuracy``)
     brackets each answer; then only the values inside the bracket, collapsed to
-    ``(value, count)``, are ranked. A bracket holds about ``8/accuracy`` of its group.
+    ``(value, count)``, are ranked, after one row that counts everything below the bracket.
+    A bracket holds about ``8/accuracy`` of its group.
     """
     if not keys:
         raise ValueError("exact_percentiles needs at least one grouping key")
     eps = 4.0 / accuracy
     names = list(ps)
     gk = [f"_g{i}" for i in range(len(keys))]
+    tk = [f"_t{i}" for i in range(len(keys))]
     vals = df.where(F.col(value).isNotNull()).select(
         *[F.col(k).alias(g) for k, g in zip(keys, gk)], F.col(value).cast("double").alias("_v"))
+    # The values are read twice below; materialise them once on reliable storage so the
+    # upstream plan (scans, joins, windows) runs once and lineage stays short.
+    ensure_checkpoint_dir(df.sparkSession)
+    vals = vals.checkpoint(eager=True)
+
     bounds = [max(ps[n] - eps, 0.0) for n in names] + [min(ps[n] + eps, 1.0) for n in names]
     sketch = vals.groupBy(*gk).agg(F.count(F.lit(1)).alias("_n"),
                                    F.percentile_approx("_v", bounds, accuracy).alias("_b"))
-    tk = [f"_t{i}" for i in range(len(keys))]
-    targets = []
+    per_p = []
     for i, name in enumerate(names):
         frac = Fraction(str(ps[name]))
         # rank of the answer: ceil(p * n) in integer arithmetic, at least 1
         k = F.floor((F.col("_n") * frac.numerator + (frac.denominator - 1)) / frac.denominator)
-        targets.append(sketch.select(*[F.col(g).alias(t) for g, t in zip(gk, tk)],
-                                     F.lit(name).alias("_p"),
-                                     F.greatest(k, F.lit(1)).cast("long").alias("_k"),
-                                     F.col("_b")[i].alias("_lo"),
-                                     F.col("_b")[i + len(names)].alias("_hi")))
-    target = reduce(DataFrame.unionByName, targets)
-    joined = (vals.join(target, null_safe_on(vals, target, gk, tk))
-              .select(*gk, "_v", "_p", "_k", "_lo", "_hi"))
-    below = (joined.groupBy(*gk, "_p")
-             .agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-             .select(*[F.col(g).alias(t) for g, t in zip(gk, tk)], F.col("_p").alias("_bp"), "_below"))
-    inside = (joined.where(F.col("_v").between(F.col("_lo"), F.col("_hi")))
-              .groupBy(*gk, "_p", "_k", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    running = Window.partitionBy(*gk, "_p").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    inside = inside.withColumn("_cum", F.sum("_c").over(running))
-    ranked = (inside.join(below, null_safe_on(inside, below, gk, tk) & (inside["_p"] == below["_bp"]))
-              .select(*gk, "_p", "_k", "_v", (F.col("_cum") + F.col("_below")).alias("_rank")))
-    answers = (ranked.where(F.col("_rank") >= F.col("_k"))
-               .groupBy(*gk).pivot("_p", names).agg(F.min("_v"))
-               .select(*[F.col(g).alias(t) for g, t in zip(gk, tk)], *names))
-    counts = sketch.select(*gk, F.col("_n").alias(count_name))
-    return (counts.join(answers, null_safe_on(counts, answers, gk, tk), "left")
-            .select(*[F.col(g).alias(k) for g, k in zip(gk, keys)], count_name, *names))
+        per_p.append(F.struct(F.lit(name).alias("_p"), F.greatest(k, F.lit(1)).cast("long").alias("_k"),
+                              F.col("_b")[i].alias("_lo"), F.col("_b")[i + len(names)].alias("_hi")))
+    target = (sketch.select(*[F.col(g).alias(t) for g, t in zip(gk, tk)], "_n",
+                            F.explode(F.array(*per_p)).alias("_t"))
+              .select(*tk, "_n", "_t.*"))
+    # Values above the bracket are dropped; values below it collapse into one NULL-valued row.
+    marked = (vals.join(target, null_safe_on(vals, target, gk, tk))
+              .where(F.col("_v") <= F.col("_hi"))
+              .select(*gk, "_n", "_p", "_k",
+                      F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_vv")))
+    counted = marked.groupBy(*gk, "_n", "_p", "_k", "_vv").agg(F.count(F.lit(1)).alias("_c"))
+    running = (Window.partitionBy(*gk, "_p").orderBy(F.asc_nulls_first("_vv"))
+               .rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counted.withColumn("_rank", F.sum("_c").over(running))
+    return (ranked.where(F.col("_vv").isNotNull() & (F.col("_rank") >= F.col("_k")))
+            .groupBy(*gk, "_n").pivot("_p", names).agg(F.min("_vv"))
+            .select(*[F.col(g).alias(k) for g, k in zip(gk, keys)], F.col("_n").alias(count_name), *names))

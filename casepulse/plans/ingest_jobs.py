@@ -14,12 +14,18 @@ from casepulse.sources import topic
 from casepulse.sources.tables import write_table
 
 
-def decode_topic_records(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Decode raw topic records; rejected records go to a quarantine table with raw values."""
+def decode_topic_records(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Decode raw topic records once into a table split by ``status``: ``status=quarantine``
+    keeps rejected records with their raw value, ``status=usable`` the typed rows. Returns
+    every decoded record (without the raw value) read back."""
     (records,) = inputs(spark, tables_dir, "topic_records")
     decoded = topic.decode_topic(records)
-    write_table(topic.rejected(decoded), quarantine_path or new_job_dir(spark, "topic_quarantine"))
-    return decoded.drop("value")
+    status = F.when(F.col("reject_reason").isNull(), "usable").otherwise("quarantine")
+    stored = decoded.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
+    path = out_path or new_job_dir(spark, "decoded_topic")
+    stored.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
+    schema = T.StructType(decoded.schema.fields + [T.StructField("status", T.StringType())])
+    return spark.read.schema(schema).parquet(path).drop("value", "status")
 
 
 def topic_schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
