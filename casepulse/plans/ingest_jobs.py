@@ -11,6 +11,7 @@ from casepulse.functions.scores import month_of
 from casepulse.plans.common import inputs
 from casepulse.session import new_job_dir
 from casepulse.sources import topic
+from casepulse.sources.snapshots import SnapshotTable
 from casepulse.sources.tables import write_table
 
 
@@ -47,17 +48,18 @@ def upsert_interactions(spark: SparkSession, tables_dir: str, table_path: str |
     """Merge usable interaction records from the topic into the stored interactions table by
     interaction id (latest ``ingested_at`` wins) and return the merged table read back.
 
-    The merged table is written as a new version beside the one read, so a rerun (or a retry
-    after a stop) reads a complete table and produces the same rows."""
+    The stored table is versioned: the first run loads the interactions table as version 0;
+    each merge commits a new version, so a rerun, or a retry after a stop, merges into a
+    complete table and gives the same rows."""
     interactions, records = inputs(spark, tables_dir, "interactions", "topic_records")
+    store = SnapshotTable(spark, table_path or new_job_dir(spark, "interactions_table"), schemas.INTERACTIONS)
+    if store.latest_version() is None:
+        store.write(interactions)
     arrivals = topic.topic_interactions(topic.decode_topic(records).join(
         records.select("topic", "partition", "offset", "timestamp"), ["topic", "partition", "offset"]))
-    base = table_path or new_job_dir(spark, "interactions_table")
-    write_table(interactions, f"{base}/v0")
-    current = spark.read.schema(schemas.INTERACTIONS).parquet(f"{base}/v0")
-    merged = merge_by_key(current, arrivals.select(*interactions.columns), "interaction_id", "ingested_at")
-    write_table(merged, f"{base}/v1")
-    return spark.read.schema(schemas.INTERACTIONS).parquet(f"{base}/v1")
+    merged = merge_by_key(store.read(), arrivals.select(*interactions.columns), "interaction_id", "ingested_at")
+    store.write(merged)
+    return store.read()
 
 
 def land_interactions_partitioned(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:

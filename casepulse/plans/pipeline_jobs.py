@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,8 @@ def nps_report_refresh(spark: SparkSession, tables_dir: str, store_path: str | N
     interactions, reps, surveys = inputs(spark, tables_dir, "interactions", "representatives", "surveys")
     recomputed = refresh.combined_reports(interactions, reps, surveys)
     store = SnapshotTable(spark, store_path or new_job_dir(spark, "nps_reports"), STORED_REPORTS, ["month"])
+    if months is not None:
+        months = [date.fromisoformat(m) if isinstance(m, str) else m for m in months]
     if store_path is None and months is None:
         refresh.refresh_reports(spark, store, recomputed)
         latest = (store.read().where(F.col("month").isNotNull())

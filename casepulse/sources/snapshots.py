@@ -28,6 +28,8 @@ class SnapshotTable:
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by or []
+        # An empty commit log makes "nothing committed yet" an ordinary empty read.
+        spark.createDataFrame([], COMMITS_SCHEMA).write.mode("append").parquet(self._commits)
 
     @property
     def _commits(self) -> str:
@@ -38,13 +40,8 @@ class SnapshotTable:
 
     def latest_version(self) -> int | None:
         """Newest committed version, or None before the first commit (one tiny aggregate)."""
-        try:
-            row = (self.spark.read.schema(COMMITS_SCHEMA).parquet(self._commits)
-                   .agg(F.max("version").alias("v")).first())
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
+        row = (self.spark.read.schema(COMMITS_SCHEMA).parquet(self._commits)
+               .agg(F.max("version").alias("v")).first())
         return None if row is None else row["v"]
 
     def write(self, df: DataFrame, version: int | None = None) -> int:

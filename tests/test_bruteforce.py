@@ -119,3 +119,26 @@ def test_approx_percentiles_rank_rule(spark, data_root, scale):
             assert (vals < v).mean() <= p + 0.01 and (vals <= v).mean() >= p - 0.01
 
 
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_upsert_matches_python(spark, data_root, scale, scratch):
+    tables = f"{data_root}/{scale}"
+    got = {r["interaction_id"]: (r["case_id"], r["interaction_type"], r["ingested_at"])
+           for r in ingest_jobs.upsert_interactions(spark, tables, f"{scratch}/t").collect()}
+    best = {}
+    base = pd.read_parquet(f"{tables}/interactions.parquet")
+    for r in base.itertuples():
+        cand = (r.case_id, r.interaction_type, r.ingested_at.tz_convert("UTC").tz_localize(None).to_pydatetime())
+        if r.interaction_id not in best or cand[2] > best[r.interaction_id][2]:
+            best[r.interaction_id] = cand
+    recs = pd.read_parquet(f"{tables}/topic_records.parquet")
+    for r in recs[recs.topic == "support.interactions.v1"].itertuples():
+        reason, rid, case, _, _ = decode(r.topic, r.value)
+        if reason is None:
+            itype = json.loads(bytes(r.value).decode("utf-8")).get("interaction_type")
+            cand = (case, itype, r.timestamp.tz_convert("UTC").tz_localize(None).to_pydatetime())
+            if rid not in best or cand[2] > best[rid][2]:
+                best[rid] = cand
+    norm = {k: (None if pd.isna(v[0]) else int(v[0]), v[1], v[2]) for k, v in best.items()}
+    assert got == norm
