@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from casepulse.operators import cases, quality
 from casepulse.plans.common import inputs
@@ -11,13 +13,13 @@ from casepulse.sources.tables import write_table
 
 
 def _store_split(spark: SparkSession, cleaned: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    base = out_dir or new_job_dir(spark, name)
-    good, bad = quality.split_rejects(cleaned)
-    write_table(good, f"{base}/clean")
-    write_table(bad, f"{base}/quarantine")
-    schema = cleaned.schema
-    return spark.read.schema(schema).parquet(f"{base}/clean").unionByName(
-        spark.read.schema(schema).parquet(f"{base}/quarantine"))
+    """Write cleaned rows in one pass into ``status=clean`` (the clean table) and
+    ``status=quarantine`` (rows with a reject reason); return all rows read back."""
+    path = out_dir or new_job_dir(spark, name)
+    status = F.when(F.col("reject_reason").isNull(), "clean").otherwise("quarantine")
+    write_table(cleaned.withColumn("status", status), path, ["status"])
+    schema = T.StructType(cleaned.schema.fields + [T.StructField("status", T.StringType())])
+    return spark.read.schema(schema).parquet(path).drop("status")
 
 
 def clean_interactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

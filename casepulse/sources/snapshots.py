@@ -51,7 +51,7 @@ class SnapshotTable:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
         data = df.select(*[f.name for f in self.schema.fields])
-        writer_df = data.repartition(*self.partition_by) if self.partition_by else data
+        writer_df = data.hint("rebalance", *self.partition_by) if self.partition_by else data
         writer = writer_df.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)

@@ -30,10 +30,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "overwrite") -> None:
     """Store a result as a Parquet lake table, optionally partitioned.
 
-    Rows are clustered by the partition columns first, so each task writes few files per
-    partition value instead of one file per value per task.
+    For a partitioned table, rows are rebalanced on the partition columns: adaptive execution
+    groups each value's rows into few tasks (few files per partition value) yet splits a value
+    too large for one task, so a month holding most of the data is still written in parallel.
     """
-    writer_df = df.repartition(*partition_by) if partition_by else df
+    writer_df = df.hint("rebalance", *partition_by) if partition_by else df
     writer = writer_df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
