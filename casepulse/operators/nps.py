@@ -147,6 +147,16 @@ def case_teams(interactions: DataFrame, representatives: DataFrame,
             .select("case_id", "representative", "team", "last_date", "weight"))
 
 
+def surveys_for_cases(surveys: DataFrame, cases: DataFrame) -> DataFrame:
+    """A cohort's surveys: those whose case is in ``cases`` (a semi join; repeats kept)."""
+    return surveys.join(cases.select("case_id"), "case_id", "left_semi")
+
+
+def surveys_with_team(surveys: DataFrame, teams: DataFrame) -> DataFrame:
+    """Surveys attributed to teams (many-to-many: a survey appears once per attribution row)."""
+    return surveys.join(teams, "case_id")
+
+
 # ---------------------------------------------------------------- survey counts
 
 def classify_scores(surveys: DataFrame) -> DataFrame:
@@ -162,6 +172,11 @@ def survey_counts(surveys: DataFrame, by: list) -> DataFrame:
                  F.count(F.lit(1)).alias("surveys")))
 
 
+def nps_counts(surveys: DataFrame, by: list) -> DataFrame:
+    """Promoters, detractors and surveys per ``by`` (for example month, or month and team)."""
+    return survey_counts(surveys, by)
+
+
 def surveys_by_case_month(surveys: DataFrame) -> DataFrame:
     """Survey counts per (case, survey month), the compact form joined to case attributes."""
     return survey_counts(surveys.where(F.col("case_id").isNotNull())

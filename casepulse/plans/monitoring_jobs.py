@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casepulse.operators import logs, metrics, scheduler
 from casepulse.plans.common import inputs
 from casepulse.session import new_job_dir
-from casepulse.sources.tables import write_table
+from casepulse.sources.tables import write_csv_report, write_table
 
 # Defaults of the scheduled checks: the moment a metric check looks back from.
 DEFAULT_AS_OF = "2025-12-31 12:00:00"
@@ -79,7 +79,7 @@ def metrics_report_csv(spark: SparkSession, tables_dir: str, out_path: str | Non
     report = metrics.gauge_values(samples).select(
         "namespace", "instance_id", "metric", F.col("value").cast("string").alias("value"))
     path = out_path or new_job_dir(spark, "metrics_report")
-    report.write.mode("overwrite").option("header", True).csv(path)
+    write_csv_report(report, path)
     return spark.read.option("header", True).schema(report.schema).csv(path)
 
 

@@ -13,7 +13,7 @@ from casepulse.plans.monitoring_jobs import DEFAULT_AS_OF
 from casepulse.session import new_job_dir
 from casepulse.sources import topic
 from casepulse.sources.snapshots import SnapshotTable
-from casepulse.sources.tables import write_table
+from casepulse.sources.tables import write_csv_report, write_table
 
 
 def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> DataFrame:
@@ -120,5 +120,5 @@ def monitoring_daily(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
     write_table(alerts, f"{base}/alerts", mode="append")
     report = metrics.gauge_values(samples).select(
         "namespace", "instance_id", "metric", F.col("value").cast("string").alias("value"))
-    report.write.mode("overwrite").option("header", True).csv(f"{base}/metrics_report")
+    write_csv_report(report, f"{base}/metrics_report")
     return spark.read.schema(alerts.schema).parquet(f"{base}/alerts")

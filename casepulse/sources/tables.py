@@ -44,3 +44,9 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
 def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored table with its declared schema (partition columns included)."""
     return spark.read.schema(schema).parquet(path)
+
+
+def write_csv_report(df: DataFrame, path: str) -> None:
+    """Write a report as CSV with a header row and no index column, replacing the previous
+    report at ``path`` (a folder of part files, on local disk or an object store)."""
+    df.write.mode("overwrite").option("header", True).csv(path)
