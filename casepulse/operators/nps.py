@@ -127,34 +127,32 @@ def last_interaction_date(interactions: DataFrame) -> DataFrame:
             .groupBy("case_id").agg(F.max("int_date").alias("last_date")))
 
 
-def case_teams(interactions: DataFrame, representatives: DataFrame,
-               max_broadcast_rows: int | None = None) -> DataFrame:
-    """Attribute each case to the teams of its latest interactions, ties kept.
-
-    Returns ``(case_id, representative, team, last_date, weight)``: one row per distinct
-    triple, ``weight`` = tied latest rows times matching representatives rows, i.e. how often a
-    survey of the case counts for that team. Representatives match exactly; unknown or NULL
+def case_attribution(interactions: DataFrame, representatives: DataFrame, dims: list[str],
+                     max_broadcast_rows: int | None = None) -> DataFrame:
+    """Attribute each case to representatives attributes ``dims`` (team, site, ...) of its
+    latest interactions, ties kept.
+
+    Returns ``(case_id, representative, *dims, last_date, weight)``: one row per distinct
+    combination, ``weight`` = tied latest rows times matching representatives rows, i.e. how
+    often a survey of the case counts for it. Representatives match exactly; unknown or NULL
     codes drop. The representatives dimension is broadcast when its size is proven small.
     """
     last = last_interactions(interactions)
     per_rep = (last.groupBy("case_id", "representative")
                .agg(F.count(F.lit(1)).alias("ties"), F.max("int_date").alias("last_date")))
-    reps = representatives.select("representative", "team")
+    reps = representatives.select("representative", *dims)
     reps = broadcast_if_bounded(reps, max_broadcast_rows) if max_broadcast_rows else broadcast_if_bounded(reps)
     return (per_rep.join(reps, "representative")
-            .groupBy("case_id", "representative", "team")
+            .groupBy("case_id", "representative", *dims)
             .agg(F.sum("ties").alias("weight"), F.max("last_date").alias("last_date"))
-            .select("case_id", "representative", "team", "last_date", "weight"))
-
-
-def surveys_for_cases(surveys: DataFrame, cases: DataFrame) -> DataFrame:
-    """A cohort's surveys: those whose case is in ``cases`` (a semi join; repeats kept)."""
-    return surveys.join(cases.select("case_id"), "case_id", "left_semi")
+            .select("case_id", "representative", *dims, "last_date", "weight"))
 
 
-def surveys_with_team(surveys: DataFrame, teams: DataFrame) -> DataFrame:
-    """Surveys attributed to teams (many-to-many: a survey appears once per attribution row)."""
-    return surveys.join(teams, "case_id")
+def case_teams(interactions: DataFrame, representatives: DataFrame,
+               max_broadcast_rows: int | None = None) -> DataFrame:
+    """Each case's latest-interaction teams: ``(case_id, representative, team, last_date,
+    weight)``, ties kept (see ``case_attribution``)."""
+    return case_attribution(interactions, representatives, ["team"], max_broadcast_rows)
 
 
 # ---------------------------------------------------------------- survey counts
@@ -237,6 +235,16 @@ def nps_by_team(interactions: DataFrame, representatives: DataFrame, surveys: Da
     return with_nps(weighted_counts(joined, ["month", "team"], weight="weight"))
 
 
+def nps_by_attribute(interactions: DataFrame, representatives: DataFrame, surveys: DataFrame,
+                     dim: str) -> DataFrame:
+    """Monthly NPS per value of representatives column ``dim`` (for example ``site``) of the
+    case's latest interactions, ties fanned out like the team report."""
+    attributed = (case_attribution(interactions, representatives, [dim])
+                  .groupBy("case_id", dim).agg(F.sum("weight").alias("weight")))
+    joined = surveys_by_case_month(surveys).join(attributed, "case_id")
+    return with_nps(weighted_counts(joined, ["month", dim], weight="weight"))
+
+
 def nps_by_representative(interactions: DataFrame, surveys: DataFrame) -> DataFrame:
     """Monthly NPS per representative of the case's latest interactions (no team lookup).
 

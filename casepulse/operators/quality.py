@@ -8,9 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casepulse.functions.scores import is_valid_score
+from casepulse.functions.scores import is_valid_score, month_of
 from casepulse.operators.joins import broadcast_if_bounded
-from casepulse.operators.nps import last_interactions
+from casepulse.operators.nps import case_attribution, last_interactions
 from casepulse.operators.stats import null_safe_on
 
 # Leading and trailing white space (spaces, tabs, line breaks).
@@ -151,3 +151,23 @@ def unknown_representative_codes(interactions: DataFrame, representatives: DataF
     return (unknown.join(normalized, _normalized_code(unknown["representative"]) == normalized["_norm"], "left")
             .select("representative", "rows",
                     F.coalesce(F.col("_hit"), F.lit(False)).alias("matches_after_normalizing")))
+
+
+def inactive_representative_attributions(interactions: DataFrame, representatives: DataFrame,
+                                         surveys: DataFrame) -> DataFrame:
+    """Per survey month: attributed surveys, and those attributed through a representatives
+    row marked inactive (``is_active`` false) or of unknown status (NULL). A high share means
+    team reports lean on stale dimension rows."""
+    attributed = case_attribution(interactions, representatives, ["is_active"])
+    per_case = (surveys.where(F.col("case_id").isNotNull())
+                .groupBy("case_id", month_of("int_date").alias("month"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    joined = per_case.join(attributed, "case_id")
+    weighted = F.col("n") * F.col("weight")
+    return (joined.groupBy("month")
+            .agg(F.sum(weighted).cast("long").alias("attributed_surveys"),
+                 F.sum(F.when(F.col("is_active") == F.lit(False), weighted).otherwise(0)).cast("long")
+                 .alias("inactive_surveys"),
+                 F.sum(F.when(F.col("is_active").isNull(), weighted).otherwise(0)).cast("long")
+                 .alias("unknown_status_surveys"))
+            .withColumn("inactive_share", F.col("inactive_surveys") / F.col("attributed_surveys")))

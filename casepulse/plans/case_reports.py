@@ -139,3 +139,11 @@ def survey_comment_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comment term frequencies per score class."""
     (surveys,) = inputs(spark, tables_dir, "surveys")
     return cases.comment_terms(surveys)
+
+
+def nps_by_site_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly NPS per site of the representatives who last handled each surveyed case."""
+    interactions, reps, surveys = inputs(spark, tables_dir, "interactions", "representatives", "surveys")
+    return nps.sort_report(
+        nps.nps_by_attribute(interactions, reps, surveys, "site")
+        .select("month", "site", "promoters", "detractors", "surveys", "nps"), ["month", "site"])

@@ -56,3 +56,9 @@ def unknown_representative_codes(spark: SparkSession, tables_dir: str) -> DataFr
     """Interaction representative codes unknown to the dimension."""
     interactions, reps = inputs(spark, tables_dir, "interactions", "representatives")
     return quality.unknown_representative_codes(interactions, reps)
+
+
+def inactive_representative_attributions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, surveys attributed through representatives marked inactive or unknown."""
+    interactions, reps, surveys = inputs(spark, tables_dir, "interactions", "representatives", "surveys")
+    return quality.inactive_representative_attributions(interactions, reps, surveys).orderBy("month")
