@@ -65,16 +65,17 @@ def nps_report_refresh(spark: SparkSession, tables_dir: str, store_path: str | N
     Without a store path this runs the monthly schedule on a fresh store: a full load, then a
     refresh of the two latest report months, and returns the stored reports read back."""
     interactions, reps, surveys = inputs(spark, tables_dir, "interactions", "representatives", "surveys")
-    recomputed = refresh.combined_reports(interactions, reps, surveys)
     store = SnapshotTable(spark, store_path or new_job_dir(spark, "nps_reports"), STORED_REPORTS, ["month"])
     if months is not None:
         months = [date.fromisoformat(m) if isinstance(m, str) else m for m in months]
     if store_path is None and months is None:
-        refresh.refresh_reports(spark, store, recomputed)
+        refresh.refresh_reports(spark, store, refresh.combined_reports(interactions, reps, surveys))
         latest = (store.read().where(F.col("month").isNotNull())
                   .select("month").distinct().orderBy(F.desc("month")).limit(2))
         months = [r["month"] for r in latest.collect()]
-    out = refresh.refresh_reports(spark, store, recomputed, months)
+    # A month-scoped refresh only reads the surveys of those months.
+    scoped = surveys if months is None else refresh.surveys_in_months(surveys, months)
+    out = refresh.refresh_reports(spark, store, refresh.combined_reports(interactions, reps, scoped), months)
     return out.select("report", "month", "group_value", "nps")
 
 

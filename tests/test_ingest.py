@@ -105,3 +105,23 @@ def test_consistency_check_finds_each_problem(spark):
                    ("2024-03-01", "derived", "extra"), ("2024-03-01", "derived", "out_of_range"),
                    ("None", "derived", "duplicated")]
     assert quality.check_nps(fresh, fresh, ["month", "category"]).count() == 0
+
+
+def test_month_scoped_refresh_job_matches_full_recompute(spark, small_tables, scratch):
+    from casepulse.plans import pipeline_jobs
+    from casepulse.plans.common import inputs
+
+    store = f"{scratch}/store"
+    full = pipeline_jobs.nps_report_refresh(spark, small_tables, store_path=store, months=None)
+    full_rows = {(r["report"], r["month"], r["group_value"]): r["nps"] for r in full.collect()}
+    stale = {k: v for k, v in full_rows.items()}
+    chosen = sorted({k[1] for k in full_rows if k[1] is not None})[-2:]
+    out = pipeline_jobs.nps_report_refresh(spark, small_tables, store_path=store,
+                                           months=[m.isoformat() for m in chosen])
+    got = {(r["report"], r["month"], r["group_value"]): r["nps"] for r in out.collect()}
+    interactions, reps, surveys = inputs(spark, small_tables, "interactions", "representatives", "surveys")
+    fresh = {(r["report"], r["month"], r["group_value"]): r["nps"]
+             for r in refresh.combined_reports(interactions, reps, surveys).collect()}
+    assert {k: v for k, v in got.items() if k[1] in chosen} == {k: v for k, v in fresh.items() if k[1] in chosen}
+    assert {k: v for k, v in got.items() if k[1] not in chosen} == {k: v for k, v in stale.items() if k[1] not in chosen}
+    assert len(got) == len(set(got))
