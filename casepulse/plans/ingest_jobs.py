@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from casepulse import schemas
 from casepulse.functions.scores import month_of
+from casepulse.operators.joins import broadcast_if_bounded
 from casepulse.plans.common import inputs
 from casepulse.session import new_job_dir
 from casepulse.sources import topic
@@ -34,14 +35,25 @@ def topic_schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return topic.schema_drift(records)
 
 
+def latest_by_key(df: DataFrame, key: str, newest: str) -> DataFrame:
+    """One row per ``key``: the row with the greatest ``newest`` (``max_by`` combines map-side)."""
+    cols = [c for c in df.columns if c != key]
+    return (df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(newest)).alias("_r"))
+            .select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]))
+
+
 def merge_by_key(current: DataFrame, arrivals: DataFrame, key: str, newest: str) -> DataFrame:
-    """One row per ``key`` from both frames; the row with the greatest ``newest`` wins.
+    """Merge ``arrivals`` into ``current`` (one row per ``key``): for keys in both, the row with
+    the greatest ``newest`` wins.
 
-    ``max_by`` is an aggregate, so it combines map-side and no key is gathered whole."""
-    both = current.unionByName(arrivals)
-    cols = [c for c in current.columns if c != key]
-    return (both.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(newest)).alias("_r"))
-            .select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]))
+    Only the rows whose key arrives are shuffled: the rest of the table streams through an anti
+    join against the arriving keys (broadcast when their number is proven small), so a merge
+    costs one pass over the table plus a shuffle of the arrivals and the rows they replace."""
+    keys = broadcast_if_bounded(arrivals.select(key).distinct())
+    untouched = current.join(keys, key, "left_anti")
+    touched = current.join(keys, key, "left_semi")
+    winners = latest_by_key(touched.unionByName(arrivals.select(*current.columns)), key, newest)
+    return untouched.unionByName(winners.select(*current.columns))
 
 
 def upsert_interactions(spark: SparkSession, tables_dir: str, table_path: str | None = None) -> DataFrame:
@@ -54,7 +66,7 @@ def upsert_interactions(spark: SparkSession, tables_dir: str, table_path: str |
     interactions, records = inputs(spark, tables_dir, "interactions", "topic_records")
     store = SnapshotTable(spark, table_path or new_job_dir(spark, "interactions_table"), schemas.INTERACTIONS)
     if store.latest_version() is None:
-        store.write(interactions)
+        store.write(latest_by_key(interactions, "interaction_id", "ingested_at"))
     arrivals = topic.topic_interactions(topic.decode_topic(records).join(
         records.select("topic", "partition", "offset", "timestamp"), ["topic", "partition", "offset"]))
     merged = merge_by_key(store.read(), arrivals.select(*interactions.columns), "interaction_id", "ingested_at")
