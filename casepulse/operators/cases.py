@@ -172,13 +172,15 @@ def duplicate_survey_report(surveys: DataFrame) -> DataFrame:
 
 def months_to_refresh(interactions: DataFrame, surveys: DataFrame, since) -> DataFrame:
     """Survey months whose NPS may change because a case got interactions ingested at or after
-    ``since``: ``(month, touched_surveys)``."""
+    ``since``: ``(month, touched_surveys)``. Surveys are counted per case and month before the
+    join, so a case with very many surveys is one row."""
     touched = (interactions.where(F.col("case_id").isNotNull() & (F.col("ingested_at") >= since))
                .select("case_id").distinct())
-    return (surveys.where(F.col("case_id").isNotNull())
-            .join(touched, "case_id", "left_semi")
-            .groupBy(month_of("int_date").alias("month"))
-            .agg(F.count(F.lit(1)).alias("touched_surveys")))
+    per_case = (surveys.where(F.col("case_id").isNotNull())
+                .groupBy("case_id", month_of("int_date").alias("month"))
+                .agg(F.count(F.lit(1)).alias("_n")))
+    return (per_case.join(touched, "case_id", "left_semi")
+            .groupBy("month").agg(F.sum("_n").alias("touched_surveys")))
 
 
 def approx_distinct_cases_per_month(interactions: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -71,8 +71,9 @@ def nps_input_checks(interactions: DataFrame, representatives: DataFrame,
     null_ids = interactions.select("case_id").unionByName(surveys.select("case_id"))
     null_dates = interactions.select("int_date").unionByName(surveys.select("int_date"))
     interaction_cases = interactions.where(F.col("case_id").isNotNull()).select("case_id").distinct()
-    orphan_surveys = surveys.where(F.col("case_id").isNotNull()).join(
-        interaction_cases, "case_id", "left_anti")
+    orphan_surveys = (surveys.where(F.col("case_id").isNotNull())
+                      .groupBy("case_id").agg(F.count(F.lit(1)).alias("n"))
+                      .join(interaction_cases, "case_id", "left_anti"))
     known = broadcast_if_bounded(representatives.select("representative").distinct())
     per_rep = (interactions.where(F.col("representative").isNotNull())
                .groupBy("representative").agg(F.count(F.lit(1)).alias("n")))
@@ -85,7 +86,7 @@ def nps_input_checks(interactions: DataFrame, representatives: DataFrame,
         _check("null_case_ids", null_ids, F.count_if(F.col("case_id").isNull())),
         _check("null_dates", null_dates, F.count_if(F.col("int_date").isNull())),
         _check("invalid_scores", surveys, F.count_if(~is_valid_score())),
-        _check("surveys_without_interactions", orphan_surveys, F.count(F.lit(1))),
+        _check("surveys_without_interactions", orphan_surveys, F.coalesce(F.sum("n"), F.lit(0))),
         _check("interactions_with_unknown_representative", unknown,
                F.coalesce(F.sum("n"), F.lit(0))),
         _check("duplicate_representatives", dup_reps, F.count(F.lit(1))),
