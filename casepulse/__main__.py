@@ -6,8 +6,8 @@
     python -m casepulse nps_by_team --tables /lake/support --out /lake/reports/team_nps
 
 ``--param name=value`` passes keyword arguments to the job. ``--out`` stores the job's result as
-Parquet (replacing what is there); without it the job's own stores are used and a row count is
-printed.
+Parquet in a folder that must not exist yet; without it the job's own stores are used and a row
+count is printed.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(f"casepulse-{args.job}", master=args.master)
     result = find_job(args.job)(spark, args.tables, **params)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         print(f"{args.job}: {result.count()} rows")
 

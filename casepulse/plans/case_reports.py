@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casepulse.operators import cases, nps, nps_views
 from casepulse.plans.common import inputs
 from casepulse.session import new_job_dir
-from casepulse.sources.tables import write_table
+from casepulse.sources.snapshots import SnapshotTable
 
 
 def nps_by_channel_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,9 +87,9 @@ def case_summary_table(spark: SparkSession, tables_dir: str, out_path: str | Non
     """One summary row per case, stored as a lake table and returned read back."""
     interactions, surveys = inputs(spark, tables_dir, "interactions", "surveys")
     summary = cases.case_summary(interactions, surveys)
-    path = out_path or new_job_dir(spark, "case_summary")
-    write_table(summary, path)
-    return spark.read.schema(summary.schema).parquet(path)
+    store = SnapshotTable(spark, out_path or new_job_dir(spark, "case_summary"), summary.schema)
+    store.write(summary)
+    return store.read()
 
 
 def repeat_contact_cases(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from casepulse.plans.common import inputs
 from casepulse.session import new_job_dir
 from casepulse.sources import topic
 from casepulse.sources.snapshots import SnapshotTable
-from casepulse.sources.tables import write_table
 
 
 def decode_topic_records(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -24,10 +23,10 @@ def decode_topic_records(spark: SparkSession, tables_dir: str, out_path: str | N
     decoded = topic.decode_topic(records)
     status = F.when(F.col("reject_reason").isNull(), "usable").otherwise("quarantine")
     stored = decoded.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
-    path = out_path or new_job_dir(spark, "decoded_topic")
-    stored.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(path)
     schema = T.StructType(decoded.schema.fields + [T.StructField("status", T.StringType())])
-    return spark.read.schema(schema).parquet(path).drop("value", "status")
+    store = SnapshotTable(spark, out_path or new_job_dir(spark, "decoded_topic"), schema, ["status"])
+    store.write(stored.withColumn("status", status))
+    return store.read().drop("value", "status")
 
 
 def topic_schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,9 +74,10 @@ def upsert_interactions(spark: SparkSession, tables_dir: str, table_path: str |
 
 
 def land_interactions_partitioned(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
-    """Store interactions partitioned by month of the interaction date (overwrite on rerun)."""
+    """Store interactions partitioned by month of the interaction date. A rerun replaces the
+    stored table (a new committed version), never appends to it."""
     (interactions,) = inputs(spark, tables_dir, "interactions")
-    path = out_path or new_job_dir(spark, "interactions_by_month")
-    write_table(interactions.withColumn("month", month_of("int_date")), path, ["month"])
     schema = T.StructType(schemas.INTERACTIONS.fields + [T.StructField("month", T.DateType())])
-    return spark.read.schema(schema).parquet(path)
+    store = SnapshotTable(spark, out_path or new_job_dir(spark, "interactions_by_month"), schema, ["month"])
+    store.write(interactions.withColumn("month", month_of("int_date")))
+    return store.read()

@@ -78,9 +78,7 @@ def metrics_report_csv(spark: SparkSession, tables_dir: str, out_path: str | Non
     (samples,) = inputs(spark, tables_dir, "metric_samples")
     report = metrics.gauge_values(samples).select(
         "namespace", "instance_id", "metric", F.col("value").cast("string").alias("value"))
-    path = out_path or new_job_dir(spark, "metrics_report")
-    write_csv_report(report, path)
-    return spark.read.option("header", True).schema(report.schema).csv(path)
+    return write_csv_report(report, out_path or new_job_dir(spark, "metrics_report"))
 
 
 def metric_sustained_breach_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:

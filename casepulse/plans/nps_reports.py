@@ -8,20 +8,21 @@ from pyspark.sql import functions as F
 from casepulse.operators import nps
 from casepulse.plans.common import DERIVATION_REPORT, TEAM_REPORT, inputs
 from casepulse.session import new_job_dir
-from casepulse.sources.tables import read_back, write_table
+from casepulse.sources.snapshots import SnapshotTable
 
 
 def nps_by_derivation(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Monthly NPS of handed-over against never handed-over cases; the main entry job.
 
     Stores the report partitioned by month (at ``out_path`` or a fresh folder under the shared
-    root) and returns it read back, sorted by month (NULL last) and category.
+    root; a rerun commits a new version) and returns it read back, sorted by month (NULL last)
+    and category.
     """
     interactions, surveys = inputs(spark, tables_dir, "interactions", "surveys")
     report = nps.nps_by_derivation(interactions, surveys).select("month", "category", "nps")
-    path = out_path or new_job_dir(spark, "nps_by_derivation")
-    write_table(report, path, ["month"])
-    stored = read_back(spark, path, DERIVATION_REPORT)
+    store = SnapshotTable(spark, out_path or new_job_dir(spark, "nps_by_derivation"), DERIVATION_REPORT, ["month"])
+    store.write(report)
+    stored = store.read()
     return nps.sort_report(stored.select("month", "category", "nps"), ["month", "category"])
 
 
@@ -32,9 +33,9 @@ def nps_by_team(spark: SparkSession, tables_dir: str, out_path: str | None = Non
     """
     interactions, reps, surveys = inputs(spark, tables_dir, "interactions", "representatives", "surveys")
     report = nps.nps_by_team(interactions, reps, surveys).select("month", "team", "nps")
-    path = out_path or new_job_dir(spark, "nps_by_team")
-    write_table(report, path, ["month"])
-    stored = read_back(spark, path, TEAM_REPORT)
+    store = SnapshotTable(spark, out_path or new_job_dir(spark, "nps_by_team"), TEAM_REPORT, ["month"])
+    store.write(report)
+    stored = store.read()
     return nps.sort_report(stored.select("month", "team", "nps"), ["month", "team"])
 
 

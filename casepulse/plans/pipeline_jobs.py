@@ -87,13 +87,13 @@ def support_etl_daily(spark: SparkSession, tables_dir: str, out_dir: str | None
     base = out_dir or new_job_dir(spark, "support_etl")
     decoded = topic.decode_topic(records).join(
         records.select("topic", "partition", "offset", "timestamp"), ["topic", "partition", "offset"])
-    write_table(topic.rejected(decoded), f"{base}/topic_quarantine")
+    write_table(topic.rejected(decoded), f"{base}/topic_quarantine", mode="append")
     all_inter = interactions.unionByName(topic.topic_interactions(decoded).select(*interactions.columns))
     all_surv = surveys.unionByName(topic.topic_surveys(decoded).select(*surveys.columns))
     clean_inter, bad_inter = quality.split_rejects(quality.clean_interactions(all_inter))
     clean_surv, bad_surv = quality.split_rejects(quality.clean_surveys(all_surv))
-    write_table(bad_inter, f"{base}/interactions_quarantine")
-    write_table(bad_surv, f"{base}/surveys_quarantine")
+    write_table(bad_inter, f"{base}/interactions_quarantine", mode="append")
+    write_table(bad_surv, f"{base}/surveys_quarantine", mode="append")
     reports = refresh.combined_reports(clean_inter.drop("reject_reason"), reps,
                                        clean_surv.drop("reject_reason", "score_valid"))
     store = SnapshotTable(spark, f"{base}/nps_reports", STORED_REPORTS, ["month"])

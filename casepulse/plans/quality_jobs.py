@@ -9,17 +9,17 @@ from pyspark.sql import types as T
 from casepulse.operators import cases, quality
 from casepulse.plans.common import inputs
 from casepulse.session import new_job_dir
-from casepulse.sources.tables import write_table
+from casepulse.sources.snapshots import SnapshotTable
 
 
 def _store_split(spark: SparkSession, cleaned: DataFrame, name: str, out_dir: str | None) -> DataFrame:
     """Write cleaned rows in one pass into ``status=clean`` (the clean table) and
     ``status=quarantine`` (rows with a reject reason); return all rows read back."""
-    path = out_dir or new_job_dir(spark, name)
     status = F.when(F.col("reject_reason").isNull(), "clean").otherwise("quarantine")
-    write_table(cleaned.withColumn("status", status), path, ["status"])
     schema = T.StructType(cleaned.schema.fields + [T.StructField("status", T.StringType())])
-    return spark.read.schema(schema).parquet(path).drop("status")
+    store = SnapshotTable(spark, out_dir or new_job_dir(spark, name), schema, ["status"])
+    store.write(cleaned.withColumn("status", status))
+    return store.read().drop("status")
 
 
 def clean_interactions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,33 +1,58 @@
-"""Versioned tables: every complete write is a new immutable version; readers see the newest
-committed one.
+"""Append-only versioned storage: every write lands in a new folder and is then committed.
 
-Replacing files in place is unsafe when a job can stop half-way or a reader is active. Here a
-write lands in its own folder first and is committed by appending one row to a small commit
-log afterwards, so a stopped write is simply never seen and a rerun writes a fresh version.
-Nothing is deleted.
+Replacing files in place is unsafe when a job can stop half-way or a reader is active, and a
+job must never delete what an earlier run wrote. Here each write goes to a folder no one has
+used, and a row appended to a small commit log afterwards makes it visible. A stopped write is
+never seen; a retried write (same version or batch) simply commits a newer folder, and readers
+take the newest commit. Nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
+    T.StructField("path", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
 ])
 
 
+def _fresh(base: str, version: int) -> str:
+    return f"{base}/v{version:012d}-{uuid.uuid4().hex[:12]}"
+
+
+def _commit(spark: SparkSession, log: str, version: int, path: str) -> None:
+    (spark.range(1)
+     .select(F.lit(version).cast("long").alias("version"), F.lit(path).alias("path"),
+             F.current_timestamp().alias("committed_at"))
+     .write.mode("append").parquet(log))
+
+
+def _committed(spark: SparkSession, log: str) -> DataFrame:
+    """The newest commit of every version in a commit log."""
+    commits = spark.read.schema(COMMITS_SCHEMA).parquet(log)
+    newest = Window.partitionBy("version").orderBy(F.desc("committed_at"), F.desc("path"))
+    return (commits.withColumn("_r", F.row_number().over(newest))
+            .where(F.col("_r") == 1).drop("_r"))
+
+
 class SnapshotTable:
-    """A table stored as immutable versions under ``path`` (optionally partitioned)."""
+    """A table stored as immutable versions under ``path`` (optionally partitioned; Parquet, or
+    CSV with a header for reports read by people). Writing again replaces the table for every
+    reader, without deleting the earlier version."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 partition_by: list[str] | None = None):
+                 partition_by: list[str] | None = None, fmt: str = "parquet"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition_by = partition_by or []
+        self.fmt = fmt
         # An empty commit log makes "nothing committed yet" an ordinary empty read.
         spark.createDataFrame([], COMMITS_SCHEMA).write.mode("append").parquet(self._commits)
 
@@ -35,38 +60,49 @@ class SnapshotTable:
     def _commits(self) -> str:
         return f"{self.path}/commits"
 
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/versions/v{version:012d}"
+    def _current(self, version: int | None = None):
+        commits = _committed(self.spark, self._commits)
+        if version is not None:
+            commits = commits.where(F.col("version") == version)
+        return commits.orderBy(F.desc("version")).select("version", "path").first()
 
     def latest_version(self) -> int | None:
-        """Newest committed version, or None before the first commit (one tiny aggregate)."""
-        row = (self.spark.read.schema(COMMITS_SCHEMA).parquet(self._commits)
-               .agg(F.max("version").alias("v")).first())
-        return None if row is None else row["v"]
+        """Newest committed version, or None before the first commit (a tiny read)."""
+        row = self._current()
+        return None if row is None else row["version"]
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as a new version and commit it. Writing a given ``version`` again
-        replaces that uncommitted-or-identical version, which makes retried batches idempotent."""
+        """Write ``df`` to a fresh folder and commit it as ``version`` (next one by default).
+        Committing a version again (a retried batch) supersedes the earlier commit."""
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
+        target = _fresh(f"{self.path}/versions", version)
         data = df.select(*[f.name for f in self.schema.fields])
         writer_df = data.hint("rebalance", *self.partition_by) if self.partition_by else data
-        writer = writer_df.write.mode("overwrite")
+        writer = writer_df.write.mode("errorifexists").format(self.fmt)
+        if self.fmt == "csv":
+            writer = writer.option("header", True)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
-        writer.parquet(self._version_path(version))
-        commit = self.spark.range(1).select(F.lit(version).cast("long").alias("version"),
-                                            F.current_timestamp().alias("committed_at"))
-        commit.write.mode("append").parquet(self._commits)
+        writer.save(target)
+        _commit(self.spark, self._commits, version, target)
         return version
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The given or newest committed version; None when nothing is committed."""
-        version = self.latest_version() if version is None else version
-        if version is None:
+        row = self._current(version)
+        if row is None:
             return None
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
+        reader = self.spark.read.schema(self.schema).format(self.fmt)
+        if self.fmt == "csv":
+            reader = reader.option("header", True)
+        return reader.load(row["path"])
+
+    def location(self, version: int | None = None) -> str | None:
+        """Folder holding the given or newest committed version."""
+        row = self._current(version)
+        return None if row is None else row["path"]
 
     def replace_partitions(self, fresh: DataFrame, column: str, values: DataFrame) -> int:
         """New version = stored rows whose ``column`` is not in ``values`` plus ``fresh`` rows
@@ -78,3 +114,27 @@ class SnapshotTable:
             return self.write(fresh_part)
         kept = current.join(keys, current[column].eqNullSafe(keys[column]), "left_anti")
         return self.write(kept.unionByName(fresh_part.select(*kept.columns)))
+
+
+class BatchLog:
+    """Micro-batch outputs kept append-only: batch ``n`` of a stream is written to a fresh
+    folder per attempt and committed afterwards; readers see the newest commit of each batch,
+    so a batch retried after a restart is counted once and nothing is overwritten."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        spark.createDataFrame([], COMMITS_SCHEMA).write.mode("append").parquet(f"{self.path}/commits")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        target = _fresh(f"{self.path}/batches", batch_id)
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(target)
+        _commit(self.spark, f"{self.path}/commits", batch_id, target)
+
+    def read(self) -> DataFrame:
+        """Every committed batch, each once (the list of committed folders is tiny)."""
+        paths = [r["path"] for r in _committed(self.spark, f"{self.path}/commits").select("path").collect()]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casepulse import schemas
+from casepulse.sources.snapshots import SnapshotTable
 
 
 def scan_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -27,8 +29,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> None:
-    """Store a result as a Parquet lake table, optionally partitioned.
+                mode: str = "errorifexists") -> None:
+    """Store a result as a Parquet lake table, optionally partitioned. The default mode never
+    replaces existing data (``append`` adds to it); tables that are rewritten on every run are
+    kept as versions with ``sources.snapshots.SnapshotTable``.
 
     For a partitioned table, rows are rebalanced on the partition columns: adaptive execution
     groups each value's rows into few tasks (few files per partition value) yet splits a value
@@ -46,7 +50,11 @@ def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
-def write_csv_report(df: DataFrame, path: str) -> None:
-    """Write a report as CSV with a header row and no index column, replacing the previous
-    report at ``path`` (a folder of part files, on local disk or an object store)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv_report(df: DataFrame, path: str) -> DataFrame:
+    """Write a report as CSV with a header row and no index column; it replaces the previous
+    report at ``path`` for every reader (a new committed version; nothing is deleted). Returns
+    the report read back as text."""
+    text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    store = SnapshotTable(df.sparkSession, path, text.schema, fmt="csv")
+    store.write(text)
+    return store.read()

@@ -6,6 +6,7 @@ import os
 
 from casepulse.functions.logtext import leading_timestamp
 from casepulse.sources.logs import read_logs
+from casepulse.sources.snapshots import SnapshotTable
 from casepulse.sources.tables import write_csv_report
 
 
@@ -42,7 +43,11 @@ def test_read_logs_feeds_the_parsers(spark, scratch):
 
 def test_csv_report_replaces_previous(spark, scratch):
     path = f"{scratch}/r"
-    write_csv_report(spark.createDataFrame([("cpu_usage", "75.00"), ("memory_usage", "60.00")], "metric string, value string"), path)
-    write_csv_report(spark.createDataFrame([("cpu_usage", "71.50")], "metric string, value string"), path)
-    text = "".join(open(p).read() for p in sorted(glob.glob(f"{path}/part-*.csv")))
+    schema = "metric string, value string"
+    write_csv_report(spark.createDataFrame([("cpu_usage", "75.00"), ("memory_usage", "60.00")], schema), path)
+    latest = write_csv_report(spark.createDataFrame([("cpu_usage", "71.50")], schema), path)
+    assert [tuple(r) for r in latest.collect()] == [("cpu_usage", "71.50")]
+    folder = SnapshotTable(spark, path, latest.schema, fmt="csv").location()
+    text = "".join(open(p).read() for p in sorted(glob.glob(f"{folder}/part-*.csv")))
     assert "memory_usage" not in text and "metric,value" in text and "71.50" in text
+    assert len(glob.glob(f"{path}/versions/*")) == 2
