@@ -1,5 +1,6 @@
 """Jobs checked against plain-Python versions over the small and the odd tables."""
 
+import glob
 import json
 import re
 from collections import Counter
@@ -142,3 +143,65 @@ def test_upsert_matches_python(spark, data_root, scale, scratch):
                 best[rid] = cand
     norm = {k: (None if pd.isna(v[0]) else int(v[0]), v[1], v[2]) for k, v in best.items()}
     assert got == norm
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_stage_failure_alerts_match_python(spark, data_root, scale, scratch):
+    from casepulse.plans import monitoring_jobs as mj
+    tables = f"{data_root}/{scale}"
+    got = {(r["run_date"], r["pipeline"], r["stage"]): (r["attempts"], r["error_message"])
+           for r in mj.stage_failure_alerts(spark, tables, f"{scratch}/alerts").collect()}
+    runs = pd.read_parquet(f"{tables}/task_runs.parquet")
+    exp = {}
+    for key, g in runs.groupby(["run_date", "pipeline", "stage"], dropna=False):
+        final = g.attempt.max()
+        at_final = g[g.attempt == final]
+        failed = at_final[at_final.state.fillna("").str.strip().str.lower() == "failed"]
+        if final > 1 and len(failed):
+            exp[key] = (int(final), set(failed.error_message.where(failed.error_message.notna(), None)))
+    assert set(got) == set(exp)
+    for key, (attempts, message) in got.items():
+        assert attempts == exp[key][0] and message in exp[key][1]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_topic_ingest_stream_lands_usable_records(spark, data_root, scale, scratch):
+    from casepulse.plans import stream_jobs
+    tables = f"{data_root}/{scale}"
+    got = {(r["topic"], r["partition"], r["offset"]): (r["record_id"], r["case_id"], r["int_date"], r["nps_score"])
+           for r in stream_jobs.topic_ingest_stream(spark, tables, f"{scratch}/w").collect()}
+    pdf = pd.read_parquet(f"{tables}/topic_records.parquet")
+    exp = {}
+    for r in pdf.itertuples():
+        reason, rid, case, when, score = decode(r.topic, r.value)
+        if reason is None:
+            exp[(r.topic, r.partition, r.offset)] = (rid, case, when, score)
+    assert got == exp
+
+
+def test_run_sql_step_equals_team_report(spark, data_root):
+    from casepulse.operators import nps
+    from casepulse.plans import pipeline_jobs
+    from casepulse.plans.common import inputs
+    tables = f"{data_root}/odd"
+    got = {(r["month"], r["team"]): (r["surveys"], round(r["nps"], 9))
+           for r in pipeline_jobs.run_sql_step(spark, tables).collect()}
+    interactions, reps, surveys = inputs(spark, tables, "interactions", "representatives", "surveys")
+    exp = {(r["month"], r["team"]): (r["surveys"], round(r["nps"], 9))
+           for r in nps.nps_by_team(interactions, reps, surveys).collect()}
+    assert got == exp
+
+
+def test_monitoring_daily_raises_every_alert_once(spark, data_root, scratch):
+    from casepulse.operators import logs, metrics
+    from casepulse.plans import pipeline_jobs
+    from casepulse.plans.common import inputs
+    from casepulse.plans.monitoring_jobs import DEFAULT_AS_OF
+    tables = f"{data_root}/sf0.01"
+    out = pipeline_jobs.monitoring_daily(spark, tables, out_dir=f"{scratch}/m")
+    kinds = Counter(r["kind"] for r in out.collect())
+    log_lines, samples = inputs(spark, tables, "log_lines", "metric_samples")
+    assert kinds["log"] == logs.log_alerts(log_lines).count()
+    assert kinds["metric"] == metrics.metric_alerts(samples, DEFAULT_AS_OF).count()
+    assert kinds["system"] == metrics.system_alerts(log_lines, samples).count()
+    assert glob.glob(f"{scratch}/m/metrics_report/versions/*/part-*.csv")
