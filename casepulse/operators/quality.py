@@ -58,40 +58,52 @@ def split_rejects(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
             cleaned.where(F.col("reject_reason").isNotNull()))
 
 
-def _check(name: str, df: DataFrame, violations) -> DataFrame:
-    return df.agg(violations.cast("long").alias("violations")).select(
-        F.lit(name).alias("check_name"), "violations")
+CHECKS = ["empty_tables", "null_case_ids", "null_dates", "invalid_scores",
+          "surveys_without_interactions", "interactions_with_unknown_representative",
+          "duplicate_representatives", "cases_with_tied_last_interaction"]
 
 
 def nps_input_checks(interactions: DataFrame, representatives: DataFrame,
                      surveys: DataFrame) -> DataFrame:
-    """Eight checks that the NPS inputs are present and fit: ``(check_name, violations)``."""
-    sizes = reduce(DataFrame.unionByName, [
-        t.agg(F.count(F.lit(1)).alias("n")) for t in (interactions, representatives, surveys)])
-    null_ids = interactions.select("case_id").unionByName(surveys.select("case_id"))
-    null_dates = interactions.select("int_date").unionByName(surveys.select("int_date"))
+    """Eight checks that the NPS inputs are present and fit: ``(check_name, violations)``.
+
+    Each input contributes one partial row of counts from a single pass (one aggregate per
+    table, plus the anti joins, the per-representative count and the tie count); the partial
+    rows are summed and unpivoted into one row per check."""
+    def part(df, **counts):
+        return df.agg(*[F.coalesce(v, F.lit(0)).cast("long").alias(k) for k, v in counts.items()])
+
+    def empty(df):
+        return (F.count(F.lit(1)) == 0).cast("long")
+
     interaction_cases = interactions.where(F.col("case_id").isNotNull()).select("case_id").distinct()
-    orphan_surveys = (surveys.where(F.col("case_id").isNotNull())
-                      .groupBy("case_id").agg(F.count(F.lit(1)).alias("n"))
-                      .join(interaction_cases, "case_id", "left_anti"))
+    per_case_surveys = (surveys.where(F.col("case_id").isNotNull())
+                        .groupBy("case_id").agg(F.count(F.lit(1)).alias("n")))
+    orphans = per_case_surveys.join(interaction_cases, "case_id", "left_anti")
     known = broadcast_if_bounded(representatives.select("representative").distinct())
     per_rep = (interactions.where(F.col("representative").isNotNull())
                .groupBy("representative").agg(F.count(F.lit(1)).alias("n")))
     unknown = per_rep.join(known, "representative", "left_anti")
-    dup_reps = representatives.groupBy("representative").count().where(F.col("count") > 1)
-    ties = (last_interactions(interactions).groupBy("case_id").count()
-            .where(F.col("count") >= 2))
-    return reduce(DataFrame.unionByName, [
-        _check("empty_tables", sizes, F.count_if(F.col("n") == 0)),
-        _check("null_case_ids", null_ids, F.count_if(F.col("case_id").isNull())),
-        _check("null_dates", null_dates, F.count_if(F.col("int_date").isNull())),
-        _check("invalid_scores", surveys, F.count_if(~is_valid_score())),
-        _check("surveys_without_interactions", orphan_surveys, F.coalesce(F.sum("n"), F.lit(0))),
-        _check("interactions_with_unknown_representative", unknown,
-               F.coalesce(F.sum("n"), F.lit(0))),
-        _check("duplicate_representatives", dup_reps, F.count(F.lit(1))),
-        _check("cases_with_tied_last_interaction", ties, F.count(F.lit(1))),
-    ])
+    reps_per_code = representatives.groupBy("representative").agg(F.count(F.lit(1)).alias("n"))
+    ties = last_interactions(interactions).groupBy("case_id").agg(F.count(F.lit(1)).alias("n"))
+    parts = [
+        part(interactions, empty_tables=empty(interactions),
+             null_case_ids=F.count_if(F.col("case_id").isNull()),
+             null_dates=F.count_if(F.col("int_date").isNull())),
+        part(surveys, empty_tables=empty(surveys),
+             null_case_ids=F.count_if(F.col("case_id").isNull()),
+             null_dates=F.count_if(F.col("int_date").isNull()),
+             invalid_scores=F.count_if(~is_valid_score())),
+        part(reps_per_code, empty_tables=empty(reps_per_code),
+             duplicate_representatives=F.count_if(F.col("n") > 1)),
+        part(orphans, surveys_without_interactions=F.sum("n")),
+        part(unknown, interactions_with_unknown_representative=F.sum("n")),
+        part(ties, cases_with_tied_last_interaction=F.count_if(F.col("n") >= 2)),
+    ]
+    totals = (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+              .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in CHECKS]))
+    pairs = ", ".join(f"'{c}', {c}" for c in CHECKS)
+    return totals.select(F.expr(f"stack({len(CHECKS)}, {pairs}) AS (check_name, violations)"))
 
 
 def check_nps(stored: DataFrame, recomputed: DataFrame, keys: list[str],

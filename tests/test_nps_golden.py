@@ -133,3 +133,12 @@ def test_result_does_not_depend_on_partitioning(tables):
     spread = counts(nps.nps_by_team(interactions.repartition(7), reps.repartition(3),
                                     surveys.repartition(5)), "team")
     assert base == spread
+
+
+def test_input_checks_on_golden_tables(tables):
+    from casepulse.operators.quality import nps_input_checks
+    interactions, reps, surveys = tables
+    got = {r["check_name"]: r["violations"] for r in nps_input_checks(interactions, reps, surveys).collect()}
+    assert got == {"empty_tables": 0, "null_case_ids": 0, "null_dates": 1, "invalid_scores": 2,
+                   "surveys_without_interactions": 1, "interactions_with_unknown_representative": 1,
+                   "duplicate_representatives": 0, "cases_with_tied_last_interaction": 1}
