@@ -65,19 +65,25 @@ def detractor_pipeline() -> Pipeline:
 
 
 def train_detractor_model(interactions: DataFrame, representatives: DataFrame, surveys: DataFrame,
-                          cutoff) -> PipelineModel:
-    """Fit on surveys answered before ``cutoff``."""
-    feats = case_features(interactions, representatives)
-    train = labelled_surveys(surveys).where(F.col("int_date") < cutoff).join(feats, "case_id")
-    return detractor_pipeline().fit(train)
+                          cutoff, features: DataFrame | None = None) -> PipelineModel:
+    """Fit on surveys answered before ``cutoff``.
+
+    The optimiser passes over the training rows many times, so they are cached for the fit
+    only and released afterwards."""
+    feats = features if features is not None else case_features(interactions, representatives)
+    train = labelled_surveys(surveys).where(F.col("int_date") < cutoff).join(feats, "case_id").persist()
+    try:
+        return detractor_pipeline().fit(train)
+    finally:
+        train.unpersist()
 
 
 def score_surveys(model: PipelineModel, interactions: DataFrame, representatives: DataFrame,
-                  surveys: DataFrame, cutoff) -> DataFrame:
+                  surveys: DataFrame, cutoff, features: DataFrame | None = None) -> DataFrame:
     """Detractor probability for every distinct survey with a case answered on or after
     ``cutoff``: ``(survey_id, probability)``. Cases without interactions get the features of
     an empty history."""
-    feats = case_features(interactions, representatives)
+    feats = features if features is not None else case_features(interactions, representatives)
     todo = (surveys.where(F.col("case_id").isNotNull() & (F.col("int_date") >= cutoff))
             .select("survey_id", "case_id").dropDuplicates(["survey_id"]))
     joined = todo.join(feats, "case_id", "left").na.fill(0.0, NUMERIC_FEATURES).na.fill("unknown", ["last_team"])
