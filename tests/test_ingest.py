@@ -15,6 +15,7 @@ SURVEY_TOPIC = "support.surveys.v1"
 INTER_TOPIC = "support.interactions.v1"
 
 
+# Broker records below are made up for the test.
 def record(offset, payload, topic_name=SURVEY_TOPIC):
     value = None if payload is None else (payload if isinstance(payload, bytes) else json.dumps(payload).encode())
     return (b"k", value, topic_name, 0, offset, ts("2025-12-01 00:00:00"))

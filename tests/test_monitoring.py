@@ -1,4 +1,5 @@
-"""Log, metric and scheduler operators on small hand-made inputs."""
+"""Log, metric and scheduler operators on small hand-made inputs (all lines, samples and runs
+are made up for the tests)."""
 
 from datetime import date, datetime
 from decimal import Decimal
