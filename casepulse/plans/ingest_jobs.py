@@ -30,6 +30,7 @@ def decode_topic_records(spark: SparkSession, tables_dir: str, out_path: str | N
 
 
 def topic_schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payload fields seen per topic with record counts, flagging fields outside the layout."""
     (records,) = inputs(spark, tables_dir, "topic_records")
     return topic.schema_drift(records)
 

@@ -17,6 +17,7 @@ DEFAULT_AS_OF = "2025-12-31 12:00:00"
 
 
 def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log lines as structured records: time, level, service and message."""
     (log_lines,) = inputs(spark, tables_dir, "log_lines")
     return logs.parse_log_lines(log_lines)
 
@@ -31,26 +32,31 @@ def log_error_alerts(spark: SparkSession, tables_dir: str, alerts_path: str | No
 
 
 def error_lines_by_service_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed lines, ERROR-level lines and 'Error' mentions per service and hour."""
     (log_lines,) = inputs(spark, tables_dir, "log_lines")
     return logs.error_lines_by_service_hour(log_lines)
 
 
 def log_error_signatures_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily top five ERROR signatures, digit runs masked so repeats group together."""
     (log_lines,) = inputs(spark, tables_dir, "log_lines")
     return logs.top_error_signatures(log_lines).orderBy("day", "rank")
 
 
 def log_multiline_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Multi-line events (tracebacks) reassembled onto the line that starts them."""
     (log_lines,) = inputs(spark, tables_dir, "log_lines")
     return logs.multiline_events(log_lines)
 
 
 def metric_average_5min(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five-minute averages, counts, minimum and maximum of every metric series."""
     (samples,) = inputs(spark, tables_dir, "metric_samples")
     return metrics.metric_average(samples)
 
 
 def latest_metric_average(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest five-minute average of every metric series."""
     (samples,) = inputs(spark, tables_dir, "metric_samples")
     return metrics.latest_metric_average(samples)
 
@@ -62,12 +68,14 @@ def metric_threshold_alerts(spark: SparkSession, tables_dir: str, as_of: str = D
 
 
 def metric_threshold_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Individual CPU samples strictly above the 70 percent limit."""
     (samples,) = inputs(spark, tables_dir, "metric_samples")
     return (metrics.filter_threshold(samples)
             .select("sample_id", "ts", "namespace", "instance_id", "metric", "value"))
 
 
 def gauge_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current value of each gauge per instance (latest sample wins)."""
     (samples,) = inputs(spark, tables_dir, "metric_samples")
     return metrics.gauge_snapshot(samples)
 
@@ -82,26 +90,31 @@ def metrics_report_csv(spark: SparkSession, tables_dir: str, out_path: str | Non
 
 
 def metric_sustained_breach_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of at least fifteen minutes with CPU averaging above 70 percent."""
     (samples,) = inputs(spark, tables_dir, "metric_samples")
     return metrics.sustained_breaches(samples)
 
 
 def metric_data_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences longer than fifteen minutes in each metric series."""
     (samples,) = inputs(spark, tables_dir, "metric_samples")
     return metrics.data_gaps(samples)
 
 
 def metric_rolling_zscore_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """CPU five-minute averages more than three standard deviations from the last hour."""
     (samples,) = inputs(spark, tables_dir, "metric_samples")
     return metrics.zscore_anomalies(samples)
 
 
 def late_metric_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Samples received more than ten minutes late, per instance and day."""
     (samples,) = inputs(spark, tables_dir, "metric_samples")
     return metrics.late_samples(samples)
 
 
 def approx_metric_percentiles_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate daily median, 95th and 99th percentile CPU per instance."""
     (samples,) = inputs(spark, tables_dir, "metric_samples")
     return metrics.approx_daily_percentiles(samples)
 
@@ -130,16 +143,19 @@ def stage_failure_alerts(spark: SparkSession, tables_dir: str, alerts_path: str
 
 
 def stage_retry_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pipeline stage: runs, retried, recovered and finally failed runs."""
     (task_runs,) = inputs(spark, tables_dir, "task_runs")
     return scheduler.stage_retry_summary(task_runs)
 
 
 def daily_run_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One outcome per daily pipeline run from its stages' final attempts."""
     (task_runs,) = inputs(spark, tables_dir, "task_runs")
     return scheduler.daily_run_outcome(task_runs)
 
 
 def stage_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and 95th percentile duration of successful attempts per stage."""
     (task_runs,) = inputs(spark, tables_dir, "task_runs")
     return scheduler.stage_duration_percentiles(task_runs)
 
