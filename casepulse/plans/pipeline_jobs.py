@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -102,17 +102,26 @@ def support_etl_daily(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def monitoring_daily(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
-                     out_dir: str | None = None) -> DataFrame:
+                     out_dir: str | None = None, day: str | None = None) -> DataFrame:
     """The daily monitoring run: log alerts, metric alerts, the summary alert and the gauge CSV
-    report. Returns every alert raised, log, metric and summary, in one alerts layout."""
+    report. Returns every alert raised, log, metric and summary, in one alerts layout.
+
+    With ``day`` (``YYYY-MM-DD``) the run covers that UTC day only, as its scheduled run would:
+    log alerts and the summary of that day, and the metric check at the end of the day."""
     log_lines, samples = inputs(spark, tables_dir, "log_lines", "metric_samples")
     base = out_dir or new_job_dir(spark, "monitoring")
     log_alerts = logs.log_alerts(log_lines).select("ts", "kind", "source", "subject", "message")
+    summary_rows = metrics.system_alerts(log_lines, samples)
+    if day is not None:
+        the_day = F.lit(day).cast("date")
+        log_alerts = log_alerts.where(F.to_date("ts") == the_day)
+        summary_rows = summary_rows.where(F.col("day") == the_day)
+        as_of = (date.fromisoformat(day) + timedelta(days=1)).isoformat() + " 00:00:00"
     metric_alerts = metrics.metric_alerts(samples, as_of).select(
         F.col("window_start").alias("ts"), F.lit("metric").alias("kind"),
         F.concat_ws("/", "namespace", "instance_id").alias("source"),
         F.format_string("CPU above limit on %s", F.col("instance_id")).alias("subject"), "message")
-    summary = metrics.system_alerts(log_lines, samples).select(
+    summary = summary_rows.select(
         F.col("day").cast("timestamp").alias("ts"), F.lit("system").alias("kind"),
         F.lit("monitoring").alias("source"),
         F.format_string("Problems on %s", F.col("day").cast("string")).alias("subject"),
