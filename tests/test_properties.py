@@ -5,6 +5,8 @@ import random
 from datetime import datetime, timedelta
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from casepulse.functions.scores import month_of, nps_value
@@ -87,3 +89,34 @@ def test_team_counts_equal_surveys_times_weights(spark, seed):
     assert got == expected
     report = nps.nps_by_team(interactions, reps, surveys).collect()
     assert all(-100 <= r["nps"] <= 100 for r in report)
+
+
+interaction_rows = st.lists(st.tuples(
+    st.one_of(st.none(), st.integers(1, 6)),
+    st.one_of(st.none(), st.integers(0, 3)),
+    st.sampled_from(["contact", "rep_derivation", "Rep_Derivation", None]),
+    st.sampled_from(["r1", "r2", None])), min_size=1, max_size=25)
+survey_rows = st.lists(st.tuples(
+    st.one_of(st.none(), st.integers(1, 7)),
+    st.one_of(st.none(), st.integers(0, 2)),
+    st.one_of(st.none(), st.integers(-1, 11))), max_size=25)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(interaction_rows, survey_rows)
+def test_reports_hold_their_laws(spark, inter, surv):
+    base = datetime(2025, 1, 1)
+    interactions = frame(spark, "interactions", [
+        (i, c, None if d is None else base + timedelta(days=31 * d), t, r) for i, (c, d, t, r) in enumerate(inter)])
+    surveys = frame(spark, "surveys", [
+        (j, c, None if d is None else base + timedelta(days=31 * d), s) for j, (c, d, s) in enumerate(surv)])
+    report = nps.nps_by_derivation(interactions, surveys).collect()
+    assert all(-100 <= r["nps"] <= 100 for r in report)
+    blocked = any(c is None and t == "rep_derivation" for c, _, t, _ in inter)
+    known = {c for c, _, _, _ in inter if c is not None}
+    counted = sum(r["surveys"] for r in report)
+    if not blocked:
+        assert counted == sum(1 for c, _, _ in surv if c in known)
+    else:
+        derived = {c for c, _, t, _ in inter if c is not None and t == "rep_derivation"}
+        assert counted == sum(1 for c, _, _ in surv if c in derived)
