@@ -51,3 +51,16 @@ def test_csv_report_replaces_previous(spark, scratch):
     text = "".join(open(p).read() for p in sorted(glob.glob(f"{folder}/part-*.csv")))
     assert "memory_usage" not in text and "metric,value" in text and "71.50" in text
     assert len(glob.glob(f"{path}/versions/*")) == 2
+
+
+def test_topic_stream_needs_the_connector(spark):
+    import pytest
+
+    from casepulse.sources.topic import read_topic_stream
+    try:
+        stream = read_topic_stream(spark, "localhost:9092", ["support.surveys.v1"])
+    except RuntimeError as err:
+        assert "Kafka connector" in str(err)
+    else:
+        assert stream.columns == ["key", "value", "topic", "partition", "offset", "timestamp"]
+        pytest.skip("connector present; layout checked")
