@@ -129,3 +129,23 @@ def survey_response_rate(interactions, representatives, surveys) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("cases"),
                  F.count("_surveyed").alias("surveyed_cases"))
             .withColumn("response_rate", F.col("surveyed_cases") / F.col("cases")))
+
+
+# The interaction type that marks an escalation (exact text).
+ESCALATION = "escalation"
+
+
+def escalation_rate(interactions: DataFrame, representatives: DataFrame,
+                    kind: str = ESCALATION) -> DataFrame:
+    """Share of cases escalated at least once, by month of the case's latest interaction and
+    each distinct team of its latest interactions (ties kept, NULL team a group)."""
+    teams = (case_teams(interactions, representatives)
+             .select("case_id", "team", month_of("last_date").alias("month")).distinct())
+    escalated = (interactions.where(F.col("case_id").isNotNull())
+                 .groupBy("case_id")
+                 .agg(F.coalesce(F.bool_or(F.col("interaction_type") == kind), F.lit(False))
+                      .alias("_escalated")))
+    return (teams.join(escalated, "case_id")
+            .groupBy("month", "team")
+            .agg(F.count(F.lit(1)).alias("cases"), F.count_if("_escalated").alias("escalated_cases"))
+            .withColumn("escalation_rate", F.col("escalated_cases") / F.col("cases")))

@@ -147,3 +147,9 @@ def nps_by_site_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nps.sort_report(
         nps.nps_by_attribute(interactions, reps, surveys, "site")
         .select("month", "site", "promoters", "detractors", "surveys", "nps"), ["month", "site"])
+
+
+def escalation_rate_by_team_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of cases escalated at least once, per month of last interaction and last team."""
+    interactions, reps = inputs(spark, tables_dir, "interactions", "representatives")
+    return nps.sort_report(nps_views.escalation_rate(interactions, reps), ["month", "team"])

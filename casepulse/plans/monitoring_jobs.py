@@ -172,3 +172,9 @@ def ops_daily_health(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["error_mentions", "cpu_breach_buckets", "failed_stage_runs"]
     out = joined.select("day", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in cols])
     return out.where(sum(F.col(c) for c in cols) > 0).orderBy("day")
+
+
+def stage_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaks of two or more consecutive days on which a pipeline stage finally failed."""
+    (task_runs,) = inputs(spark, tables_dir, "task_runs")
+    return scheduler.failure_streaks(task_runs).orderBy("pipeline", "stage", "start_date")

@@ -119,3 +119,14 @@ def test_metric_average_counts_null_rows_as_buckets(spark):
     got = sorted((r["window_start"], r["samples"], r["average"])
                  for r in metrics.metric_average(frame(spark, "metric_samples", rows)).collect())
     assert got == [(datetime(2024, 1, 1, 12, 0), 0, None), (datetime(2024, 1, 1, 12, 5), 2, 10.5)]
+
+
+def test_failure_streaks_need_consecutive_final_failures(spark):
+    def failed_twice(i, d, stage="load"):
+        return [(2 * i, date(2025, 1, d), "p", stage, 1, "failed"), (2 * i + 1, date(2025, 1, d), "p", stage, 2, "failed")]
+    rows = failed_twice(1, 1) + failed_twice(2, 2) + failed_twice(3, 3) + failed_twice(4, 5) + failed_twice(5, 6)
+    rows += [(20, date(2025, 1, 4), "p", "load", 1, "failed"), (21, date(2025, 1, 4), "p", "load", 2, "success")]
+    rows += failed_twice(6, 9, "init")
+    got = [(r["start_date"], r["end_date"], r["days"]) for r in
+           scheduler.failure_streaks(frame(spark, "task_runs", rows)).orderBy("start_date").collect()]
+    assert got == [(date(2025, 1, 1), date(2025, 1, 3), 3), (date(2025, 1, 5), date(2025, 1, 6), 2)]
