@@ -130,3 +130,13 @@ def test_failure_streaks_need_consecutive_final_failures(spark):
     got = [(r["start_date"], r["end_date"], r["days"]) for r in
            scheduler.failure_streaks(frame(spark, "task_runs", rows)).orderBy("start_date").collect()]
     assert got == [(date(2025, 1, 1), date(2025, 1, 3), 3), (date(2025, 1, 5), date(2025, 1, 6), 2)]
+
+
+def test_metrics_report_rows_and_csv(spark, scratch):
+    from casepulse.sources.tables import write_csv_report
+    snapshot = spark.createDataFrame([(75, 60)], "cpu_usage int, memory_usage int")
+    report = metrics.metrics_report(snapshot, [], ["cpu_usage", "memory_usage"])
+    assert sorted(tuple(r) for r in report.collect()) == [("cpu_usage", 75), ("memory_usage", 60)]
+    back = write_csv_report(report, f"{scratch}/report")
+    assert back.columns == ["metric", "value"]
+    assert sorted(tuple(r) for r in back.collect()) == [("cpu_usage", "75"), ("memory_usage", "60")]
