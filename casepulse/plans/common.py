@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from datetime import date
+
 from casepulse.session import use_utc
+from casepulse.sources.snapshots import BatchLog
 from casepulse.sources.tables import read_table
 
 
@@ -33,3 +36,21 @@ STORED_REPORTS = T.StructType([
     T.StructField("nps", T.DoubleType()),
     T.StructField("month", T.DateType()),
 ])
+
+
+def run_key(day: str | None = None) -> int:
+    """Key of one run of a job in an output log: the day it covers (days since 1970-01-01), or
+    0 for a run over the whole history."""
+    return 0 if day is None else (date.fromisoformat(day) - date(1970, 1, 1)).days
+
+
+def store_run(spark: SparkSession, path: str, rows: DataFrame, day: str | None = None) -> DataFrame:
+    """Add one run's output rows (alerts, quarantined records) to the table at ``path`` and
+    return the table.
+
+    The table is an append-only batch log keyed by the day a run covers: running the same day
+    again (after a failure, say) supersedes that day's earlier rows instead of repeating them,
+    and nothing is overwritten."""
+    log = BatchLog(spark, path, rows.schema)
+    log.write(rows, run_key(day))
+    return log.read()

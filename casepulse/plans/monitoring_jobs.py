@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casepulse.operators import logs, metrics, scheduler
-from casepulse.plans.common import inputs
+from casepulse.plans.common import inputs, store_run
 from casepulse.session import new_job_dir
-from casepulse.sources.tables import write_csv_report, write_table
+from casepulse.sources.tables import write_csv_report
 
 # Defaults of the scheduled checks: the moment a metric check looks back from.
 DEFAULT_AS_OF = "2025-12-31 12:00:00"
@@ -25,10 +25,7 @@ def parse_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def log_error_alerts(spark: SparkSession, tables_dir: str, alerts_path: str | None = None) -> DataFrame:
     """One alert per log line mentioning 'Error'; appended to the alerts table and read back."""
     (log_lines,) = inputs(spark, tables_dir, "log_lines")
-    alerts = logs.log_alerts(log_lines)
-    path = alerts_path or new_job_dir(spark, "log_alerts")
-    write_table(alerts, path, mode="append")
-    return spark.read.schema(alerts.schema).parquet(path)
+    return store_run(spark, alerts_path or new_job_dir(spark, "log_alerts"), logs.log_alerts(log_lines))
 
 
 def error_lines_by_service_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,18 +125,15 @@ def system_alert_summary(spark: SparkSession, tables_dir: str, day: str | None =
     summary = metrics.system_alerts(log_lines, samples)
     if day is not None:
         summary = summary.where(F.col("day") == F.lit(day).cast("date"))
-    path = alerts_path or new_job_dir(spark, "system_alerts")
-    write_table(summary, path, mode="append")
-    return spark.read.schema(summary.schema).parquet(path).orderBy("day")
+    stored = store_run(spark, alerts_path or new_job_dir(spark, "system_alerts"), summary, day)
+    return stored.orderBy("day")
 
 
 def stage_failure_alerts(spark: SparkSession, tables_dir: str, alerts_path: str | None = None) -> DataFrame:
     """Stage runs that failed on their last allowed attempt, written to the alerts table."""
     (task_runs,) = inputs(spark, tables_dir, "task_runs")
-    alerts = scheduler.stage_failure_alerts(task_runs)
-    path = alerts_path or new_job_dir(spark, "stage_alerts")
-    write_table(alerts, path, mode="append")
-    return spark.read.schema(alerts.schema).parquet(path)
+    return store_run(spark, alerts_path or new_job_dir(spark, "stage_alerts"),
+                        scheduler.stage_failure_alerts(task_runs))
 
 
 def stage_retry_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

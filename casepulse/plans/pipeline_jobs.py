@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casepulse.operators import logs, metrics, quality, refresh
-from casepulse.plans.common import STORED_REPORTS, inputs
+from casepulse.plans.common import STORED_REPORTS, inputs, store_run
 from casepulse.plans.monitoring_jobs import DEFAULT_AS_OF
 from casepulse.session import new_job_dir
 from casepulse.sources import topic
 from casepulse.sources.snapshots import SnapshotTable
-from casepulse.sources.tables import write_csv_report, write_table
+from casepulse.sources.tables import write_csv_report
 
 
 def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> DataFrame:
@@ -87,13 +87,13 @@ def support_etl_daily(spark: SparkSession, tables_dir: str, out_dir: str | None
     base = out_dir or new_job_dir(spark, "support_etl")
     decoded = topic.decode_topic(records).join(
         records.select("topic", "partition", "offset", "timestamp"), ["topic", "partition", "offset"])
-    write_table(topic.rejected(decoded), f"{base}/topic_quarantine", mode="append")
+    store_run(spark, f"{base}/topic_quarantine", topic.rejected(decoded))
     all_inter = interactions.unionByName(topic.topic_interactions(decoded).select(*interactions.columns))
     all_surv = surveys.unionByName(topic.topic_surveys(decoded).select(*surveys.columns))
     clean_inter, bad_inter = quality.split_rejects(quality.clean_interactions(all_inter))
     clean_surv, bad_surv = quality.split_rejects(quality.clean_surveys(all_surv))
-    write_table(bad_inter, f"{base}/interactions_quarantine", mode="append")
-    write_table(bad_surv, f"{base}/surveys_quarantine", mode="append")
+    store_run(spark, f"{base}/interactions_quarantine", bad_inter)
+    store_run(spark, f"{base}/surveys_quarantine", bad_surv)
     reports = refresh.combined_reports(clean_inter.drop("reject_reason"), reps,
                                        clean_surv.drop("reject_reason", "score_valid"))
     store = SnapshotTable(spark, f"{base}/nps_reports", STORED_REPORTS, ["month"])
@@ -127,8 +127,8 @@ def monitoring_daily(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
         F.format_string("Problems on %s", F.col("day").cast("string")).alias("subject"),
         F.format_string("%d log alerts and %d metric alerts", "log_alerts", "metric_alerts").alias("message"))
     alerts = log_alerts.unionByName(metric_alerts).unionByName(summary)
-    write_table(alerts, f"{base}/alerts", mode="append")
+    stored = store_run(spark, f"{base}/alerts", alerts, day)
     report = metrics.gauge_values(samples).select(
         "namespace", "instance_id", "metric", F.col("value").cast("string").alias("value"))
     write_csv_report(report, f"{base}/metrics_report")
-    return spark.read.schema(alerts.schema).parquet(f"{base}/alerts")
+    return stored
