@@ -81,7 +81,11 @@ def nps_report_refresh(spark: SparkSession, tables_dir: str, store_path: str | N
 
 def support_etl_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The daily data path: decode topic records, merge them with the tables, clean, compute
-    both monthly reports and load them as lake tables. Returns the loaded reports."""
+    both monthly reports and load them as lake tables. Returns the loaded reports.
+
+    The reports are computed from the cleaned tables: rows without a case id or date go to
+    the quarantine and representative codes are trimmed, so the numbers can differ from the
+    reports over the raw tables (which keep the raw tables' NOT IN and exact-match rules)."""
     records, interactions, reps, surveys = inputs(
         spark, tables_dir, "topic_records", "interactions", "representatives", "surveys")
     base = out_dir or new_job_dir(spark, "support_etl")
