@@ -19,7 +19,8 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str], right_keys:
 
 
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str, float],
-                      count_name: str = "n", accuracy: int = 10_000) -> DataFrame:
+                      count_name: str = "n", accuracy: int = 10_000,
+                      margin: float | None = None) -> DataFrame:
     """Exact lower percentiles per group of ``keys``.
 
     Returns ``keys + [count_name] + list(ps)``: the count of non-NULL values and, for each
@@ -29,11 +30,13 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str,
     mergeable quantile sketch (``percentile_approx``, rank error at most ``1/accuracy``)
     brackets each answer; then only the values inside the bracket, collapsed to
     ``(value, count)``, are ranked, after one row that counts everything below the bracket.
-    A bracket holds about ``8/accuracy`` of its group.
+    A bracket holds about ``8/accuracy`` of its group (``margin``, default ``4/accuracy``, on
+    each side of ``p``). Should a bracket ever miss the answer, that group and percentile are
+    ranked in full, so the result is exact either way.
     """
     if not keys:
         raise ValueError("exact_percentiles needs at least one grouping key")
-    eps = 4.0 / accuracy
+    eps = 4.0 / accuracy if margin is None else margin
     names = list(ps)
     gk = [f"_g{i}" for i in range(len(keys))]
     tk = [f"_t{i}" for i in range(len(keys))]
@@ -66,6 +69,24 @@ def exact_percentiles(df: DataFrame, keys: list[str], value: str, ps: dict[str,
     running = (Window.partitionBy(*gk, "_p").orderBy(F.asc_nulls_first("_vv"))
                .rowsBetween(Window.unboundedPreceding, 0))
     ranked = counted.withColumn("_rank", F.sum("_c").over(running))
-    return (ranked.where(F.col("_vv").isNotNull() & (F.col("_rank") >= F.col("_k")))
-            .groupBy(*gk, "_n").pivot("_p", names).agg(F.min("_vv"))
+    found = (ranked.where(F.col("_vv").isNotNull() & (F.col("_rank") >= F.col("_k")))
+             .groupBy(*gk, "_n", "_p", "_k").agg(F.min("_vv").alias("_ans"),
+                                          F.min(F.col("_rank") - F.col("_c")).alias("_before")))
+    # The bracket holds the answer when the values below it number fewer than k and some
+    # value inside reaches rank k; anything else is ranked in full below.
+    answered = found.where(F.col("_before") < F.col("_k"))
+    hit = answered.select(*[F.col(g).alias(f"_h{i}") for i, g in enumerate(gk)], F.col("_p").alias("_hp"))
+    missed = target.join(hit, null_safe_on(target, hit, tk, [f"_h{i}" for i in range(len(gk))])
+                         & (target["_p"] == hit["_hp"]), "left_anti").checkpoint(eager=True)
+    if missed.limit(1).count() > 0:
+        full = (vals.join(missed, null_safe_on(vals, missed, gk, tk))
+                .select(*gk, "_n", "_p", "_k", "_v"))
+        order = Window.partitionBy(*gk, "_p").orderBy("_v")
+        rescued = (full.withColumn("_r", F.row_number().over(order))
+                   .where(F.col("_r") == F.col("_k"))
+                   .select(*gk, "_n", "_p", F.col("_v").alias("_ans")))
+        answers = answered.select(*gk, "_n", "_p", "_ans").unionByName(rescued)
+    else:
+        answers = answered.select(*gk, "_n", "_p", "_ans")
+    return (answers.groupBy(*gk, "_n").pivot("_p", names).agg(F.min("_ans"))
             .select(*[F.col(g).alias(k) for g, k in zip(gk, keys)], F.col("_n").alias(count_name), *names))

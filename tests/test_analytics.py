@@ -99,3 +99,15 @@ def test_report_plans_stay_in_the_jvm_and_avoid_pair_joins(spark, small_tables):
     scan = interactions.select("case_id", "interaction_type").where(F.col("interaction_type") == "x")
     text = scan._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in text and "representative" not in text.split("ReadSchema")[1]
+
+
+def test_exact_percentiles_stay_exact_when_the_sketch_is_too_coarse(spark):
+    rng = random.Random(9)
+    rows = [(g, float(rng.randint(0, 50))) for g in ["a", "b", None] for _ in range(700)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["p10"], r["p50"], r["p95"]) for r in
+           exact_percentiles(df, ["g"], "v", {"p10": 0.1, "p50": 0.5, "p95": 0.95},
+                             accuracy=10, margin=0.0).collect()}
+    for g in ["a", "b", None]:
+        vals = [v for k, v in rows if k == g]
+        assert got[g] == tuple(lower_percentile(vals, p) for p in (0.1, 0.5, 0.95))
