@@ -9,6 +9,7 @@ take the newest commit. Nothing is overwritten or deleted.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -72,11 +73,12 @@ class SnapshotTable:
         return None if row is None else row["version"]
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` to a fresh folder and commit it as ``version`` (next one by default).
+        """Write ``df`` to a fresh folder and commit it as ``version`` (by default a number that
+        grows with time, so later writes win).
         Committing a version again (a retried batch) supersedes the earlier commit."""
         if version is None:
-            latest = self.latest_version()
-            version = 0 if latest is None else latest + 1
+            # Versions number by write time (microseconds), so writing needs no read of the log.
+            version = time.time_ns() // 1000
         target = _fresh(f"{self.path}/versions", version)
         data = df.select(*[f.name for f in self.schema.fields])
         writer_df = data.hint("rebalance", *self.partition_by) if self.partition_by else data
