@@ -111,3 +111,26 @@ def test_exact_percentiles_stay_exact_when_the_sketch_is_too_coarse(spark):
     for g in ["a", "b", None]:
         vals = [v for k, v in rows if k == g]
         assert got[g] == tuple(lower_percentile(vals, p) for p in (0.1, 0.5, 0.95))
+
+
+def test_broadcast_only_within_the_proven_bound(spark):
+    from casepulse.operators.joins import broadcast_if_bounded
+    small = spark.range(3).withColumnRenamed("id", "k")
+    big = spark.range(100).withColumnRenamed("id", "k")
+    assert broadcast_if_bounded(small, max_rows=3) is not small
+    assert broadcast_if_bounded(big, max_rows=3) is big
+    joined = spark.range(10).withColumnRenamed("id", "k").join(broadcast_if_bounded(small, max_rows=3), "k")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_run_keys_are_days():
+    from casepulse.plans.common import run_key
+    assert run_key(None) == 0
+    assert run_key("1970-01-02") == 1 and run_key("2025-12-31") > run_key("2025-12-30")
+
+
+def test_range_predicates_reject_bad_bounds():
+    import pytest
+    with pytest.raises(ValueError):
+        range_predicates("case_id", 10, 0, 4)
+    assert range_predicates("case_id", 0, 10, 1) == ["case_id IS NOT NULL", "case_id IS NULL"]
