@@ -142,3 +142,13 @@ def test_input_checks_on_golden_tables(tables):
     assert got == {"empty_tables": 0, "null_case_ids": 0, "null_dates": 1, "invalid_scores": 2,
                    "surveys_without_interactions": 1, "interactions_with_unknown_representative": 1,
                    "duplicate_representatives": 0, "cases_with_tied_last_interaction": 1}
+
+
+def test_surveys_with_team_fans_out_per_attribution(tables):
+    interactions, reps, surveys = tables
+    teams = nps.case_teams(interactions, reps)
+    attributed = nps.surveys_with_team(surveys, teams)
+    # case 1: r2/B; case 2: r1/A; case 3: tie r1/A and r2/B; case 4: r3/A; case 6: r2/B; case 7: r1/A
+    per_case = {1: 1, 2: 1, 3: 2, 4: 1, 6: 1, 7: 1}
+    expected = sum(per_case.get(s[1], 0) for s in SURVEYS)
+    assert attributed.count() == expected
