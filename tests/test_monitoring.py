@@ -140,3 +140,21 @@ def test_metrics_report_rows_and_csv(spark, scratch):
     back = write_csv_report(report, f"{scratch}/report")
     assert back.columns == ["metric", "value"]
     assert sorted(tuple(r) for r in back.collect()) == [("cpu_usage", "75"), ("memory_usage", "60")]
+
+
+def test_lookback_is_half_open_and_series_match_exactly(spark):
+    rows = [(1, ts("2024-01-01 11:50:00"), None, "hosts", "i-1", "cpu_usage", Decimal("1")),
+            (2, ts("2024-01-01 11:59:59"), None, "hosts", "i-1", "cpu_usage", Decimal("2")),
+            (3, ts("2024-01-01 12:00:00"), None, "hosts", "i-1", "cpu_usage", Decimal("3")),
+            (4, ts("2024-01-01 11:55:00"), None, "hosts", "i-1", "CPU_Usage", Decimal("4"))]
+    df = metrics.select_series(frame(spark, "metric_samples", rows), namespace="hosts", metric="cpu_usage")
+    got = sorted(r["sample_id"] for r in metrics.filter_lookback(df, "2024-01-01 12:00:00", 600).collect())
+    assert got == [1, 2]
+
+
+def test_late_samples_are_strictly_over_ten_minutes(spark):
+    rows = [(1, ts("2024-01-01 12:00:00"), ts("2024-01-01 12:10:00"), "hosts", "i-1", "cpu_usage", Decimal("1")),
+            (2, ts("2024-01-01 12:00:00"), datetime(2024, 1, 1, 12, 10, 0, 1), "hosts", "i-1", "cpu_usage", Decimal("1"))]
+    row = metrics.late_samples(frame(spark, "metric_samples", rows)).collect()[0]
+    assert (row["samples"], row["late_samples"]) == (2, 1)
+    assert abs(row["max_delay_seconds"] - 600.000001) < 1e-9
