@@ -158,3 +158,22 @@ def test_late_samples_are_strictly_over_ten_minutes(spark):
     row = metrics.late_samples(frame(spark, "metric_samples", rows)).collect()[0]
     assert (row["samples"], row["late_samples"]) == (2, 1)
     assert abs(row["max_delay_seconds"] - 600.000001) < 1e-9
+
+
+def test_reopen_and_ingestion_lag_boundaries(spark):
+    from datetime import timedelta
+
+    from casepulse.operators import cases
+    base = datetime(2025, 3, 1)
+    rows = [(1, 1, base, "contact", "r1", None, base),
+            (2, 1, base + timedelta(days=7), "contact", "r1", None, base + timedelta(days=8)),
+            (3, 1, base + timedelta(days=14, microseconds=1), "contact", "r1", None,
+             base + timedelta(days=15, microseconds=2)),
+            (4, 1, base + timedelta(days=14, microseconds=1), "contact", "r2", None,
+             base + timedelta(days=14, microseconds=1))]
+    df = frame(spark, "interactions", rows)
+    reopened = cases.repeat_contacts(df).collect()
+    assert [(r["reopens"], r["first_reopen_at"]) for r in reopened] == [(1, base + timedelta(days=14, microseconds=1))]
+    lag = {r["day"]: (r["events"], r["late_events"], r["max_lag_seconds"]) for r in cases.ingestion_lag(df).collect()}
+    assert lag[date(2025, 3, 8)] == (1, 0, 86400)
+    assert lag[date(2025, 3, 15)] == (2, 1, 86400)
