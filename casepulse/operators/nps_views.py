@@ -149,3 +149,27 @@ def escalation_rate(interactions: DataFrame, representatives: DataFrame,
             .groupBy("month", "team")
             .agg(F.count(F.lit(1)).alias("cases"), F.count_if("_escalated").alias("escalated_cases"))
             .withColumn("escalation_rate", F.col("escalated_cases") / F.col("cases")))
+
+
+# The interaction type that closes a case (exact text).
+CLOSURE = "closure"
+
+
+def first_contact_resolution(interactions: DataFrame, representatives: DataFrame,
+                             closure: str = CLOSURE, kind: str = DERIVATION) -> DataFrame:
+    """Among closed cases (some interaction of type ``closure``), the share resolved by one
+    representative without a hand-over, by month of the latest interaction and each last team
+    (ties kept, NULL team a group). Representatives count as stored; NULL codes are ignored."""
+    teams = (case_teams(interactions, representatives)
+             .select("case_id", "team", month_of("last_date").alias("month")).distinct())
+    per_case = (interactions.where(F.col("case_id").isNotNull())
+                .groupBy("case_id")
+                .agg(F.coalesce(F.bool_or(F.col("interaction_type") == closure), F.lit(False)).alias("_closed"),
+                     F.coalesce(F.bool_or(F.col("interaction_type") == kind), F.lit(False)).alias("_handed"),
+                     F.count_distinct("representative").alias("_reps"))
+                .where(F.col("_closed")))
+    single = ~F.col("_handed") & (F.col("_reps") <= 1)
+    return (teams.join(per_case, "case_id")
+            .groupBy("month", "team")
+            .agg(F.count(F.lit(1)).alias("closed_cases"), F.count_if(single).alias("first_contact_cases"))
+            .withColumn("first_contact_rate", F.col("first_contact_cases") / F.col("closed_cases")))

@@ -153,3 +153,10 @@ def escalation_rate_by_team_month(spark: SparkSession, tables_dir: str) -> DataF
     """Share of cases escalated at least once, per month of last interaction and last team."""
     interactions, reps = inputs(spark, tables_dir, "interactions", "representatives")
     return nps.sort_report(nps_views.escalation_rate(interactions, reps), ["month", "team"])
+
+
+def first_contact_resolution_by_team_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of closed cases resolved by one representative without hand-over, per last team
+    and month of the latest interaction."""
+    interactions, reps = inputs(spark, tables_dir, "interactions", "representatives")
+    return nps.sort_report(nps_views.first_contact_resolution(interactions, reps), ["month", "team"])
