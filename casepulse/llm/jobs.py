@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casepulse.llm import bitplane, bpe, line_dedup, order_minhash, packing, quality, warc, weighted_minhash
+from casepulse.llm import bitplane, bpe, html_wrapper, license_scan, line_dedup, order_minhash, packing, quality, warc, weighted_minhash
 from casepulse.llm.tokens import tokenizer_file
 from casepulse.session import new_job_dir
 
@@ -54,3 +54,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of equal and nearly equal texts of every document."""
     return weighted_minhash.duplicate_classes(_table(spark, tables_dir, "documents")).select("doc_id", "class_id")
+
+
+def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return html_wrapper.extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices of every document."""
+    return license_scan.scan_licenses(_table(spark, tables_dir, "documents"))
