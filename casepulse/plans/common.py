@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from datetime import date
 
 from casepulse.session import use_utc
-from casepulse.sources.snapshots import BatchLog
+from casepulse.sources.snapshots import SnapshotTable
 from casepulse.sources.tables import read_table
 
 
@@ -38,19 +39,32 @@ STORED_REPORTS = T.StructType([
 ])
 
 
-def run_key(day: str | None = None) -> int:
-    """Key of one run of a job in an output log: the day it covers (days since 1970-01-01), or
-    0 for a run over the whole history."""
-    return 0 if day is None else (date.fromisoformat(day) - date(1970, 1, 1)).days
+def of_day(log_lines: DataFrame, samples: DataFrame, day: str | None) -> tuple[DataFrame, DataFrame]:
+    """The lines and samples of one UTC day (``YYYY-MM-DD``; all without one), by predicates that reach the
+    scan. Every timestamp form of a line starts with its UTC date."""
+    if day is None:
+        return log_lines, samples
+    start = F.lit(day).cast("timestamp")
+    return (log_lines.where(F.col("line").startswith(day)),
+            samples.where((F.col("ts") >= start) & (F.col("ts") < start + F.expr("INTERVAL 1 DAY"))))
 
 
-def store_run(spark: SparkSession, path: str, rows: DataFrame, day: str | None = None) -> DataFrame:
-    """Add one run's output rows (alerts, quarantined records) to the table at ``path`` and
-    return the table.
+def store_days(spark: SparkSession, path: str, rows: DataFrame, day: str | None) -> DataFrame:
+    """Store alerts by the ``day`` they describe and return the table.
 
-    The table is an append-only batch log keyed by the day a run covers: running the same day
-    again (after a failure, say) supersedes that day's earlier rows instead of repeating them,
-    and nothing is overwritten."""
-    log = BatchLog(spark, path, rows.schema)
-    log.write(rows, run_key(day))
-    return log.read()
+    A run over all history replaces the table, a run for one day replaces that day, so whatever runs wrote
+    it, a day is stored once. Each write is a new committed version."""
+    table = SnapshotTable(spark, path, rows.schema)
+    if day is None:
+        table.write(rows)
+    else:
+        table.replace_partitions(rows, "day", spark.createDataFrame([(date.fromisoformat(day),)], "day date"))
+    return table.read()
+
+
+def store_run(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Store the output rows of a run over the whole input (alerts, quarantined records) and return the
+    table. Running again supersedes the earlier rows; nothing is overwritten."""
+    table = SnapshotTable(spark, path, rows.schema)
+    table.write(rows)
+    return table.read()

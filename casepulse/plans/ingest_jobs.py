@@ -10,7 +10,7 @@ from casepulse import schemas
 from casepulse.functions.scores import month_of
 from casepulse.operators.joins import broadcast_if_bounded
 from casepulse.plans.common import inputs
-from casepulse.session import new_job_dir
+from casepulse.session import ensure_checkpoint_dir, new_job_dir
 from casepulse.sources import topic
 from casepulse.sources.snapshots import SnapshotTable
 
@@ -67,9 +67,11 @@ def upsert_interactions(spark: SparkSession, tables_dir: str, table_path: str |
     store = SnapshotTable(spark, table_path or new_job_dir(spark, "interactions_table"), schemas.INTERACTIONS)
     if store.latest_version() is None:
         store.write(latest_by_key(interactions, "interaction_id", "ingested_at"))
-    arrivals = topic.topic_interactions(topic.decode_topic(records).join(
-        records.select("topic", "partition", "offset", "timestamp"), ["topic", "partition", "offset"]))
-    merged = merge_by_key(store.read(), arrivals.select(*interactions.columns), "interaction_id", "ingested_at")
+    arrivals = topic.topic_interactions(topic.decode_topic(records, "timestamp"))
+    # The merge reads the arrivals more than once; decode them once.
+    ensure_checkpoint_dir(spark)
+    arrivals = arrivals.select(*interactions.columns).checkpoint()
+    merged = merge_by_key(store.read(), arrivals, "interaction_id", "ingested_at")
     store.write(merged)
     return store.read()
 

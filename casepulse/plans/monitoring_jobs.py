@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casepulse.operators import logs, metrics, scheduler
-from casepulse.plans.common import inputs, store_run
+from casepulse.plans.common import inputs, of_day, store_days, store_run
 from casepulse.session import new_job_dir
 from casepulse.sources.tables import write_csv_report
 
@@ -58,10 +58,18 @@ def latest_metric_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.latest_metric_average(samples)
 
 
-def metric_threshold_alerts(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """CPU series whose newest 5-minute average in the 10 minutes before ``as_of`` is over 70."""
+def metric_threshold_alerts(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                            namespace: str | None = None, instance_id: str | None = None,
+                            metric: str = metrics.CPU, limit: float = 70, period_seconds: int = 300,
+                            lookback_seconds: int = 600) -> DataFrame:
+    """Series of ``metric`` (by default every CPU series; or those of one namespace or instance) whose newest
+    average, over ``period_seconds``, in the ``lookback_seconds`` before ``as_of`` is over ``limit``."""
     (samples,) = inputs(spark, tables_dir, "metric_samples")
-    return metrics.metric_alerts(samples, as_of)
+    for column, wanted in (("namespace", namespace), ("instance_id", instance_id)):
+        if wanted is not None:
+            samples = samples.where(F.col(column) == wanted)
+    return metrics.metric_alerts(samples, as_of, {metric: limit if isinstance(limit, int) else float(limit)},
+                                 int(period_seconds), int(lookback_seconds))
 
 
 def metric_threshold_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,10 +130,8 @@ def system_alert_summary(spark: SparkSession, tables_dir: str, day: str | None =
 
     With ``day`` (``YYYY-MM-DD``) only that day is summarised, as a scheduled daily run does."""
     log_lines, samples = inputs(spark, tables_dir, "log_lines", "metric_samples")
-    summary = metrics.system_alerts(log_lines, samples)
-    if day is not None:
-        summary = summary.where(F.col("day") == F.lit(day).cast("date"))
-    stored = store_run(spark, alerts_path or new_job_dir(spark, "system_alerts"), summary, day)
+    summary = metrics.system_alerts(*of_day(log_lines, samples, day))
+    stored = store_days(spark, alerts_path or new_job_dir(spark, "system_alerts"), summary, day)
     return stored.orderBy("day")
 
 

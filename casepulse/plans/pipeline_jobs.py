@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casepulse.operators import logs, metrics, quality, refresh
-from casepulse.plans.common import STORED_REPORTS, inputs, store_run
+from casepulse.plans.common import STORED_REPORTS, inputs, of_day, store_days, store_run
 from casepulse.plans.monitoring_jobs import DEFAULT_AS_OF
 from casepulse.session import new_job_dir
 from casepulse.sources import topic
@@ -23,36 +23,27 @@ def run_sql(spark: SparkSession, text: str, tables: dict[str, DataFrame]) -> Dat
     return spark.sql(text)
 
 
-# A SQL transformation step as analysts write them: chained CTEs and a subquery. It computes
-# monthly NPS per team of the case's latest interaction, keeping ties.
-TEAM_NPS_STEP = """
-WITH last_touch AS (
-    SELECT case_id, max(int_date) AS last_date
-    FROM interactions
-    WHERE case_id IS NOT NULL AND int_date IS NOT NULL
-    GROUP BY case_id
-), case_team AS (
-    SELECT i.case_id, r.team
-    FROM interactions i
-    JOIN last_touch l ON i.case_id = l.case_id AND i.int_date = l.last_date
-    JOIN representatives r ON i.representative = r.representative
-), scored AS (
-    SELECT trunc(s.int_date, 'MM') AS month, ct.team,
-           CASE WHEN s.nps_score BETWEEN 9 AND 10 THEN 1 ELSE 0 END AS promoter,
-           CASE WHEN s.nps_score BETWEEN 0 AND 6 THEN 1 ELSE 0 END AS detractor
-    FROM surveys s JOIN case_team ct ON s.case_id = ct.case_id
-    WHERE s.case_id IN (SELECT case_id FROM last_touch)
+# A SQL transformation step as analysts write them: chained common table expressions and a subquery. Per
+# month and site: escalations, and how they compare with the average site of that month.
+SITE_ESCALATION_STEP = """
+WITH desks AS (
+    SELECT DISTINCT representative, site FROM representatives WHERE site IS NOT NULL
+), monthly AS (
+    SELECT trunc(i.int_date, 'MM') AS month, d.site,
+           count(*) AS interactions,
+           count_if(i.interaction_type = 'escalation') AS escalations
+    FROM interactions i JOIN desks d ON trim(i.representative) = d.representative
+    WHERE i.int_date IS NOT NULL
+    GROUP BY ALL
 )
-SELECT month, team,
-       CAST((sum(promoter) - sum(detractor)) * 100 AS DOUBLE) / count(*) AS nps,
-       count(*) AS surveys
-FROM scored
-GROUP BY month, team
+SELECT m.month, m.site, m.interactions, m.escalations,
+       m.escalations - (SELECT avg(o.escalations) FROM monthly o WHERE o.month = m.month) AS above_average
+FROM monthly m
 """
 
 
-def run_sql_step(spark: SparkSession, tables_dir: str, text: str = TEAM_NPS_STEP) -> DataFrame:
-    """Run a SQL step (by default ``TEAM_NPS_STEP``) over interactions, representatives and
+def run_sql_step(spark: SparkSession, tables_dir: str, text: str = SITE_ESCALATION_STEP) -> DataFrame:
+    """Run a SQL step (by default ``SITE_ESCALATION_STEP``) over interactions, representatives and
     surveys."""
     interactions, reps, surveys = inputs(spark, tables_dir, "interactions", "representatives", "surveys")
     return run_sql(spark, text, {"interactions": interactions, "representatives": reps, "surveys": surveys})
@@ -89,8 +80,7 @@ def support_etl_daily(spark: SparkSession, tables_dir: str, out_dir: str | None
     records, interactions, reps, surveys = inputs(
         spark, tables_dir, "topic_records", "interactions", "representatives", "surveys")
     base = out_dir or new_job_dir(spark, "support_etl")
-    decoded = topic.decode_topic(records).join(
-        records.select("topic", "partition", "offset", "timestamp"), ["topic", "partition", "offset"])
+    decoded = topic.decode_topic(records, "timestamp")
     store_run(spark, f"{base}/topic_quarantine", topic.rejected(decoded))
     all_inter = interactions.unionByName(topic.topic_interactions(decoded).select(*interactions.columns))
     all_surv = surveys.unionByName(topic.topic_surveys(decoded).select(*surveys.columns))
@@ -114,12 +104,10 @@ def monitoring_daily(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
     log alerts and the summary of that day, and the metric check at the end of the day."""
     log_lines, samples = inputs(spark, tables_dir, "log_lines", "metric_samples")
     base = out_dir or new_job_dir(spark, "monitoring")
-    log_alerts = logs.log_alerts(log_lines).select("ts", "kind", "source", "subject", "message")
-    summary_rows = metrics.system_alerts(log_lines, samples)
+    day_lines, day_samples = of_day(log_lines, samples, day)
+    log_alerts = logs.log_alerts(day_lines).select("ts", "kind", "source", "subject", "message")
+    summary_rows = metrics.system_alerts(day_lines, day_samples)
     if day is not None:
-        the_day = F.lit(day).cast("date")
-        log_alerts = log_alerts.where(F.to_date("ts") == the_day)
-        summary_rows = summary_rows.where(F.col("day") == the_day)
         as_of = (date.fromisoformat(day) + timedelta(days=1)).isoformat() + " 00:00:00"
     metric_alerts = metrics.metric_alerts(samples, as_of).select(
         F.col("window_start").alias("ts"), F.lit("metric").alias("kind"),
@@ -131,7 +119,7 @@ def monitoring_daily(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
         F.format_string("Problems on %s", F.col("day").cast("string")).alias("subject"),
         F.format_string("%d log alerts and %d metric alerts", "log_alerts", "metric_alerts").alias("message"))
     alerts = log_alerts.unionByName(metric_alerts).unionByName(summary)
-    stored = store_run(spark, f"{base}/alerts", alerts, day)
+    stored = store_days(spark, f"{base}/alerts", alerts.withColumn("day", F.to_date("ts")), day).drop("day")
     report = metrics.gauge_values(samples).select(
         "namespace", "instance_id", "metric", F.col("value").cast("string").alias("value"))
     write_csv_report(report, f"{base}/metrics_report")

@@ -9,7 +9,6 @@ take the newest commit. Nothing is overwritten or deleted.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,11 +21,19 @@ COMMITS_SCHEMA = T.StructType([
     T.StructField("committed_at", T.TimestampType()),
 ])
 
+# Values come back as they were written, outer spaces, quotes and line breaks included.
+CSV_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
 
 def _fresh(base: str, version: int) -> str:
     return f"{base}/v{version:012d}-{uuid.uuid4().hex[:12]}"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def _commit(spark: SparkSession, log: str, version: int, path: str) -> None:
     (spark.range(1)
      .select(F.lit(version).cast("long").alias("version"), F.lit(path).alias("path"),
@@ -36,6 +43,8 @@ def _commit(spark: SparkSession, log: str, version: int, path: str) -> None:
 
 def _committed(spark: SparkSession, log: str) -> DataFrame:
     """The newest commit of every version in a commit log."""
+    if not _exists(spark, log):
+        return spark.createDataFrame([], COMMITS_SCHEMA)
     commits = spark.read.schema(COMMITS_SCHEMA).parquet(log)
     newest = Window.partitionBy("version").orderBy(F.desc("committed_at"), F.desc("path"))
     return (commits.withColumn("_r", F.row_number().over(newest))
@@ -54,8 +63,6 @@ class SnapshotTable:
         self.schema = schema
         self.partition_by = partition_by or []
         self.fmt = fmt
-        # An empty commit log makes "nothing committed yet" an ordinary empty read.
-        spark.createDataFrame([], COMMITS_SCHEMA).write.mode("append").parquet(self._commits)
 
     @property
     def _commits(self) -> str:
@@ -73,18 +80,17 @@ class SnapshotTable:
         return None if row is None else row["version"]
 
     def write(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` to a fresh folder and commit it as ``version`` (by default a number that
-        grows with time, so later writes win).
+        """Write ``df`` to a fresh folder and commit it as ``version`` (by default the one after
+        the last, whatever the clocks of the writers say).
         Committing a version again (a retried batch) supersedes the earlier commit."""
         if version is None:
-            # Versions number by write time (microseconds), so writing needs no read of the log.
-            version = time.time_ns() // 1000
+            version = (self.latest_version() or 0) + 1
         target = _fresh(f"{self.path}/versions", version)
         data = df.select(*[f.name for f in self.schema.fields])
         writer_df = data.hint("rebalance", *self.partition_by) if self.partition_by else data
         writer = writer_df.write.mode("errorifexists").format(self.fmt)
         if self.fmt == "csv":
-            writer = writer.option("header", True)
+            writer = writer.options(**CSV_OPTIONS)
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.save(target)
@@ -98,7 +104,7 @@ class SnapshotTable:
             return None
         reader = self.spark.read.schema(self.schema).format(self.fmt)
         if self.fmt == "csv":
-            reader = reader.option("header", True)
+            reader = reader.options(**CSV_OPTIONS, multiLine=True)
         return reader.load(row["path"])
 
     def location(self, version: int | None = None) -> str | None:
@@ -127,16 +133,18 @@ class BatchLog:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        spark.createDataFrame([], COMMITS_SCHEMA).write.mode("append").parquet(f"{self.path}/commits")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         target = _fresh(f"{self.path}/batches", batch_id)
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(target)
         _commit(self.spark, f"{self.path}/commits", batch_id, target)
 
-    def read(self) -> DataFrame:
-        """Every committed batch, each once (the list of committed folders is tiny)."""
-        paths = [r["path"] for r in _committed(self.spark, f"{self.path}/commits").select("path").collect()]
+    def read(self, before: int | None = None) -> DataFrame:
+        """Every committed batch, each once, or only those before batch ``before``."""
+        commits = _committed(self.spark, f"{self.path}/commits")
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
+        paths = [r["path"] for r in commits.select("path").collect()]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)

@@ -123,11 +123,6 @@ def test_broadcast_only_within_the_proven_bound(spark):
     assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-def test_run_keys_are_days():
-    from casepulse.plans.common import run_key
-    assert run_key(None) == 0
-    assert run_key("1970-01-02") == 1 and run_key("2025-12-31") > run_key("2025-12-30")
-
 
 def test_range_predicates_reject_bad_bounds():
     import pytest
