@@ -255,7 +255,7 @@ def infer_wrappers(pages: DataFrame, salts: int = 64, longest: int = 2000) -> tu
     return _merged_wrappers(partial.select("host", "stream", "n"), ["host"], longest).select("host", "stream"), slots
 
 
-def template_slots(wrappers: DataFrame, slots: DataFrame, least_pages: int = 10, constant: float = 0.1,
+def template_slots(wrappers: DataFrame, slots: DataFrame, least_pages: int = 10, constant: float = 0.3,
                    most_linked: float = 0.6) -> DataFrame:
     """Places of each host's streams that are template rather than article: ``(host, stream, places)``.
 
