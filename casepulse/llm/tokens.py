@@ -17,7 +17,13 @@ import numpy as np
 
 # White space before a space, control separators that libraries class differently, and the opening
 # of special tokens: where one of these occurs, a text is encoded whole.
-_WHOLE = re.compile("[\\s\x1c-\x1f\x85] |[\x1c-\x1f\x85]|<\\|")
+_WHOLE = re.compile("[\\s\x1c-\x1f\x85] |[\x1c-\x1f\x85]|<\\||\\0")
+_WHOLE_ASCII = ("  ", "\n ", "\t ", "\r ", "\v ", "\f ", "<|", "\x1c", "\x1d", "\x1e", "\x1f", "\0")
+
+
+def _must_stay_whole(text: str) -> bool:
+    """Plain substring searches are several times faster than the pattern where they suffice."""
+    return any(s in text for s in _WHOLE_ASCII) if text.isascii() else bool(_WHOLE.search(text))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -66,7 +72,7 @@ class CachedEncoder:
         return out + self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
-        split = [None if _WHOLE.search(t) or "\0" in t else t.replace(" ", "\0 ").split("\0") for t in texts]
+        split = [None if _must_stay_whole(t) else t.replace(" ", "\0 ").split("\0") for t in texts]
         known = self.pieces
         new = [x for x in set().union(*(p for p in split if p is not None)) if x not in known]
         if new:
