@@ -4,8 +4,8 @@ Pages of one host come from few templates. Each page is read as a stream of bloc
 which adjacent repeats fold into one repeated group. The streams of a host are then aligned one after the
 other: what only some have becomes an optional group. The outcome is the host's wrapper, a regular
 expression without unions whose text slots can be compared over all its pages: slots that say the same
-everywhere, that are mostly links or that lie outside the main region are template, the others are the
-article.
+everywhere or that are mostly links are template, the others are the article. On a page whose main element
+has article text, only that counts.
 """
 
 from __future__ import annotations
@@ -224,7 +224,7 @@ def _merged_wrappers(streams: DataFrame, keys: list[str], longest: int) -> DataF
 
 def infer_wrappers(pages: DataFrame, salts: int = 64, longest: int = 2000) -> tuple[DataFrame, DataFrame]:
     """Wrappers of all hosts, from all ``pages`` (``host``, ``html``): ``(host, stream)``, and per host and folded
-    stream the measures of every slot: ``(host, stream, place, n, pages, texts, chars, linked, main)``; ``pages``
+    stream the measures of every slot: ``(host, stream, place, n, pages, texts, chars, linked)``; ``pages``
     and ``texts`` count different ones.
 
     Equal streams are counted before they move. A host's different streams are spread over ``salts`` tasks that
@@ -239,17 +239,17 @@ def infer_wrappers(pages: DataFrame, salts: int = 64, longest: int = 2000) -> tu
                 for slot in slots:
                     if not slot.outside:
                         text = slot.text()
-                        rows.append((host, name, places[slot.position], copy, text[:200], len(text), min(slot.linked, len(text)), slot.main))
-                rows.append((host, name, -1, copy, "", 0, 0, False))
+                        rows.append((host, name, places[slot.position], copy, text[:200], len(text), min(slot.linked, len(text))))
+                rows.append((host, name, -1, copy, "", 0, 0))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                pa.string(), pa.string(), pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.bool_()))],
-                names=["host", "stream", "place", "page", "text", "chars", "linked", "main"])
+                pa.string(), pa.string(), pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.int64()))],
+                names=["host", "stream", "place", "page", "text", "chars", "linked"])
 
     found = pages.withColumn("page", F.xxhash64("html")).mapInArrow(
-        measure, "host string, stream string, place int, page long, text string, chars long, linked long, main boolean")
+        measure, "host string, stream string, place int, page long, text string, chars long, linked long")
     slots = stored(found.groupBy("host", "stream", "place").agg(
         F.count(F.lit(1)).alias("n"), F.approx_count_distinct("page").alias("pages"), F.approx_count_distinct("text").alias("texts"), F.sum("chars").alias("chars"),
-        F.sum("linked").alias("linked"), F.max("main").alias("main")), "page-slots")
+        F.sum("linked").alias("linked")), "page-slots")
     streams = slots.where("place < 0").select("host", "stream", "n").withColumn("salt", F.pmod(F.xxhash64("stream"), F.lit(salts)).cast("int"))
     partial = _merged_wrappers(streams, ["host", "salt"], longest)
     return _merged_wrappers(partial.select("host", "stream", "n"), ["host"], longest).select("host", "stream"), slots
@@ -260,8 +260,7 @@ def template_slots(wrappers: DataFrame, slots: DataFrame, least_pages: int = 10,
     """Places of each host's streams that are template rather than article: ``(host, stream, places)``.
 
     Measures are summed over the wrapper's slots. A slot is template if it is mostly links, if it has hardly any
-    different texts for the number of different pages that have it (``least_pages`` or more), or if the host has
-    a main element elsewhere."""
+    different texts for the number of different pages that have it (``least_pages`` or more)."""
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(maxsize=1000)
         def aligned(wrapper: str, stream: str) -> list[int]:
@@ -274,12 +273,11 @@ def template_slots(wrappers: DataFrame, slots: DataFrame, least_pages: int = 10,
 
     rows = slots.where("place >= 0").join(wrappers.withColumnRenamed("stream", "wrapper"), "host")
     placed = stored(rows.mapInArrow(place, "host string, stream string, place int, n long, pages long, texts long, chars long, "
-                                           "linked long, main boolean, own int"), "placed-slots")
+                                           "linked long, own int"), "placed-slots")
     whole = placed.groupBy("host", "own").agg(F.sum("pages").alias("pages"), F.sum("texts").alias("texts"), F.sum("chars").alias("chars"),
-                                              F.sum("linked").alias("linked"), F.max("main").alias("main"))
-    hosts = whole.groupBy("host").agg(F.max("main").alias("has_main"))
-    template = whole.join(hosts, "host").where(
-        (F.col("linked") > most_linked * F.col("chars")) | (F.col("has_main") & ~F.col("main"))
+                                              F.sum("linked").alias("linked"))
+    template = whole.where(
+        (F.col("linked") > most_linked * F.col("chars"))
         | ((F.col("own") >= 0) & (F.col("pages") >= least_pages) & (F.col("texts") < constant * F.col("pages")))).select("host", "own")
     return placed.join(template, ["host", "own"]).groupBy("host", "stream").agg(F.collect_set("place").alias("places"))
 
@@ -300,23 +298,24 @@ def extract_main_text(pages: DataFrame, broadcast_rows: int = 200_000) -> DataFr
         template = F.broadcast(template)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks_type = pa.list_(pa.struct([("place", pa.int32()), ("text", pa.string())]))
+        blocks_type = pa.list_(pa.struct([("place", pa.int32()), ("text", pa.string()), ("main", pa.bool_())]))
         for batch in batches:
             streams, blocks = [], []
             for page in batch.column("html").to_pylist():
                 stream, found = read_page(page or "")
                 folded, places = fold(stream)
                 streams.append(_SEPARATOR.join(folded))
-                texts = [(places[s.position], s.text()) for s in found if not s.outside]
-                blocks.append([{"place": place, "text": text} for place, text in texts if text])
+                texts = [(places[s.position], s.text(), s.main) for s in found if not s.outside]
+                blocks.append([{"place": place, "text": text, "main": main} for place, text, main in texts if text])
             yield pa.RecordBatch.from_arrays([*batch.select(["page_id", "url", "host"]).columns, pa.array(streams, pa.string()),
                                               pa.array(blocks, blocks_type)], names=["page_id", "url", "host", "stream", "blocks"])
 
     key_type = pages.schema["page_id"].dataType.simpleString()
     parsed = (rows.mapInArrow(parse, f"page_id {key_type}, url string, host string, stream string, "
-                                     "blocks array<struct<place: int, text: string>>")
+                                     "blocks array<struct<place: int, text: string, main: boolean>>")
               .withColumn("stream", F.xxhash64("stream")))
     article = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("places", b["place"]), F.lit(False)))
-    text = F.array_join(F.transform(article, lambda b: b["text"]), "\n\n")
+    in_main = F.filter("article", lambda b: b["main"])
+    text = F.array_join(F.transform(F.when(F.size(in_main) > 0, in_main).otherwise(F.col("article")), lambda b: b["text"]), "\n\n")
     return (parsed.join(template, (F.col("host") == F.col("_host")) & (F.col("stream") == F.col("_stream")), "left")
-            .select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long")))
+            .select("page_id", "url", article.alias("article")).select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long")))
