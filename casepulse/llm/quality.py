@@ -135,8 +135,14 @@ def score_quality(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     windows. ``quality``: posterior probability of being good. ``kept``: not failed, and ``quality`` of at
     least ``threshold``. Texts are read once; only the counts of vote patterns (at most 3 to the power of the
     number of rules) reach the driver. An empty table gives no rows; repeated rows get one result each."""
+    return _judged(documents.select("doc_id", "text"), threshold)
+
+
+def _judged(documents: DataFrame, threshold: float) -> DataFrame:
+    """``score_quality``, with the column ``text_key`` of ``documents`` if there is one."""
     prepare_tasks(documents.sparkSession)
-    schema = "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", votes long"
+    keys = [c for c in ("text_key",) if c in documents.columns]
+    schema = ", ".join(["doc_id long", *(f"{c} string" for c in keys), *(f"{c} long" for c in COUNTS), "votes long"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,10 +150,10 @@ def score_quality(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
             for block in text_blocks(batch.column("text")):
                 found = measure(block)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(block.first, len(block)), *(pa.array(found[c], pa.int64()) for c in COUNTS),
-                     pa.array(votes(found), pa.int64())], names=["doc_id", *COUNTS, "votes"])
+                    [ids.slice(block.first, len(block)), *(batch.column(c).slice(block.first, len(block)) for c in keys), *(pa.array(found[c], pa.int64()) for c in COUNTS),
+                     pa.array(votes(found), pa.int64())], names=["doc_id", *keys, *COUNTS, "votes"])
 
-    judged = stored(documents.select("doc_id", "text").mapInArrow(judge, schema), "quality-votes")
+    judged = stored(documents.mapInArrow(judge, schema), "quality-votes")
     seen = judged.groupBy("votes").count().orderBy("votes").collect()
     posterior = [(0, 0.0)]
     if seen:
@@ -157,12 +163,13 @@ def score_quality(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
     table = documents.sparkSession.createDataFrame(posterior, "votes long, quality double")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (judged.join(F.broadcast(table), "votes").withColumn("base_failed", failed)
-            .select("doc_id", *COUNTS, "base_failed", "quality", (~failed & (F.col("quality") >= threshold)).alias("kept")))
+            .select("doc_id", *keys, *COUNTS, "base_failed", "quality", (~failed & (F.col("quality") >= threshold)).alias("kept")))
 
 
 def keep_good(documents: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``documents`` that ``score_quality`` keeps, with all their columns. A row whose ``doc_id``
-    is NULL or repeated stays if every row of that id is kept."""
-    judged = score_quality(documents, threshold)
-    dropped = judged.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped")).distinct()
-    return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+    """The rows of ``documents`` that ``score_quality`` keeps, with all their columns. Each row goes by its own
+    text, also where its ``doc_id`` is NULL or repeated."""
+    key = F.md5(F.coalesce("text", F.lit("")))
+    judged = _judged(documents.select("doc_id", "text", key.alias("text_key")), threshold)
+    dropped = judged.where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"), F.col("text_key").alias("_key")).distinct()
+    return documents.join(dropped, F.col("doc_id").eqNullSafe(F.col("_dropped")) & (key == F.col("_key")), "left_anti")
