@@ -31,7 +31,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 OUTSIDE = frozenset("head nav footer aside form menu dialog button select datalist figcaption noscript template "
                     "iframe object svg canvas audio video".split())
 MAIN = frozenset(["article", "main"])
-# Words in class, id or role that mark such parts.
+# Elements whose class and id describe the page or its article, not a part beside it.
+WHOLE = MAIN | {"html", "body"}
+# Words in class, id or role that mark parts beside the article.
 OUTSIDE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation "
     "menu breadcrumb breadcrumbs sidebar side aside rail footer header masthead topbar cookie cookies consent gdpr notice "
@@ -54,10 +56,10 @@ _SEPARATOR, _GROUP = "\x1f", "\x1e"
 class Slot:
     """One block of text of a page: its raw parts, how much of it is links and where it stands."""
 
-    __slots__ = ("parts", "linked", "outside", "main", "position")
+    __slots__ = ("parts", "linked", "outside", "main", "marked", "position")
 
-    def __init__(self, outside: bool, main: bool, position: int):
-        self.parts, self.linked, self.outside, self.main, self.position = [], 0, outside, main, position
+    def __init__(self, outside: bool, main: bool, marked: int, position: int):
+        self.parts, self.linked, self.outside, self.main, self.marked, self.position = [], 0, outside, main, marked, position
 
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.parts)).split())
@@ -65,10 +67,13 @@ class Slot:
 
 def read_page(page: str) -> tuple[list[str], list[Slot]]:
     """The stream of block tags and text slots (``#``) of a page, and the slots. Tags that are never or not
-    always closed (paragraphs, list items, table cells) are left out when they close."""
+    always closed (paragraphs, list items, table cells) are left out when they close.
+
+    A container whose names have one of ``OUTSIDE_WORDS`` is outside, unless it holds most of the page's text."""
     stream: list[str] = []
     slots: list[Slot] = []
-    stack: list[tuple[str, bool, bool]] = []
+    stack: list[tuple[str, bool, bool, int]] = []
+    around = [0]  # For each container marked by a word, the next one around it; 0 is the page.
     slot, links, at = None, 0, 0
 
     def add(text: str) -> None:
@@ -76,8 +81,7 @@ def read_page(page: str) -> tuple[list[str], list[Slot]]:
         if slot is None:
             if not text or text.isspace():
                 return
-            outside, main = (stack[-1][1], stack[-1][2]) if stack else (False, False)
-            slot = Slot(outside, main, len(stream))
+            slot = Slot(*(stack[-1][1:] if stack else (False, False, 0)), len(stream))
             stream.append("#")
             slots.append(slot)
         slot.parts.append(text)
@@ -92,7 +96,8 @@ def read_page(page: str) -> tuple[list[str], list[Slot]]:
         if not name:
             continue
         closes, attributes = token[2] or token[5], token[4] or token[7] or ""
-        if name in INLINE and not (name != "br" and "=" in attributes and _outside(attributes)):
+        marks = closes and stack and stack[-1][0] == name or name != "br" and _outside(attributes)
+        if name in INLINE and not marks:
             if name == "a":
                 links = max(0, links + (-1 if closes else 1))
             elif name == "br" and slot is not None:
@@ -109,15 +114,27 @@ def read_page(page: str) -> tuple[list[str], list[Slot]]:
             continue
         if name in ("p", "li") and stack and stack[-1][0] == name:
             stack.pop()
-        outside, main = (stack[-1][1], stack[-1][2]) if stack else (False, False)
+        outside, main, marked = stack[-1][1:] if stack else (False, False, 0)
         if name in MAIN:
             main = True
-        outside = outside or name in OUTSIDE or (name == "header" and not main) or _outside(attributes)
+        outside = outside or name in OUTSIDE or (name == "header" and not main)
         if name not in VOID:
-            stack.append((name, outside, main))
+            if name not in WHOLE and _outside(attributes):
+                around.append(marked)
+                marked = len(around) - 1
+            stack.append((name, outside, main, marked))
             stream.append(name + _signature(attributes))
     if at < len(page):
         add(page[at:])
+    if len(around) > 1:
+        held = [0] * len(around)
+        for slot in slots:
+            if not slot.outside:
+                held[slot.marked] += sum(map(len, slot.parts))
+        for marked in range(len(around) - 1, 0, -1):
+            held[around[marked]] += held[marked]
+        for slot in slots:
+            slot.outside = slot.outside or (slot.marked > 0 and 2 * held[slot.marked] <= held[0])
     return stream, slots
 
 
