@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -190,23 +191,25 @@ def fold(stream: list[str]) -> tuple[list[str], list[int]]:
     return out, places
 
 
-def align(wrapper: list[str], stream: list[str]) -> list[str]:
+def align(wrapper: list[str], numbers: list[int], stream: list[str]) -> tuple[list[str], list[int], list[int]]:
     """Resolve the mismatches of a stream against a wrapper: what either lacks stays as an optional group in
-    its place. (Whether a token is optional follows from how many pages have it, so it is not marked.)"""
-    merged: list[str] = []
+    its place. (Whether a token is optional follows from how many pages have it, so it is not marked.)
+
+    Every token of a wrapper has a number that it keeps as the wrapper grows. Returns the merged wrapper, its
+    numbers and those of the stream's own tokens."""
+    merged, order, own, free = [], [], [], len(numbers)
     for kind, a, b, c, d in SequenceMatcher(None, wrapper, stream, autojunk=False).get_opcodes():
         merged += wrapper[a:b]
-        if kind != "equal":
+        order += numbers[a:b]
+        if kind == "equal":
+            own += numbers[a:b]
+        else:
+            new = range(free, free + d - c)
+            free += d - c
             merged += stream[c:d]
-    return merged
-
-
-def places_in(wrapper: list[str], stream: list[str]) -> list[int]:
-    """The wrapper's place of every token of a stream, -1 where it has none."""
-    places = [-1] * len(stream)
-    for a, b, size in SequenceMatcher(None, wrapper, stream, autojunk=False).get_matching_blocks():
-        places[b:b + size] = range(a, a + size)
-    return places
+            order += new
+            own += new
+    return merged, order, own
 
 
 def host_of(url: Column) -> Column:
@@ -214,89 +217,117 @@ def host_of(url: Column) -> Column:
     return F.regexp_replace(F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1), F.lit(""))), r"^www\.", "")
 
 
-def _merged_wrappers(streams: DataFrame, keys: list[str], longest: int) -> DataFrame:
-    """Align all streams of each group of ``keys``, the most frequent first, holding one wrapper at a time.
-    A wrapper that has grown to ``longest`` tokens takes in no new groups; pages still match what it has."""
+def _merged_wrappers(streams: DataFrame, longest: int) -> DataFrame:
+    """Align all streams (``host``, ``salt``, ``name``, ``stream``, ``numbers`` of its tokens, ``n``) of each host and
+    salt, the most frequent first, holding one wrapper at a time. A stream that would make the wrapper longer than
+    ``longest`` tokens, and than four such streams, begins the next wrapper, so every stream belongs to one.
+
+    Returns a row for each stream, with the ``wrapper`` it belongs to and the wrapper's number for each of its own
+    (``places``), and a row for each wrapper, with its ``stream``. A wrapper has the name of its first stream."""
+    schema = pa.schema([("host", pa.string()), ("name", pa.int64()), ("wrapper", pa.int64()), ("places", pa.list_(pa.int32())),
+                        ("stream", pa.string()), ("numbers", pa.list_(pa.int32())), ("n", pa.int64())])
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, wrapper, weight = None, [], 0
-        schema = pa.schema([*((k, pa.string() if k == "host" else pa.int32()) for k in keys), ("stream", pa.string()), ("n", pa.int64())])
-        row = lambda: pa.RecordBatch.from_pylist([{**current, "stream": _SEPARATOR.join(wrapper), "n": weight}], schema=schema)
+        current, name, wrapper, numbers, weight = None, None, [], [], 0
+        whole = lambda: {"host": current[0], "wrapper": name, "stream": _SEPARATOR.join(wrapper), "numbers": numbers, "n": weight}
         for batch in batches:
+            rows = []
             for found in batch.to_pylist():
-                key, stream = {k: found[k] for k in keys}, found["stream"].split(_SEPARATOR)
-                if key != current:
+                stream, key, merged = found["stream"].split(_SEPARATOR), (found["host"], found["salt"]), None
+                if key == current:
+                    merged = align(wrapper, numbers, stream)
+                    if len(wrapper) < len(merged[0]) > max(longest, 4 * len(stream)):
+                        merged = None
+                if merged is None:
                     if current is not None:
-                        yield row()
-                    current, wrapper, weight = key, stream, 0
-                elif len(wrapper) < longest:
-                    wrapper = align(wrapper, stream)
+                        rows.append(whole())
+                    current, name, weight = key, found["name"], 0
+                    merged = stream, list(range(len(stream))), list(range(len(stream)))
+                wrapper, numbers, own = merged
                 weight += found["n"]
+                places = [0] * len(own)
+                for number, place in zip(found["numbers"] or range(len(own)), own):
+                    places[number] = place
+                rows.append({"host": found["host"], "name": found["name"], "wrapper": name, "places": places})
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
         if current is not None:
-            yield row()
+            yield pa.RecordBatch.from_pylist([whole()], schema=schema)
+
+    return (streams.select("host", "salt", "name", "stream", "numbers", "n").repartition("host", "salt")
+            .sortWithinPartitions("host", "salt", F.desc("n"), "name")
+            .mapInArrow(merge, "host string, name long, wrapper long, places array<int>, stream string, numbers array<int>, n long"))
+
 
-    types = ", ".join(f"{k} {'string' if k == 'host' else 'int'}" for k in keys)
-    return (streams.repartition(*keys).sortWithinPartitions(*keys, F.desc("n"), "stream")
-            .mapInArrow(merge, f"{types}, stream string, n long"))
+def infer_wrappers(streams: DataFrame, salts: int = 64, longest: int = 2000) -> DataFrame:
+    """Wrappers of all hosts from all their different streams (``host``, ``name``, ``stream``, ``n``): for each stream its
+    ``name``, the ``wrapper`` it belongs to and, for each of its tokens, the place there (``places``).
 
+    A host's streams are spread over ``salts`` tasks that each align their share; the resulting wrappers are
+    aligned in turn."""
+    spread = streams.withColumn("salt", F.pmod("name", F.lit(salts)).cast("int")).withColumn("numbers", F.lit(None).cast("array<int>"))
+    partial = stored(_merged_wrappers(spread, longest), "partial-wrappers")
+    shares = partial.where("name is null").withColumn("name", F.col("wrapper")).withColumn("salt", F.lit(0))
+    final = _merged_wrappers(shares, longest).where("name is not null").select(
+        F.col("host").alias("_host"), F.col("name").alias("_share"), F.col("wrapper").alias("_wrapper"), F.col("places").alias("_places"))
+    own = F.transform("places", lambda p: F.get("_places", p))
+    return (partial.where("name is not null").join(final, (F.col("host") == F.col("_host")) & (F.col("wrapper") == F.col("_share")))
+            .select("name", F.col("_wrapper").alias("wrapper"), own.alias("places")))
 
-def infer_wrappers(pages: DataFrame, salts: int = 64, longest: int = 2000) -> tuple[DataFrame, DataFrame]:
-    """Wrappers of all hosts, from all ``pages`` (``host``, ``html``): ``(host, stream)``, and per host and folded
-    stream the measures of every slot: ``(host, stream, place, n, pages, texts, chars, linked)``; ``pages``
-    and ``texts`` count different ones.
 
-    Equal streams are counted before they move. A host's different streams are spread over ``salts`` tasks that
-    each align their share; their wrappers are aligned in turn."""
+def _name(host: str, stream: str) -> int:
+    return _digest(f"{host}\n{stream}")
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
+def measure_slots(pages: DataFrame) -> DataFrame:
+    """The texts of every slot of the streams of ``pages`` (``host``, ``html``): ``(name, place, text, n, pages, chars,
+    linked)``, where ``name`` stands for a host's folded stream, ``text`` is a digest of how the text begins and ``pages``
+    counts different ones. One row of each stream has ``place`` -1, its ``host`` and the ``stream`` itself."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for host, page, copy in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "page"))):
                 stream, slots = read_page(page or "")
                 folded, places = fold(stream)
-                name = _SEPARATOR.join(folded)
+                whole = _SEPARATOR.join(folded)
+                name = _name(host, whole)
                 for slot in slots:
                     if not slot.outside:
                         text = slot.text()
-                        rows.append((host, name, places[slot.position], copy, text[:200], len(text), min(slot.linked, len(text))))
-                rows.append((host, name, -1, copy, "", 0, 0))
+                        rows.append((name, places[slot.position], _digest(text[:200]), None, None, copy, len(text), min(slot.linked, len(text))))
+                rows.append((name, -1, 0, host, whole, copy, 0, 0))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
-                pa.string(), pa.string(), pa.int32(), pa.int64(), pa.string(), pa.int64(), pa.int64()))],
-                names=["host", "stream", "place", "page", "text", "chars", "linked"])
+                pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()))],
+                names=["name", "place", "text", "host", "stream", "page", "chars", "linked"])
 
     found = pages.withColumn("page", F.xxhash64("html")).mapInArrow(
-        measure, "host string, stream string, place int, page long, text string, chars long, linked long")
-    slots = stored(found.groupBy("host", "stream", "place").agg(
-        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("page").alias("pages"), F.approx_count_distinct("text").alias("texts"), F.sum("chars").alias("chars"),
-        F.sum("linked").alias("linked")), "page-slots")
-    streams = slots.where("place < 0").select("host", "stream", "n").withColumn("salt", F.pmod(F.xxhash64("stream"), F.lit(salts)).cast("int"))
-    partial = _merged_wrappers(streams, ["host", "salt"], longest)
-    return _merged_wrappers(partial.select("host", "stream", "n"), ["host"], longest).select("host", "stream"), slots
+        measure, "name long, place int, text long, host string, stream string, page long, chars long, linked long")
+    return found.groupBy("name", "place", "text", "host", "stream").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("page").alias("pages"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
 
 
 def template_slots(wrappers: DataFrame, slots: DataFrame, least_pages: int = 10, constant: float = 0.3,
                    most_linked: float = 0.6) -> DataFrame:
-    """Places of each host's streams that are template rather than article: ``(host, stream, places)``.
+    """Places of each stream that are template rather than article: ``(name, template)``.
 
-    Measures are summed over the wrapper's slots. A slot is template if it is mostly links, if it has hardly any
+    Measures are summed over the wrapper's places. A place is template if it is mostly links, or if it has hardly any
     different texts for the number of different pages that have it (``least_pages`` or more)."""
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(maxsize=1000)
-        def aligned(wrapper: str, stream: str) -> list[int]:
-            return places_in(wrapper.split(_SEPARATOR), stream.split(_SEPARATOR))
-
-        for batch in batches:
-            own = [aligned(w, s)[p] for w, s, p in zip(*(batch.column(c).to_pylist() for c in ("wrapper", "stream", "place")))]
-            yield pa.RecordBatch.from_arrays([*batch.drop_columns(["wrapper"]).columns, pa.array(own, pa.int32())],
-                                             names=[n for n in batch.schema.names if n != "wrapper"] + ["own"])
-
-    rows = slots.where("place >= 0").join(wrappers.withColumnRenamed("stream", "wrapper"), "host")
-    placed = stored(rows.mapInArrow(place, "host string, stream string, place int, n long, pages long, texts long, chars long, "
-                                           "linked long, own int"), "placed-slots")
-    whole = placed.groupBy("host", "own").agg(F.sum("pages").alias("pages"), F.sum("texts").alias("texts"), F.sum("chars").alias("chars"),
-                                              F.sum("linked").alias("linked"))
-    template = whole.where(
-        (F.col("linked") > most_linked * F.col("chars"))
-        | ((F.col("own") >= 0) & (F.col("pages") >= least_pages) & (F.col("texts") < constant * F.col("pages")))).select("host", "own")
-    return placed.join(template, ["host", "own"]).groupBy("host", "stream").agg(F.collect_set("place").alias("places"))
+    own = F.get("places", F.col("place")).alias("own")
+    placed = stored(slots.where("place >= 0").join(wrappers, "name").select("name", "place", "text", "pages", "chars", "linked", "wrapper", own),
+                    "placed-slots")
+    texts = stored(placed.groupBy("wrapper", "own", "text").agg(*(F.sum(c).alias(c) for c in ("pages", "chars", "linked"))), "placed-texts")
+    streams = stored(placed.select("name", "place", "wrapper", "own").distinct(), "stream-places")
+    seen = (streams.join(slots.where("place < 0").select("name", F.col("pages").alias("seen")), "name")
+            .groupBy("wrapper", "own").agg(F.sum("seen").alias("seen")))
+    whole = stored(texts.groupBy("wrapper", "own").agg(F.count(F.lit(1)).alias("texts"), F.sum("chars").alias("chars"),
+                                                       F.sum("linked").alias("linked")).join(seen, ["wrapper", "own"]), "wrapper-places")
+    template = whole.where((F.col("linked") > most_linked * F.col("chars"))
+                           | ((F.col("seen") >= least_pages) & (F.col("texts") < constant * F.col("seen")))).select("wrapper", "own")
+    entries = streams.join(template, ["wrapper", "own"]).select("name", F.col("place").cast("long").alias("entry"))
+    return entries.groupBy("name").agg(F.collect_set("entry").alias("template"))
 
 
 def extract_main_text(pages: DataFrame, broadcast_rows: int = 200_000) -> DataFrame:
@@ -308,31 +339,30 @@ def extract_main_text(pages: DataFrame, broadcast_rows: int = 200_000) -> DataFr
     their result; an empty table gives no rows."""
     prepare_tasks(pages.sparkSession, 200)
     rows = pages.select("page_id", "url", "html").withColumn("host", host_of(F.col("url")))
-    wrappers, slots = infer_wrappers(rows.select("host", "html"))
-    template = stored(template_slots(stored(wrappers, "wrappers"), slots)
-                      .select(F.col("host").alias("_host"), F.xxhash64("stream").alias("_stream"), "places"), "template-slots")
+    slots = stored(measure_slots(rows.select("host", "html")), "page-slots")
+    wrappers = stored(infer_wrappers(slots.where("place < 0")), "wrappers")
+    template = stored(template_slots(wrappers, slots), "template-slots")
     if template.count() <= broadcast_rows:
         template = F.broadcast(template)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks_type = pa.list_(pa.struct([("place", pa.int32()), ("text", pa.string()), ("main", pa.bool_())]))
+        blocks_type = pa.list_(pa.struct([("place", pa.int64()), ("text", pa.string()), ("main", pa.bool_())]))
         for batch in batches:
-            streams, blocks = [], []
-            for page in batch.column("html").to_pylist():
+            names, blocks = [], []
+            for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 stream, found = read_page(page or "")
                 folded, places = fold(stream)
-                streams.append(_SEPARATOR.join(folded))
+                names.append(_name(host, _SEPARATOR.join(folded)))
                 texts = [(places[s.position], s.text(), s.main) for s in found if not s.outside]
                 blocks.append([{"place": place, "text": text, "main": main} for place, text, main in texts if text])
-            yield pa.RecordBatch.from_arrays([*batch.select(["page_id", "url", "host"]).columns, pa.array(streams, pa.string()),
-                                              pa.array(blocks, blocks_type)], names=["page_id", "url", "host", "stream", "blocks"])
+            yield pa.RecordBatch.from_arrays([*batch.select(["page_id", "url"]).columns, pa.array(names, pa.int64()), pa.array(blocks, blocks_type)],
+                                             names=["page_id", "url", "name", "blocks"])
 
     key_type = pages.schema["page_id"].dataType.simpleString()
-    parsed = (rows.mapInArrow(parse, f"page_id {key_type}, url string, host string, stream string, "
-                                     "blocks array<struct<place: int, text: string, main: boolean>>")
-              .withColumn("stream", F.xxhash64("stream")))
-    article = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("places", b["place"]), F.lit(False)))
+    parsed = rows.mapInArrow(parse, f"page_id {key_type}, url string, name long, "
+                                    "blocks array<struct<place: long, text: string, main: boolean>>")
+    article = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b["place"]), F.lit(False)))
     in_main = F.filter("article", lambda b: b["main"])
     text = F.array_join(F.transform(F.when(F.size(in_main) > 0, in_main).otherwise(F.col("article")), lambda b: b["text"]), "\n\n")
-    return (parsed.join(template, (F.col("host") == F.col("_host")) & (F.col("stream") == F.col("_stream")), "left")
+    return (parsed.join(template, "name", "left")
             .select("page_id", "url", article.alias("article")).select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long")))
