@@ -284,7 +284,7 @@ def _digest(text: str) -> int:
 
 def measure_slots(pages: DataFrame) -> DataFrame:
     """The texts of every slot of the streams of ``pages`` (``host``, ``html``): ``(name, place, text, n, pages, chars,
-    linked)``, where ``name`` stands for a host's folded stream, ``text`` is a digest of how the text begins and ``pages``
+    linked)``, where ``name`` stands for a host's folded stream, ``text`` is a digest of the whole text and ``pages``
     counts different ones. One row of each stream has ``place`` -1, its ``host`` and the ``stream`` itself."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -297,7 +297,7 @@ def measure_slots(pages: DataFrame) -> DataFrame:
                 for slot in slots:
                     if not slot.outside:
                         text = slot.text()
-                        rows.append((name, places[slot.position], _digest(text[:200]), None, None, copy, len(text), min(slot.linked, len(text))))
+                        rows.append((name, places[slot.position], _digest(text), None, None, copy, len(text), min(slot.linked, len(text))))
                 rows.append((name, -1, 0, host, whole, copy, 0, 0))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                 pa.int64(), pa.int32(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()))],
@@ -311,10 +311,12 @@ def measure_slots(pages: DataFrame) -> DataFrame:
 
 def template_slots(wrappers: DataFrame, slots: DataFrame, least_pages: int = 10, constant: float = 0.3,
                    most_linked: float = 0.6) -> DataFrame:
-    """Places of each stream that are template rather than article: ``(name, template)``.
+    """What is template rather than article in each stream: ``(name, template)``, a list that has the places that are
+    mostly links, and for each single text its digest combined with its place (exclusive or).
 
-    Measures are summed over the wrapper's places. A place is template if it is mostly links, or if it has hardly any
-    different texts for the number of different pages that have it (``least_pages`` or more)."""
+    Measures are summed over the wrapper's places. Where ``least_pages`` different pages or more have a place, a text
+    that repeats there is template if the place has few different texts for all it holds (a share under
+    ``constant``), or if most of the pages have that text. Texts of the place that do not repeat stay."""
     own = F.get("places", F.col("place")).alias("own")
     placed = stored(slots.where("place >= 0").join(wrappers, "name").select("name", "place", "text", "pages", "chars", "linked", "wrapper", own),
                     "placed-slots")
@@ -322,11 +324,16 @@ def template_slots(wrappers: DataFrame, slots: DataFrame, least_pages: int = 10,
     streams = stored(placed.select("name", "place", "wrapper", "own").distinct(), "stream-places")
     seen = (streams.join(slots.where("place < 0").select("name", F.col("pages").alias("seen")), "name")
             .groupBy("wrapper", "own").agg(F.sum("seen").alias("seen")))
-    whole = stored(texts.groupBy("wrapper", "own").agg(F.count(F.lit(1)).alias("texts"), F.sum("chars").alias("chars"),
+    whole = stored(texts.groupBy("wrapper", "own").agg(F.count(F.lit(1)).alias("texts"), F.sum("pages").alias("held"), F.sum("chars").alias("chars"),
                                                        F.sum("linked").alias("linked")).join(seen, ["wrapper", "own"]), "wrapper-places")
-    template = whole.where((F.col("linked") > most_linked * F.col("chars"))
-                           | ((F.col("seen") >= least_pages) & (F.col("texts") < constant * F.col("seen")))).select("wrapper", "own")
-    entries = streams.join(template, ["wrapper", "own"]).select("name", F.col("place").cast("long").alias("entry"))
+    links = whole.where(F.col("linked") > most_linked * F.col("chars")).select("wrapper", "own")
+    few = F.col("texts") < constant * F.col("held")
+    repeated = (texts.where(F.col("pages") * constant > 1).select("wrapper", "own", "text", "pages")
+                .join(whole.select("wrapper", "own", "texts", "held", "seen"), ["wrapper", "own"])
+                .where((F.col("seen") >= least_pages) & (few | (2 * F.col("pages") > F.col("seen")))).select("wrapper", "own", "text"))
+    entries = (streams.join(links, ["wrapper", "own"])
+               .select("name", F.col("place").cast("long").alias("entry"))
+               .unionByName(placed.join(repeated, ["wrapper", "own", "text"]).select("name", F.col("text").bitwiseXOR(F.col("place").cast("long")).alias("entry"))))
     return entries.groupBy("name").agg(F.collect_set("entry").alias("template"))
 
 
@@ -346,7 +353,7 @@ def extract_main_text(pages: DataFrame, broadcast_rows: int = 200_000) -> DataFr
         template = F.broadcast(template)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks_type = pa.list_(pa.struct([("place", pa.int64()), ("text", pa.string()), ("main", pa.bool_())]))
+        blocks_type = pa.list_(pa.struct([("place", pa.int64()), ("entry", pa.int64()), ("text", pa.string()), ("main", pa.bool_())]))
         for batch in batches:
             names, blocks = [], []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
@@ -354,14 +361,14 @@ def extract_main_text(pages: DataFrame, broadcast_rows: int = 200_000) -> DataFr
                 folded, places = fold(stream)
                 names.append(_name(host, _SEPARATOR.join(folded)))
                 texts = [(places[s.position], s.text(), s.main) for s in found if not s.outside]
-                blocks.append([{"place": place, "text": text, "main": main} for place, text, main in texts if text])
+                blocks.append([{"place": place, "entry": _digest(text) ^ place, "text": text, "main": main} for place, text, main in texts if text])
             yield pa.RecordBatch.from_arrays([*batch.select(["page_id", "url"]).columns, pa.array(names, pa.int64()), pa.array(blocks, blocks_type)],
                                              names=["page_id", "url", "name", "blocks"])
 
     key_type = pages.schema["page_id"].dataType.simpleString()
     parsed = rows.mapInArrow(parse, f"page_id {key_type}, url string, name long, "
-                                    "blocks array<struct<place: long, text: string, main: boolean>>")
-    article = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b["place"]), F.lit(False)))
+                                    "blocks array<struct<place: long, entry: long, text: string, main: boolean>>")
+    article = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b["place"]) | F.array_contains("template", b["entry"]), F.lit(False)))
     in_main = F.filter("article", lambda b: b["main"])
     text = F.array_join(F.transform(F.when(F.size(in_main) > 0, in_main).otherwise(F.col("article")), lambda b: b["text"]), "\n\n")
     return (parsed.join(template, "name", "left")
