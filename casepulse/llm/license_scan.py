@@ -8,6 +8,7 @@ decide, as licences often differ in one number or word.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -68,31 +69,42 @@ TEMPLATES = {
 FILLER = frozenset("a an the this that is are work works software program file page text document content and or under of to "
                    "in by released licensed available distributed published license licence version v terms".split())
 
-_MENTIONS = ("licen", "rights reserved", "permission is hereby", "redistribut", "cc by", "cc0", "public domain")
-_SEGMENT = re.compile(r"[^\n]*?(?:[.!?](?=\s)|\n|\Z)", re.S)
+_MENTIONS = re.compile(r"licen|rights\W+reserved|permission\W+is\W+hereby|redistribut|cc\W+by|cc0|public\W+domain")
+_HINTS = ("licen", "reserved", "hereby", "redistribut", "cc", "domain")
+# Ends of sentences and paragraphs. A line break within a sentence, also one with a comment sign after it, is a space,
+# and a stop before a small letter or digit ("v. 2.0") ends nothing.
+_END = re.compile(r"[.!?](?=\s)(?!\s+(?:[*#/;>|%-]+\s+)?[a-z0-9])|\n[^\S\n]*(?=\n)")
 _WORD = re.compile(r"[^\W_]+(?:\.\d+)*")
 
 
 def candidate_blocks(text: str) -> Iterator[tuple[int, str]]:
     """Position and text of every run of sentences that each mention licensing."""
     lower = text.lower()
+    if not any(hint in lower for hint in _HINTS):
+        return
     if len(lower) != len(text):
         lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
-    hits = sorted(m.start() for word in _MENTIONS if word in lower for m in re.finditer(re.escape(word), lower))
-    begin = end = -1
-    for hit in hits:
+    ends, begin, end = None, -1, -1
+    for mention in _MENTIONS.finditer(lower):
+        hit = mention.start()
         if hit < end:
             continue
-        start = max(text.rfind("\n", 0, hit), *(text.rfind(mark, 0, hit) + 1 for mark in (". ", "! ", "? "))) + 1
-        stop = _SEGMENT.match(text, hit).end()
+        ends = ends or [0, *(m.end() for m in _END.finditer(text)), len(text)]
+        after = bisect_right(ends, hit)
+        start, stop = ends[after - 1], ends[after]
         if begin >= 0 and not text[end:start].strip():
             end = stop
             continue
         if begin >= 0:
-            yield begin, text[begin:end].strip()
+            yield _block(text, begin, end)
         begin, end = start, stop
     if begin >= 0:
-        yield begin, text[begin:end].strip()
+        yield _block(text, begin, end)
+
+
+def _block(text: str, begin: int, end: int) -> tuple[int, str]:
+    block = text[begin:end]
+    return begin + len(block) - len(block.lstrip()), re.sub(r"\s*\n\s*", " ", block.strip())
 
 
 @lru_cache(maxsize=1)
