@@ -1,15 +1,15 @@
 """Licence notices in texts, found by conditional compression.
 
-A block of text that mentions licensing is compressed alone, and again with each licence template as a raw
-zstandard dictionary. The template that saves most is the likely licence; the exact differences in wording then
-decide, as licences often differ in one number or word.
+In blocks of text that mention licensing, each licence template is looked for by its exact telling words, as
+licences often differ in one number or word. What is found is compressed alone, and again with the template as a
+raw zstandard dictionary; where notices overlap, the closest wording and then the greatest saving decide.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -108,43 +108,70 @@ def _block(text: str, begin: int, end: int) -> tuple[int, str]:
 
 
 @lru_cache(maxsize=1)
-def _compressors() -> list[tuple[str, str, zstandard.ZstdCompressor]]:
-    return [(name, template, zstandard.ZstdCompressor(level=19, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(
-        template.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, texts in TEMPLATES.items() for template in texts]
-
-
-def wording_difference(template: str, block: str) -> list[str] | None:
-    """What ``block`` leaves out of or changes in the words of ``template``; None if that makes it another text.
-    Text around the notice does not count. Only filler words may be missing or changed, and nothing may be put
-    between the notice's own words, as in ``CC BY-SA`` for ``CC BY``."""
-    own, found = _WORD.findall(template.lower()), _WORD.findall(block.lower())
-    differences, last = [], None
-    codes = SequenceMatcher(None, own, found, autojunk=False).get_opcodes()
-    for k, (kind, a, b, c, d) in enumerate(codes):
-        if kind == "equal":
-            last = own[b - 1]
-            continue
-        changed = own[a:b] + (found[c:d] if 0 < k < len(codes) - 1 else [])
-        if any(w not in FILLER for w in changed):
-            return None
-        differences += changed
-    return differences if last is not None else None
+def _templates() -> list[tuple[str, list[str], str, zstandard.ZstdCompressor]]:
+    """Licence, words, telling words (all but fillers) and compressor of each template."""
+    return [(name, own := _WORD.findall(template.lower()), _joined(w for w in own if w not in FILLER), zstandard.ZstdCompressor(
+        level=19, write_content_size=False, dict_data=zstandard.ZstdCompressionDict(template.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
+        for name, texts in TEMPLATES.items() for template in texts]
+
+
+def _joined(words: Iterable[str]) -> str:
+    return " " + "".join(f"{w} " for w in words)
+
+
+def wording_difference(template: list[str], found: list[str]) -> int:
+    """How many words a notice leaves out of, changes in or adds to those of ``template``."""
+    codes = SequenceMatcher(None, template, found, autojunk=False).get_opcodes()
+    return sum(max(b - a, d - c) for kind, a, b, c, d in codes if kind != "equal")
 
 
 @lru_cache(maxsize=100_000)
-def identify(block: str, ranked: int = 8) -> tuple[str, float, int] | None:
-    """The licence of a block, the share of its compressed size that the template saves and the number of
-    words that differ; None if no template is confirmed. The ``ranked`` best reductions are compared word by
-    word, and of those confirmed the one with the fewest differences, then the greatest saving, wins."""
-    data = block.encode()
-    alone = len(zstandard.ZstdCompressor(level=19, write_content_size=False).compress(data))
-    saved = sorted(((1 - len(packer.compress(data)) / alone, name, template) for name, template, packer in _compressors()), reverse=True)
-    confirmed = [(len(found), -share, name) for share, name, template in saved[:ranked]
-                 if share > 0 and (found := wording_difference(template, block)) is not None]
-    if not confirmed:
-        return None
-    differences, share, name = min(confirmed)
-    return name, -share, differences
+def find_notices(block: str) -> list[tuple[str, float, int]]:
+    """Every licence notice of a block in text order: the licence, the share of the notice's compressed size that
+    the template saves and the number of words that differ.
+
+    A template is confirmed wherever its telling words follow each other with only filler words between them, so
+    ``CC BY-SA`` is not ``CC BY``. Of confirmed notices that overlap, the one with the fewest differing words, then
+    the greatest saving, counts."""
+    at = list(_WORD.finditer(block))
+    words = [m[0].lower() for m in at]
+    telling = [k for k, w in enumerate(words) if w not in FILLER]
+    line = _joined(words[k] for k in telling)
+    confirmed = []
+    for name, own, core, packer in _templates():
+        size, lead = core.count(" ") - 1, next(k for k, w in enumerate(own) if w not in FILLER)
+        tail = next(k for k, w in enumerate(reversed(own)) if w not in FILLER)
+        place = line.find(core)
+        while place >= 0:
+            index = line.count(" ", 0, place + 1) - 1
+            first, last = telling[index], telling[index + size - 1]
+            begin, end = first, last + 1
+            while begin > max(0, first - lead) and words[begin - 1] in FILLER:
+                begin -= 1
+            while end < min(len(words), last + 1 + tail) and words[end] in FILLER:
+                end += 1
+            notice = block[at[begin].start():at[end - 1].end()]
+            if _MENTIONS.search(notice.lower()):
+                data = notice.encode("utf-8", "surrogatepass")
+                saved = 1 - len(packer.compress(data)) / len(_alone().compress(data))
+                if saved > 0:
+                    confirmed.append((wording_difference(own, words[begin:end]), -saved, name, first, last))
+            place = line.find(core, place + 1)
+    taken: list[tuple[int, int, str, float, int]] = []
+    for differences, saved, name, first, last in sorted(confirmed):
+        if all(last < a or first > b for a, b, *_ in taken):
+            taken.append((first, last, name, -saved, differences))
+    return [found[2:] for found in sorted(taken)]
+
+
+@lru_cache(maxsize=1)
+def _alone() -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(level=19, write_content_size=False)
+
+
+def identify(block: str) -> tuple[str, float, int] | None:
+    """The notice of a block that is closest to its template; None if there is none."""
+    return min(find_notices(block), key=lambda found: (found[2], -found[1]), default=None)
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
@@ -164,7 +191,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
             for text in batch.column("text").to_pylist():
                 blocks = list(candidate_blocks(text or ""))
                 found = [dict(zip(("license", "saved", "differing_words"), hit), position=at, text=block)
-                         for at, block in blocks if (hit := identify(block))]
+                         for at, block in blocks for hit in find_notices(block)]
                 licenses.append(sorted({f["license"] for f in found}))
                 counts.append(len(blocks))
                 notices.append(found)
