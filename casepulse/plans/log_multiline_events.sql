@@ -11,7 +11,7 @@ WITH l AS (
 ), heads AS (
     SELECT file_name, line_no AS start_line,
            CASE WHEN t <> '' THEN CAST(replace(replace(replace(t, 'T', ' '), 'Z', ''), '+00:00', '') AS TIMESTAMP) END AS ts,
-           CASE WHEN regexp_matches(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z|[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\+00:00|[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) +(\S+) +\[([^\]]*)\] *(.*)$', 's')
+           CASE WHEN regexp_matches(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z|[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\+00:00|[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) +(\S+) +\[([^\]]*)\](?: +(.*))?$', 's')
                 THEN regexp_extract(line, '^(\S+(?: [0-9:]{8})?) +(\S+) +\[', 2) END AS level
     FROM s
 )

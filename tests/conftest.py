@@ -1,12 +1,9 @@
 import os
 import tempfile
-from datetime import datetime
 
 import pytest
 from pyspark.sql import SparkSession
 
-from casepulse import schemas
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,14 +32,3 @@ def small_tables(data_root):
 @pytest.fixture
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
-
-
-def ts(text):
-    return None if text is None else datetime.fromisoformat(text)
-
-
-def frame(spark, name, rows):
-    """A DataFrame with the declared schema of input table ``name``."""
-    schema = schemas.TABLES[name]
-    width = len(schema.fields)
-    return spark.createDataFrame([tuple(r) + (None,) * (width - len(r)) for r in rows], schema)

@@ -11,7 +11,7 @@ from casepulse.operators import bootstrap, graph, nps
 from casepulse.operators.stats import exact_percentiles
 from casepulse.plans.common import inputs
 from casepulse.sources.jdbc import range_predicates
-from conftest import frame, ts
+from table_rows import frame, ts
 
 
 def lower_percentile(values, p):

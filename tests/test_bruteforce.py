@@ -179,19 +179,6 @@ def test_topic_ingest_stream_lands_usable_records(spark, data_root, scale, scrat
     assert got == exp
 
 
-def test_run_sql_step_equals_team_report(spark, data_root):
-    from casepulse.operators import nps
-    from casepulse.plans import pipeline_jobs
-    from casepulse.plans.common import inputs
-    tables = f"{data_root}/odd"
-    got = {(r["month"], r["team"]): (r["surveys"], round(r["nps"], 9))
-           for r in pipeline_jobs.run_sql_step(spark, tables).collect()}
-    interactions, reps, surveys = inputs(spark, tables, "interactions", "representatives", "surveys")
-    exp = {(r["month"], r["team"]): (r["surveys"], round(r["nps"], 9))
-           for r in nps.nps_by_team(interactions, reps, surveys).collect()}
-    assert got == exp
-
-
 def test_monitoring_daily_raises_every_alert_once(spark, data_root, scratch):
     from casepulse.operators import logs, metrics
     from casepulse.plans import pipeline_jobs

@@ -11,7 +11,7 @@ from casepulse.plans import monitoring_jobs, pipeline_jobs, stream_jobs
 from casepulse.sources import topic
 from casepulse.sources.snapshots import SnapshotTable
 from casepulse.sources.tables import write_csv_report
-from conftest import frame, ts
+from table_rows import frame, ts
 
 
 def write_tables(spark, folder, **tables):

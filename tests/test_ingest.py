@@ -9,7 +9,7 @@ from casepulse.plans import ingest_jobs
 from casepulse.plans.common import STORED_REPORTS
 from casepulse.sources import topic
 from casepulse.sources.snapshots import SnapshotTable
-from conftest import frame, ts
+from table_rows import frame, ts
 
 SURVEY_TOPIC = "support.surveys.v1"
 INTER_TOPIC = "support.interactions.v1"

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from casepulse.functions.logtext import leading_timestamp, mentions_error, parsed_fields
 from casepulse.operators import logs, metrics, scheduler
-from conftest import frame, ts
+from table_rows import frame, ts
 
 
 def test_error_match_is_case_sensitive_substring(spark):
@@ -22,7 +22,8 @@ def test_log_line_parsing(spark):
             ("2025-12-25T10:00:01+00:00 ERROR [svc-b]   failed: ValueError",),
             ("2025-12-25 10:00:02 WARN [svc-c]",),
             ("  File \"x.py\", line 3, in f",),
-            ("25/12/2025 10:00:00 INFO [svc] other format",)]
+            ("25/12/2025 10:00:00 INFO [svc] other format",),
+            ("2025-12-25 10:00:03 WARN [svc-c]no space",)]
     df = spark.createDataFrame(rows, "line string")
     f = parsed_fields("line")
     got = df.select(f["ts"], f["level"], f["service"], f["message"],
@@ -32,6 +33,7 @@ def test_log_line_parsing(spark):
     assert got[2][:4] == (datetime(2025, 12, 25, 10, 0, 2), "WARN", "svc-c", "")
     assert got[3][:4] == (None, None, None, "  File \"x.py\", line 3, in f")
     assert got[4][4] is None
+    assert got[5][:4] == (None, None, None, "2025-12-25 10:00:03 WARN [svc-c]no space")
 
 
 def test_multiline_events(spark):

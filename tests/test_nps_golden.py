@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from casepulse.operators import nps
-from conftest import frame, ts
+from table_rows import frame, ts
 
 INTERACTIONS = [
     (1, 1, ts("2024-01-05 09:00:00"), "contact", "r1"),

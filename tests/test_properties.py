@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casepulse.functions.scores import month_of, nps_value
 from casepulse.operators import nps
-from conftest import frame
+from table_rows import frame
 
 TYPES = ["contact", "rep_derivation", "Rep_Derivation", "rep_derivation ", None, "closure"]
 
