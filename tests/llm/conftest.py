@@ -3,6 +3,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from odd_texts import PROSE
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,10 +17,6 @@ def spark():
     yield session
 
 
-#: Made-up texts with the odd cases every operator must define: NULL, empty, repeated rows, ties, a NULL id.
-PROSE = " ".join(f"word{i % 97} of the plain text number{i}," for i in range(60))
-
-
 @pytest.fixture(scope="session")
 def documents(spark):
     rows = [(1, PROSE), (2, None), (3, ""), (4, PROSE), (4, PROSE), (None, "a b"), (6, "naïve  café\n\n\tx <|endoftext|> y"),
