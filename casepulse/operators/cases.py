@@ -3,7 +3,7 @@ response lags, durations, workload and data-arrival measurements."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casepulse.functions.scores import is_valid_score, month_of, score_class
@@ -202,3 +202,56 @@ def comment_terms(surveys: DataFrame) -> DataFrame:
     per_survey = s.groupBy("class", "term", "survey_id").agg(F.count(F.lit(1)).alias("_n"))
     return (per_survey.groupBy("class", "term")
             .agg(F.count(F.lit(1)).alias("surveys"), F.sum("_n").alias("occurrences")))
+
+
+def stalled_handovers(interactions: DataFrame, as_of, wait_seconds: int = SECONDS_PER_DAY, kind: str = DERIVATION) -> DataFrame:
+    """Hand-overs after which the customer waited longer than ``wait_seconds`` for the case's next interaction.
+
+    Returns ``(interaction_id, case_id, representative, handed_over_at, answered_at, waited_hours)``. A hand-over is
+    answered by the case's next interaction of any type at a strictly later time; ``answered_at`` is NULL if there
+    is none before ``as_of``, and the wait then lasts until ``as_of``.
+
+    The silences of a case are found first, from its distinct times, per case and day; few are long enough. A
+    hand-over stalled if such a silence begins at its time, whatever else happened in that moment."""
+    end = F.lit(as_of).cast("timestamp")
+    seen = interactions.where(F.col("case_id").isNotNull() & (F.col("int_date") < end))
+    times = seen.select("case_id", "int_date").distinct()
+    ordered = with_previous(times, ["case_id"], ["int_date"], time_segment("int_date", SECONDS_PER_DAY), ["int_date"])
+    answered = (ordered.where(F.col("has_previous"))
+                .select("case_id", F.col("prev_int_date").alias("handed_over_at"), F.col("int_date").alias("answered_at")))
+    open_ended = (seen.groupBy("case_id").agg(F.max("int_date").alias("handed_over_at"))
+                  .withColumn("answered_at", F.lit(None).cast("timestamp")))
+    waited = _micros_between(F.coalesce("answered_at", end), F.col("handed_over_at"))
+    silences = answered.unionByName(open_ended).withColumn("_waited", waited).where(F.col("_waited") > wait_seconds * 1_000_000)
+    handovers = (dedup_interactions(seen.where(F.col("interaction_type") == kind))
+                 .select("interaction_id", "case_id", "representative", F.col("int_date").alias("handed_over_at")))
+    return (handovers.join(silences, ["case_id", "handed_over_at"])
+            .select("interaction_id", "case_id", "representative", "handed_over_at", "answered_at",
+                    (F.col("_waited") / 3.6e9).alias("waited_hours")))
+
+
+def case_backlog_daily(interactions: DataFrame, closing: str = "closure") -> DataFrame:
+    """New, closed, reopened and open cases for every UTC day from the first to the last interaction.
+
+    Returns ``(day, new_cases, closed_cases, reopened_cases, open_cases)``. At the end of a day a case is closed if
+    one of its interactions at its latest time so far is a ``closing`` one. A case that is new and closed on one
+    day counts as both, so open cases are the day before's plus new and reopened minus closed ones.
+
+    Each case is reduced to its state at the end of the days on which something happened; only changes of state
+    are counted, and the running sum goes over one row per day of the calendar."""
+    state = F.max(F.struct("int_date", (F.coalesce("interaction_type", F.lit("")) == closing).alias("closed")))
+    days = (interactions.where(F.col("case_id").isNotNull() & F.col("int_date").isNotNull())
+            .groupBy("case_id", F.to_date("int_date").alias("day")).agg(state["closed"].alias("closed")))
+    month = F.year("day") * 12 + F.month("day")
+    ordered = with_previous(days, ["case_id"], ["day"], month, ["closed"])
+    was_closed = F.coalesce("prev_closed", F.lit(False))
+    changes = (ordered.groupBy("day")
+               .agg(F.count_if(~F.col("has_previous")).alias("new_cases"),
+                    F.count_if(F.col("closed") & ~was_closed).alias("closed_cases"),
+                    F.count_if(~F.col("closed") & was_closed).alias("reopened_cases")))
+    calendar = changes.agg(F.explode(F.sequence(F.min("day"), F.max("day"))).alias("day"))
+    counts = ["new_cases", "closed_cases", "reopened_cases"]
+    daily = calendar.join(changes, "day", "left").select("day", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    change = F.col("new_cases") + F.col("reopened_cases") - F.col("closed_cases")
+    return daily.select("day", *counts, F.sum(change).over(so_far).alias("open_cases"))

@@ -223,3 +223,30 @@ def system_alerts(log_lines: DataFrame, samples: DataFrame) -> DataFrame:
                     F.coalesce("metric_alerts", F.lit(0)).alias("metric_alerts"))
             .withColumn("total", F.col("log_alerts") + F.col("metric_alerts"))
             .where(F.col("total") > 0))
+
+
+def disk_full_forecast(samples: DataFrame, metric: str = "disk_usage", least_growth: float = 0.001) -> DataFrame:
+    """Days until each instance's disk is full, from the straight line that fits its usage best (least squares).
+
+    Returns ``(namespace, instance_id, last_ts, growth_per_day, days_to_full)`` for instances with samples at two
+    or more times. Values outside 0 to 100 are faults and ignored. ``days_to_full`` is 0 where the latest sample
+    is 100, else NULL below ``least_growth`` points a day, else the days from ``last_ts`` until the line reaches
+    100, at least 0.
+
+    Times are measured from the instance's latest sample, so they are small exact numbers, the line's value
+    there is its intercept, and the result does not depend on the date. Both passes are aggregates that combine
+    before the shuffle."""
+    used = samples.where((F.col("metric") == metric) & F.col("value").between(0, 100)).select(*HOST, "ts", "value")
+    latest = (used.groupBy(*HOST)
+              .agg(F.min("ts").alias("first_ts"), F.max(F.struct("ts", "value")).alias("last"))
+              .where(F.col("first_ts") < F.col("last.ts"))
+              .select(*HOST, F.col("last.ts").alias("last_ts"), (F.col("last.value") == 100).alias("is_full")))
+    days = (F.unix_micros("ts") - F.unix_micros("last_ts")) / (86_400 * 1_000_000)
+    usage = F.col("value").cast("double")
+    line = (used.join(latest, HOST).withColumn("_days", days)
+            .groupBy(*HOST, "last_ts", "is_full")
+            .agg(F.regr_slope(usage, F.col("_days")).alias("growth_per_day"),
+                 F.regr_intercept(usage, F.col("_days")).alias("_now")))
+    to_full = F.greatest((100 - F.col("_now")) / F.col("growth_per_day"), F.lit(0.0))
+    return line.select(*HOST, "last_ts", "growth_per_day",
+                       F.when(F.col("is_full"), 0.0).when(F.col("growth_per_day") >= least_growth, to_full).alias("days_to_full"))

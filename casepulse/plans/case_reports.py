@@ -83,6 +83,19 @@ def surveys_derived_after_answer(spark: SparkSession, tables_dir: str) -> DataFr
     return cases.surveys_derived_after_answer(interactions, surveys).orderBy("month")
 
 
+def stalled_handovers(spark: SparkSession, tables_dir: str, as_of: str = "2026-01-01 00:00:00",
+                      wait_hours: float = 24) -> DataFrame:
+    """Hand-overs after which the customer waited more than a day for the case's next interaction."""
+    (interactions,) = inputs(spark, tables_dir, "interactions")
+    return cases.stalled_handovers(interactions, as_of, int(float(wait_hours) * cases.SECONDS_PER_HOUR))
+
+
+def case_backlog_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New, closed, reopened and still open cases at the end of every day."""
+    (interactions,) = inputs(spark, tables_dir, "interactions")
+    return cases.case_backlog_daily(interactions).orderBy("day")
+
+
 def case_summary_table(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """One summary row per case, stored as a lake table and returned read back."""
     interactions, surveys = inputs(spark, tables_dir, "interactions", "surveys")

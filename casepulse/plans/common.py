@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from datetime import date
 
 from casepulse.session import use_utc
+from casepulse.sources.parts import PartTable
 from casepulse.sources.snapshots import SnapshotTable
 from casepulse.sources.tables import read_table
 
@@ -52,13 +53,14 @@ def of_day(log_lines: DataFrame, samples: DataFrame, day: str | None) -> tuple[D
 def store_days(spark: SparkSession, path: str, rows: DataFrame, day: str | None) -> DataFrame:
     """Store alerts by the ``day`` they describe and return the table.
 
-    A run over all history replaces the table, a run for one day replaces that day, so whatever runs wrote
-    it, a day is stored once. Each write is a new committed version."""
-    table = SnapshotTable(spark, path, rows.schema)
+    A run over all history replaces the table, a run for one day replaces that day and writes nothing else, so
+    whatever runs wrote it, a day is stored once."""
+    table = PartTable(spark, path, rows.schema, "day")
     if day is None:
         table.write(rows)
     else:
-        table.replace_partitions(rows, "day", spark.createDataFrame([(date.fromisoformat(day),)], "day date"))
+        wanted = date.fromisoformat(day)
+        table.replace(rows.where(F.col("day") == F.lit(wanted)), [wanted])
     return table.read()
 
 

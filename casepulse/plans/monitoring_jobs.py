@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casepulse.operators import logs, metrics, scheduler
+from casepulse.operators import alarms, logs, metrics, scheduler
 from casepulse.plans.common import inputs, of_day, store_days, store_run
 from casepulse.session import new_job_dir
 from casepulse.sources.tables import write_csv_report
@@ -72,6 +72,22 @@ def metric_threshold_alerts(spark: SparkSession, tables_dir: str, as_of: str = D
                                  int(period_seconds), int(lookback_seconds))
 
 
+def metric_alarm_states(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                        rules_path: str | None = None) -> DataFrame:
+    """Current state of every series that the alarm rules watch. ``rules_path`` names a file or folder of JSON
+    lines with the fields of ``alarms.AlarmRule``; without it the two default rules apply."""
+    (samples,) = inputs(spark, tables_dir, "metric_samples")
+    rules = (spark.read.schema(alarms.RULES_SCHEMA).json(rules_path) if rules_path
+             else alarms.rules_table(spark, alarms.DEFAULT_RULES))
+    return alarms.alarm_states(samples, rules, as_of)
+
+
+def disk_full_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days until each instance's disk is full, if its usage keeps growing as it did."""
+    (samples,) = inputs(spark, tables_dir, "metric_samples")
+    return metrics.disk_full_forecast(samples)
+
+
 def metric_threshold_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Individual CPU samples strictly above the 70 percent limit."""
     (samples,) = inputs(spark, tables_dir, "metric_samples")
@@ -142,6 +158,12 @@ def stage_failure_alerts(spark: SparkSession, tables_dir: str, alerts_path: str
                         scheduler.stage_failure_alerts(task_runs))
 
 
+def failed_attempt_log_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the application logs reported while each failed stage attempt ran."""
+    task_runs, log_lines = inputs(spark, tables_dir, "task_runs", "log_lines")
+    return scheduler.failed_attempt_logs(task_runs, log_lines)
+
+
 def stage_retry_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pipeline stage: runs, retried, recovered and finally failed runs."""
     (task_runs,) = inputs(spark, tables_dir, "task_runs")

@@ -6,12 +6,14 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from casepulse.operators import logs, metrics, quality, refresh
 from casepulse.plans.common import STORED_REPORTS, inputs, of_day, store_days, store_run
 from casepulse.plans.monitoring_jobs import DEFAULT_AS_OF
 from casepulse.session import new_job_dir
 from casepulse.sources import topic
+from casepulse.sources.parts import PartTable
 from casepulse.sources.snapshots import SnapshotTable
 from casepulse.sources.tables import write_csv_report
 
@@ -56,20 +58,40 @@ def nps_report_refresh(spark: SparkSession, tables_dir: str, store_path: str | N
     Without a store path this runs the monthly schedule on a fresh store: a full load, then a
     refresh of the two latest report months, and returns the stored reports read back."""
     interactions, reps, surveys = inputs(spark, tables_dir, "interactions", "representatives", "surveys")
-    store = SnapshotTable(spark, store_path or new_job_dir(spark, "nps_reports"), STORED_REPORTS, ["month"])
+    store = PartTable(spark, store_path or new_job_dir(spark, "nps_reports"), STORED_REPORTS, "month")
     if months is not None:
         months = [date.fromisoformat(m) if isinstance(m, str) else m for m in months]
     if store_path is None and months is None:
-        refresh.refresh_reports(spark, store, refresh.combined_reports(interactions, reps, surveys))
+        refresh.refresh_reports(store, refresh.combined_reports(interactions, reps, surveys))
         latest = (store.read().where(F.col("month").isNotNull())
                   .select("month").distinct().orderBy(F.desc("month")).limit(2))
         months = [r["month"] for r in latest.collect()]
     # A month-scoped refresh only reads the surveys of those months.
-    scoped = surveys if months is None else refresh.surveys_in_months(surveys, months)
-    out = refresh.refresh_reports(spark, store, refresh.combined_reports(interactions, reps, scoped), months)
+    if months is not None:
+        surveys = refresh.surveys_in_months(surveys, months)
+        interactions = refresh.interactions_of(interactions, surveys)
+    out = refresh.refresh_reports(store, refresh.combined_reports(interactions, reps, surveys), months)
     return out.select("report", "month", "group_value", "nps")
 
 
+REVISIONS = T.StructType([
+    T.StructField("report", T.StringType()), T.StructField("month", T.DateType()),
+    T.StructField("group_value", T.StringType()), T.StructField("old_nps", T.DoubleType()),
+    T.StructField("new_nps", T.DoubleType()), T.StructField("refresh", T.LongType()),
+])
+
+
+def nps_late_data_revisions(spark: SparkSession, tables_dir: str, since: str = "2025-12-01 00:00:00",
+                            store_path: str | None = None) -> DataFrame:
+    """Refresh the stored NPS reports for the months that data arriving from ``since`` on can have changed, and
+    list every published figure that changed. The list of each refresh stays stored beside the reports."""
+    interactions, reps, surveys = inputs(spark, tables_dir, "interactions", "representatives", "surveys")
+    base = store_path or new_job_dir(spark, "nps_revisions")
+    return refresh.revise_reports(PartTable(spark, f"{base}/reports", STORED_REPORTS, "month"),
+                                  PartTable(spark, f"{base}/revisions", REVISIONS, "refresh"),
+                                  interactions, reps, surveys, since)
+
+
 def support_etl_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The daily data path: decode topic records, merge them with the tables, clean, compute
     both monthly reports and load them as lake tables. Returns the loaded reports.

@@ -51,6 +51,12 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system its path names."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared root for one run of one job."""
     return f"{shared_root(spark)}/casepulse/{name}-{uuid.uuid4().hex[:12]}"

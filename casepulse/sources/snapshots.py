@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casepulse.session import path_exists
+
 COMMITS_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -29,11 +31,6 @@ def _fresh(base: str, version: int) -> str:
     return f"{base}/v{version:012d}-{uuid.uuid4().hex[:12]}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
-
-
 def _commit(spark: SparkSession, log: str, version: int, path: str) -> None:
     (spark.range(1)
      .select(F.lit(version).cast("long").alias("version"), F.lit(path).alias("path"),
@@ -43,7 +40,7 @@ def _commit(spark: SparkSession, log: str, version: int, path: str) -> None:
 
 def _committed(spark: SparkSession, log: str) -> DataFrame:
     """The newest commit of every version in a commit log."""
-    if not _exists(spark, log):
+    if not path_exists(spark, log):
         return spark.createDataFrame([], COMMITS_SCHEMA)
     commits = spark.read.schema(COMMITS_SCHEMA).parquet(log)
     newest = Window.partitionBy("version").orderBy(F.desc("committed_at"), F.desc("path"))
@@ -111,40 +108,3 @@ class SnapshotTable:
         """Folder holding the given or newest committed version."""
         row = self._current(version)
         return None if row is None else row["path"]
-
-    def replace_partitions(self, fresh: DataFrame, column: str, values: DataFrame) -> int:
-        """New version = stored rows whose ``column`` is not in ``values`` plus ``fresh`` rows
-        whose ``column`` is in ``values``. A requested value without fresh rows disappears."""
-        keys = values.select(F.col(column)).distinct()
-        fresh_part = fresh.join(keys, fresh[column].eqNullSafe(keys[column]), "left_semi")
-        current = self.read()
-        if current is None:
-            return self.write(fresh_part)
-        kept = current.join(keys, current[column].eqNullSafe(keys[column]), "left_anti")
-        return self.write(kept.unionByName(fresh_part.select(*kept.columns)))
-
-
-class BatchLog:
-    """Micro-batch outputs kept append-only: batch ``n`` of a stream is written to a fresh
-    folder per attempt and committed afterwards; readers see the newest commit of each batch,
-    so a batch retried after a restart is counted once and nothing is overwritten."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        target = _fresh(f"{self.path}/batches", batch_id)
-        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(target)
-        _commit(self.spark, f"{self.path}/commits", batch_id, target)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """Every committed batch, each once, or only those before batch ``before``."""
-        commits = _committed(self.spark, f"{self.path}/commits")
-        if before is not None:
-            commits = commits.where(F.col("version") < before)
-        paths = [r["path"] for r in commits.select("path").collect()]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)

@@ -45,11 +45,6 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def read_back(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a stored table with its declared schema (partition columns included)."""
-    return spark.read.schema(schema).parquet(path)
-
-
 def write_csv_report(df: DataFrame, path: str) -> DataFrame:
     """Write a report as CSV with a header row and no index column; it replaces the previous
     report at ``path`` for every reader (a new committed version; nothing is deleted). Returns

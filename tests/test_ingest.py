@@ -8,7 +8,7 @@ from casepulse.operators import quality, refresh
 from casepulse.plans import ingest_jobs
 from casepulse.plans.common import STORED_REPORTS
 from casepulse.sources import topic
-from casepulse.sources.snapshots import SnapshotTable
+from casepulse.sources.parts import PartTable
 from table_rows import frame, ts
 
 SURVEY_TOPIC = "support.surveys.v1"
@@ -79,17 +79,17 @@ def test_merge_by_key_latest_wins_and_is_idempotent(spark):
 
 
 def test_refresh_replaces_only_requested_months(spark, scratch):
-    store = SnapshotTable(spark, f"{scratch}/reports", STORED_REPORTS, ["month"])
+    store = PartTable(spark, f"{scratch}/reports", STORED_REPORTS, "month")
     jan, feb = date(2024, 1, 1), date(2024, 2, 1)
     first = spark.createDataFrame([("team", jan, "A", 10.0), ("team", feb, "A", 20.0), ("team", feb, "B", 5.0)],
                                   "report string, month date, group_value string, nps double")
-    refresh.refresh_reports(spark, store, first)
-    refresh.refresh_reports(spark, store, first)
+    refresh.refresh_reports(store, first)
+    refresh.refresh_reports(store, first)
     assert store.read().count() == 3
     later = spark.createDataFrame([("team", jan, "A", 11.0)], first.schema)
-    out = refresh.refresh_reports(spark, store, later, months=[feb])
+    out = refresh.refresh_reports(store, later, months=[feb])
     assert sorted((r["month"], r["group_value"], r["nps"]) for r in out.collect()) == [(jan, "A", 10.0)]
-    out = refresh.refresh_reports(spark, store, later, months=[jan])
+    out = refresh.refresh_reports(store, later, months=[jan])
     assert [(r["month"], r["nps"]) for r in out.collect()] == [(jan, 11.0)]
 
 
