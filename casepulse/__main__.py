@@ -30,7 +30,7 @@ def all_jobs() -> dict:
         module = importlib.import_module(f"casepulse.plans.{mod.name}")
         for name, fn in vars(module).items():
             if (inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_")
-                    and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]):
+                    and list(inspect.signature(fn).parameters)[:2] in (["spark", "tables_dir"], ["spark", "logs_dir"])):
                 jobs[name] = fn
     return jobs
 
@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> None:
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
-    parser.add_argument("--tables", help="folder holding the input tables")
+    parser.add_argument("--tables", help="folder holding the input tables (or log files)")
     parser.add_argument("--param", action="append", default=[], help="job keyword argument name=value")
     parser.add_argument("--out", help="store the result here as Parquet")
     parser.add_argument("--master", help="Spark master, when not given by spark-submit")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from casepulse.operators import alarms, logs, metrics, scheduler
 from casepulse.plans.common import inputs, of_day, store_days, store_run
-from casepulse.session import new_job_dir
+from casepulse.session import new_job_dir, use_utc
+from casepulse.sources.logs import read_log_blocks
 from casepulse.sources.tables import write_csv_report
 
 # Defaults of the scheduled checks: the moment a metric check looks back from.
@@ -28,6 +29,13 @@ def log_error_alerts(spark: SparkSession, tables_dir: str, alerts_path: str | No
     return store_run(spark, alerts_path or new_job_dir(spark, "log_alerts"), logs.log_alerts(log_lines))
 
 
+def raw_log_file_scan(spark: SparkSession, logs_dir: str, names_in_folders: bool = False) -> DataFrame:
+    """How much each raw log file below ``logs_dir`` holds, over what time, and where its errors begin. With
+    ``names_in_folders`` a file is named by its folder ``file_name=...`` instead of its path."""
+    use_utc(spark)
+    return logs.scan_log_files(read_log_blocks(spark, logs_dir, names_in_folders))
+
+
 def error_lines_by_service_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed lines, ERROR-level lines and 'Error' mentions per service and hour."""
     (log_lines,) = inputs(spark, tables_dir, "log_lines")
