@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casepulse.llm import bitplane, bpe, html_wrapper, license_scan, line_dedup, order_minhash, packing, quality, warc, weighted_minhash
+from casepulse.llm import (
+    bitplane, bpe, centroids, divergence, html_wrapper, license_scan, line_dedup, ngram_join, order_minhash, packing, quality, warc,
+    weighted_minhash,
+)
 from casepulse.llm.tokens import tokenizer_file
 from casepulse.session import new_job_dir
 
@@ -56,6 +59,21 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weighted_minhash.duplicate_classes(_table(spark, tables_dir, "documents")).select("doc_id", "class_id")
 
 
+def shared_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents whose sets of three-word shingles are nine tenths alike."""
+    return ngram_join.jaccard_components(_table(spark, tables_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each source apart."""
+    return divergence.audit_sources(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding, its distance to the centroid and the clusters' inertia."""
+    return centroids.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+
+
 def page_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every page."""
     return html_wrapper.extract_main_text(_table(spark, tables_dir, "pages"))

@@ -66,11 +66,13 @@ class Block:
 
 @dataclass
 class Words:
-    """The words of a block in text order: a 64-bit hash of each and its document's number."""
+    """The words of a block in text order: a 64-bit hash of each, its document's number, its length in bytes and
+    where it starts."""
 
     hashes: np.ndarray
     doc: np.ndarray
     lengths: np.ndarray
+    starts: np.ndarray
 
 
 def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
@@ -102,7 +104,7 @@ def words(block: Block) -> Words:
     """Every word of a block: a longest run of bytes that are not white space (ASCII)."""
     data = block.data
     if not len(data):
-        return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        return Words(np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3)))
     inside = ~_IS_SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -110,7 +112,7 @@ def words(block: Block) -> Words:
     begins[edges] = inside[edges]
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        return Words(np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3)))
     index = np.arange(len(data))
     index -= np.repeat(starts, np.diff(np.append(starts, len(data)))) if starts[0] == 0 else np.repeat(
         np.append(0, starts), np.diff(np.concatenate(([0], starts, [len(data)]))))
@@ -119,7 +121,7 @@ def words(block: Block) -> Words:
     lengths = np.add.reduceat(inside.astype(np.int64), starts)
     hashes = mix(np.add.reduceat(value, starts) + lengths.astype(np.uint64))
     doc = np.searchsorted(block.offsets, starts, side="right") - 1
-    return Words(hashes, doc, lengths)
+    return Words(hashes, doc, lengths, starts)
 
 
 def windows(found: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
