@@ -9,8 +9,9 @@ What keeps the work in proportion to the rows, without losing a link:
 - Equal sets are one set, however many documents have it.
 - Linked sets share nearly all their n-grams, so a set with too many n-grams that no other set has is linked to
   nothing. A fixed quarter of the n-grams is enough to rule out most sets, all n-grams of the rest the others.
-- A group is a leader and sets linked to it. Members need no comparison with each other, as only the connected
-  component is asked for; a large family of copies is one group.
+- A group is a set of sets already connected by links. Members need no comparison with each other, as only the
+  connected component is asked for; a large family of copies is one group.
+- The matrix holds only the rarest n-grams, of which linked sets share one, so common passages pair nothing.
 """
 
 from __future__ import annotations
@@ -93,83 +94,75 @@ def _alike(a: str, b: str, n_a: str, n_b: str, least: int) -> Column:
     return common * (100 + least) >= (F.col(n_a) + F.col(n_b)) * least
 
 
-def _can_link(n_a, own_a, n_b, own_b, least: int) -> Column:
-    """Whether two sets can be similar enough, judging by sizes and by the n-grams that only they have."""
-    return F.least(n_a - own_a, n_b - own_b) * (100 + least) >= (n_a + n_b) * least
+def _confirmed(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+    """The pairs ``(set_key, other)`` that are similar enough, from their whole sets."""
+    others = sets.select(F.col("set_key").alias("other"), F.col("n").alias("other_n"), F.col("grams").alias("other_grams"))
+    return (pairs.join(sets, "set_key").join(others, "other")
+            .where(_alike("grams", "other_grams", "n", "other_n", least)).select("set_key", "other"))
+
 
+def _size_class(n: Column) -> Column:
+    return F.floor(F.log(n.cast("double")) / SIZE_STEP)
 
-def _grouped(sets: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """Groups of similar sets: ``(set_key, leader)``, and the links behind them ``(set_key, other)``.
 
-    Sets that share their least n-gram choose as leader the one with the fewest n-grams of its own, which in a
-    family of edited copies is the text they derive from. Sets not similar to it try again with their greatest
-    n-gram; those left over are groups of one."""
-    groups, rest = None, sets
-    for pick in (F.array_min, F.array_max):
-        rest = rest.withColumn("bucket", pick("grams"))
-        first = (rest.groupBy("bucket").agg(F.min(F.struct(F.col("own") / F.col("n"), "set_key")).alias("first"), F.count(F.lit(1)).alias("sets"))
-                 .where("sets > 1").select("bucket", F.col("first.set_key").alias("leader")))
-        leaders = (first.join(sets, F.col("leader") == F.col("set_key"))
-                   .select("bucket", "leader", F.col("n").alias("leader_n"), F.col("grams").alias("leader_grams")))
-        found = stored(rest.join(leaders, "bucket").where(_alike("grams", "leader_grams", "n", "leader_n", least))
-                       .select("set_key", "leader"), "group-members")
-        groups = found if groups is None else groups.unionByName(found)
-        rest = rest.drop("bucket").join(found, "set_key", "left_anti")
-    return (sets.select("set_key").join(groups, "set_key", "left").select("set_key", F.coalesce("leader", "set_key").alias("leader")),
-            groups.where("set_key != leader").select("set_key", F.col("leader").alias("other")))
+def _rarest_grams(sets: DataFrame, least: int) -> DataFrame:
+    """The first n-grams ``(set_key, n, own, gram, place)`` of every set, rarest first. Linked sets share one of them:
+    two sets that have none of these in common differ in too many. Those that only one set has take the first
+    places but are left out, as they lead nowhere."""
+    grams = sets.select("set_key", "n", "own", F.explode("grams").alias("gram"))
+    spread = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    place = F.col("own") + F.row_number().over(Window.partitionBy("set_key").orderBy("sets", "gram"))
+    return (grams.join(spread, "gram").withColumn("place", place)
+            .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * least / 100) + 1).drop("sets"))
 
 
 def linked_sets(sets: DataFrame, least: int = LEAST) -> DataFrame:
     """Links ``(set_key, other)`` that connect exactly the sets which similarities of ``least`` percent or more
     connect. ``sets`` holds ``(set_key, n, own, grams)``.
 
-    Of two linked sets the one that isn't larger has hardly any n-grams of its own. Only such sets are grouped;
-    every set then asks the groups for members that aren't larger than itself."""
-    full = sets.where((F.col("n") - F.col("own")) * (100 + least) >= F.col("n") * 2 * least)
-    groups, links = _grouped(full, least)
-    groups = stored(groups, "groups")
-    grams = sets.select("set_key", "n", F.explode("grams").alias("gram"))
-    matrix = stored(grams.join(groups, "set_key").select("gram", "leader").distinct(), "token-group-matrix")
-
-    # N-grams that groups other than a set's own hold. Few sets have enough of them to go on.
-    spread = matrix.groupBy("gram").agg(F.min("leader").alias("low"), F.max("leader").alias("high"), F.count(F.lit(1)).alias("groups"))
-    home = groups.select("set_key", F.col("leader").alias("home"))
-    outside = F.col("home").isNull() | (F.col("low") != F.col("home")) | (F.col("high") != F.col("home"))
-    needed = F.ceil(F.col("n") * least / 100)
-    asking = grams.join(home, "set_key", "left").join(spread, "gram").where(outside)
-    enough = asking.groupBy("set_key").agg(F.count(F.lit(1)).alias("held"), F.first("n").alias("n")).where(F.col("held") >= needed)
-    asking = stored(asking.join(enough.select("set_key", "held"), "set_key")
-                    .select("set_key", "n", "home", "gram", "groups", "held"), "asking-sets")
-
-    # A group with enough of them holds one of the rarest, so common n-grams don't pair sets with groups.
-    place = F.row_number().over(Window.partitionBy("set_key").orderBy("groups", "gram"))
-    rarest = asking.withColumn("place", place).where(F.col("place") <= F.col("held") - needed + 1)
-    elsewhere = F.col("home").isNull() | (F.col("leader") != F.col("home"))
-    candidates = rarest.join(matrix, "gram").where(elsewhere).select("set_key", "leader").distinct()
-    held = (candidates.join(asking, "set_key").join(matrix, ["gram", "leader"])
-            .groupBy("set_key", "leader").agg(F.count(F.lit(1)).alias("held"), F.first("n").alias("n")))
-    opened = stored(held.where(F.col("held") >= needed).select("set_key", "leader"), "opened-groups")
-    if opened.isEmpty():
+    Sets with a rare n-gram in common choose a leader: the one with the smallest part of still rarer ones, which in a
+    family of edited copies is the least edited. The sets that leaders connect are the groups. Then each set asks
+    the matrix for other groups with a member, not larger than itself, that can be similar enough."""
+    rarest = stored(_rarest_grams(sets, least), "rarest-ngrams")
+    leaders = (rarest.groupBy("gram").agg(F.min(F.struct(F.col("place") / F.col("n"), "set_key")).alias("first"))
+               .select("gram", F.col("first.set_key").alias("other")))
+    pairs = rarest.join(leaders, "gram").where("set_key != other").select("set_key", "other").distinct()
+    links = stored(_confirmed(pairs, sets, least), "leader-links")
+    groups = rarest.select("set_key").distinct()
+    if links.isEmpty():
+        groups = groups.withColumn("group", F.col("set_key"))
+    else:
+        found = connected_components(links).withColumnRenamed("node", "set_key")
+        groups = groups.join(found, "set_key", "left").select("set_key", F.coalesce("component", "set_key").alias("group"))
+    rarest = stored(rarest.join(groups, "set_key"), "grouped-ngrams")
+
+    # Where the first common n-gram stands limits what two sets can share after it, and so the smaller one's size.
+    rest, both = F.col("n") - F.col("place") + 1, F.lit(100 + least)
+    members = (rarest.where(rest * both >= F.col("n") * 2 * least)
+               .select("gram", _size_class(F.col("n")).alias("class"), F.col("group").alias("other_group"), F.col("set_key").alias("other"),
+                       F.col("n").alias("other_n"), rest.alias("other_rest")))
+    matrix = stored(members.groupBy("gram", "class", "other_group").agg(F.count(F.lit(1)).alias("members")), "token-group-matrix")
+    smallest = F.ceil(F.col("n") * least / 100)
+    # Different sets of one size both have an n-gram that the other lacks, which is too much for small ones.
+    no_larger = F.when((F.col("n") - 1) * both >= F.col("n") * 2 * least, F.col("n")).otherwise(F.col("n") - 1)
+    largest = F.least(no_larger, F.floor(rest * both / least) - F.col("n"))
+    asking = (rarest.where(largest >= smallest)
+              .withColumn("class", F.explode(F.sequence(_size_class(smallest), _size_class(largest)))))
+    candidates = stored(asking.join(matrix, ["gram", "class"]).where(F.col("group") != F.col("other_group"))
+                        .select("set_key", "other_group").distinct(), "candidate-groups")
+    if candidates.isEmpty():
         return links
 
-    def size_class(n: Column) -> Column:
-        return F.floor(F.log(n.cast("double")) / SIZE_STEP)
-
-    traits = sets.select("set_key", "n", "own")
-    members = (groups.join(traits, "set_key")
-               .select("leader", size_class(F.col("n")).alias("class"), F.col("set_key").alias("other"), F.col("n").alias("other_n"), F.col("own").alias("other_own")))
-    largest = F.least(F.col("n"), F.floor((F.col("n") - F.col("own")) * (100 + least) / least) - F.col("n"))
-    smallest = F.ceil(F.col("n") * least / 100)
-    pairs = (opened.join(traits, "set_key").where(largest >= smallest)
-             .withColumn("class", F.explode(F.sequence(size_class(smallest), size_class(largest))))
-             .join(members, ["leader", "class"])
-             .where((F.col("other_n") <= F.col("n")) & (F.col("other") != F.col("set_key"))
-                    & _can_link(F.col("n"), F.col("own"), F.col("other_n"), F.col("other_own"), least))
+    # A group's n-grams bound the similarity to all its members; only groups that hold enough are opened.
+    union = (groups.withColumnRenamed("group", "other_group").join(candidates.select("other_group").distinct(), "other_group", "left_semi")
+             .join(sets, "set_key").select("other_group", F.explode("grams").alias("gram")).distinct())
+    held = (candidates.join(sets, "set_key").select("set_key", "other_group", "n", F.explode("grams").alias("gram"))
+            .join(union, ["other_group", "gram"]).groupBy("set_key", "other_group", "n").agg(F.count(F.lit(1)).alias("held")))
+    opened = stored(held.where(F.col("held") >= smallest).select("set_key", "other_group"), "opened-groups")
+    fits = (F.col("other_n") <= F.col("n")) & (F.least(rest, F.col("other_rest")) * both >= (F.col("n") + F.col("other_n")) * least)
+    pairs = (asking.join(opened, "set_key").join(members, ["gram", "class", "other_group"]).where(fits)
              .select("set_key", "other").distinct())
-    others = sets.select(F.col("set_key").alias("other"), F.col("n").alias("other_n"), F.col("grams").alias("other_grams"))
-    found = (pairs.join(sets, "set_key").join(others, "other")
-             .where(_alike("grams", "other_grams", "n", "other_n", least)).select("set_key", "other"))
-    return links.unionByName(found)
+    return links.unionByName(_confirmed(pairs, sets, least))
 
 
 def jaccard_components(documents: DataFrame, least: int = LEAST) -> DataFrame:
