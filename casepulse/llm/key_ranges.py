@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 SAMPLED_KEYS_PER_SHARD = 100
 MOST_SAMPLED_KEYS = 2_000_000
+LEAST_KEY = -2 ** 63
 
 
 @dataclass
@@ -34,12 +35,10 @@ class Shards:
 
         @F.pandas_udf("int")
         def shard(keys: pd.Series) -> pd.Series:
-            known = keys.notna().to_numpy()
-            found = np.zeros(len(keys), dtype=np.int32)
-            found[known] = np.searchsorted(bounds, keys[known].to_numpy(dtype=np.int64), side="right")
-            return pd.Series(found)
+            return pd.Series(np.searchsorted(bounds, keys.to_numpy(dtype=np.int64), side="right").astype(np.int32))
 
-        return shard(key)
+        # Pandas turns integers beside a NULL into floats, which can't hold large keys.
+        return shard(F.coalesce(key.cast("long"), F.lit(LEAST_KEY)))
 
 
 def shards_by_key(df: DataFrame, key: str, size: Column, shard_size: int) -> Shards:
@@ -52,7 +51,7 @@ def shards_by_key(df: DataFrame, key: str, size: Column, shard_size: int) -> Sha
     wanted = min(count * SAMPLED_KEYS_PER_SHARD, MOST_SAMPLED_KEYS)
     step = max(1, rows // wanted)
     keys = (df.where(F.col(key).isNotNull() & (F.pmod(F.xxhash64(key), F.lit(step)) == 0))
-            .select(F.col(key).cast("long")).toPandas().iloc[:, 0].to_numpy(dtype=np.int64))
+            .select(F.col(key).cast("long")).distinct().toPandas().iloc[:, 0].to_numpy(dtype=np.int64))
     if not len(keys):
         return Shards(np.zeros(0, dtype=np.int64))
     keys.sort()

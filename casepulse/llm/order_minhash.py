@@ -104,16 +104,11 @@ def fingerprint_edits(documents: DataFrame, shard_bytes: int = 16 << 20) -> Data
     placed = rows.withColumn("shard", shards.of(F.col("doc_id")))
     firsts = (placed.groupBy("shard").agg(F.min(F.struct(F.col("doc_id").isNotNull(), "doc_id")).alias("first"))
               .orderBy("shard").collect())
-    before = {f["first"]["doc_id"]: firsts[k - 1]["shard"] for k, f in enumerate(firsts)}
-
-    @F.pandas_udf("array<int>")
-    def targets(ids, own):
-        # The shard itself, and for the first id of a shard the one before it, marked by a complement.
-        import pandas as pd
-        return pd.Series([[s] + ([~before[key]] if (key := None if i != i or i is None else int(i)) in before else [])
-                          for i, s in zip(ids.astype(object).where(ids.notna(), None), own)])
-
-    sent = (placed.select("doc_id", "text", F.explode(targets("doc_id", "shard")).alias("to"))
+    edges = documents.sparkSession.createDataFrame(
+        [(f["shard"], f["first"]["doc_id"], firsts[k - 1]["shard"]) for k, f in enumerate(firsts)], "shard int, first long, before int")
+    # Every text goes to its shard, and the first id of a shard also to the one before it, marked by a complement.
+    targets = F.when(F.col("doc_id").eqNullSafe(F.col("first")), F.array("shard", -F.col("before") - 1)).otherwise(F.array("shard"))
+    sent = (placed.join(edges, "shard").select("doc_id", "text", F.explode(targets).alias("to"))
             .select("doc_id", "text", (F.col("to") < 0).alias("follows"),
                     F.when(F.col("to") < 0, -F.col("to") - 1).otherwise(F.col("to")).alias("shard"))
             .repartitionById(shards.count, "shard").sortWithinPartitions("follows", "doc_id", "text"))
