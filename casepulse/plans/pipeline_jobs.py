@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from casepulse.operators import logs, metrics, quality, refresh
 from casepulse.plans.common import STORED_REPORTS, inputs, of_day, store_days, store_run
 from casepulse.plans.monitoring_jobs import DEFAULT_AS_OF
+from casepulse.plans.stream_jobs import land_new_records
 from casepulse.session import new_job_dir
 from casepulse.sources import topic
 from casepulse.sources.parts import PartTable
@@ -93,17 +94,18 @@ def nps_late_data_revisions(spark: SparkSession, tables_dir: str, since: str = "
 
 
 def support_etl_daily(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The daily data path: decode topic records, merge them with the tables, clean, compute
+    """The daily data path: decode new topic records, merge them with the tables, clean, compute
     both monthly reports and load them as lake tables. Returns the loaded reports.
 
+    Run daily with the same ``out_dir``, it decodes only the records that arrived since the day before; earlier
+    ones are read from the landed table.
+
     The reports are computed from the cleaned tables: rows without a case id or date go to
     the quarantine and representative codes are trimmed, so the numbers can differ from the
     reports over the raw tables (which keep the raw tables' NOT IN and exact-match rules)."""
-    records, interactions, reps, surveys = inputs(
-        spark, tables_dir, "topic_records", "interactions", "representatives", "surveys")
+    interactions, reps, surveys = inputs(spark, tables_dir, "interactions", "representatives", "surveys")
     base = out_dir or new_job_dir(spark, "support_etl")
-    decoded = topic.decode_topic(records, "timestamp")
-    store_run(spark, f"{base}/topic_quarantine", topic.rejected(decoded))
+    decoded = land_new_records(spark, f"{base}/topics", tables_dir).read().withColumnRenamed("broker_ts", "timestamp")
     all_inter = interactions.unionByName(topic.topic_interactions(decoded).select(*interactions.columns))
     all_surv = surveys.unionByName(topic.topic_surveys(decoded).select(*surveys.columns))
     clean_inter, bad_inter = quality.split_rejects(quality.clean_interactions(all_inter))
