@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -29,9 +30,12 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold article text.
-OUTSIDE = frozenset("head nav footer aside form menu dialog button select datalist figcaption noscript template "
+OUTSIDE = frozenset("head nav footer aside form menu dialog button select datalist noscript template "
                     "iframe object svg canvas audio video".split())
 MAIN = frozenset(["article", "main"])
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+# Elements that hold running text: marked inline elements in them are part of it.
+PROSE = HEADINGS | {"p", "li", "td", "th", "dd", "dt", "blockquote", "figcaption", "pre"}
 # Elements whose class and id describe the page or its article, not a part beside it.
 WHOLE = MAIN | {"html", "body"}
 # Words in class, id or role that mark parts beside the article.
@@ -42,38 +46,60 @@ OUTSIDE_WORDS = frozenset(
     "recommended trending comment comments commentlist reply replies respond disqus discussion pagination pager widget "
     "tags meta byline copyright legal disclaimer toolbar contentinfo complementary".split())
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|xmp)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>|<(/?)([a-z][a-z0-9:-]*)([^>]*)>", re.S | re.I)
+_HIDDEN = r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|xmp)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+_PLAIN_TAG = r"|<(/?)([a-z][a-z0-9:-]*)([^>]*)>"
+_TOKEN = re.compile(_HIDDEN + r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>" + _PLAIN_TAG, re.S | re.I)
+# The same groups, of which those for a tag with quotation marks never match.
+_TOKEN_WITHOUT_QUOTES = re.compile(_HIDDEN + r"|(?!)()()()" + _PLAIN_TAG, re.S | re.I)
+_ID = re.compile(r"\bid\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORDS = re.compile(r"[a-z]+")
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 #: Longest repeated group that is folded, in tokens, and the separator of stored streams.
 LONGEST_GROUP = 24
+#: So many equal tags in a row count as one; more only come from tags that are never closed.
+MOST_NESTED = 8
 _SEPARATOR, _GROUP = "\x1f", "\x1e"
 
 
 class Slot:
     """One block of text of a page: its raw parts, how much of it is links and where it stands."""
 
-    __slots__ = ("parts", "linked", "outside", "main", "marked", "position")
+    __slots__ = ("parts", "linked", "outside", "main", "marked", "heading", "position")
 
-    def __init__(self, outside: bool, main: bool, marked: int, position: int):
-        self.parts, self.linked, self.outside, self.main, self.marked, self.position = [], 0, outside, main, marked, position
+    def __init__(self, outside: bool, main: bool, marked: int, heading: bool, position: int):
+        self.parts, self.linked, self.outside, self.main, self.marked = [], 0, outside, main, marked
+        self.heading, self.position = heading, position
 
     def text(self) -> str:
         return " ".join(html.unescape("".join(self.parts)).split())
 
 
+def _tokens(page: str) -> Iterator[re.Match]:
+    """Tags, comments and scripts of a page. A tag needs a ``>``, so nothing is looked for after the last one; and once a
+    quotation mark has no partner up to the end, quotation marks no longer count. So no end is searched for twice."""
+    at, last, pattern = 0, page.rfind(">") + 1, _TOKEN
+    while True:
+        for token in pattern.finditer(page, at, last):
+            yield token
+            if pattern is _TOKEN and token[6]:
+                at, pattern = token.end(), _TOKEN_WITHOUT_QUOTES
+                break
+        else:
+            return
+
+
 def read_page(page: str) -> tuple[list[str], list[Slot]]:
     """The stream of block tags and text slots (``#``) of a page, and the slots. Tags that are never or not
     always closed (paragraphs, list items, table cells) are left out when they close.
 
-    A container whose names have one of ``OUTSIDE_WORDS`` is outside, unless it holds most of the page's text."""
+    Marked inline elements count as such only where no text stands before them. A container whose names have one
+    of ``OUTSIDE_WORDS`` is outside, unless it holds most of the page's text."""
     stream: list[str] = []
     slots: list[Slot] = []
     stack: list[tuple[str, bool, bool, int]] = []
+    still_open: Counter[str] = Counter()
     around = [0]  # For each container marked by a word, the next one around it; 0 is the page.
     slot, links, at = None, 0, 0
 
@@ -82,14 +108,15 @@ def read_page(page: str) -> tuple[list[str], list[Slot]]:
         if slot is None:
             if not text or text.isspace():
                 return
-            slot = Slot(*(stack[-1][1:] if stack else (False, False, 0)), len(stream))
+            name, *place = stack[-1] if stack else ("", False, False, 0)
+            slot = Slot(*place, name in HEADINGS, len(stream))
             stream.append("#")
             slots.append(slot)
         slot.parts.append(text)
         if links:
             slot.linked += len(text)
 
-    for token in _TOKEN.finditer(page):
+    for token in _tokens(page):
         if token.start() > at:
             add(page[at:token.start()])
         at = token.end()
@@ -97,8 +124,8 @@ def read_page(page: str) -> tuple[list[str], list[Slot]]:
         if not name:
             continue
         closes, attributes = token[2] or token[5], token[4] or token[7] or ""
-        marks = closes and stack and stack[-1][0] == name or name != "br" and _outside(attributes)
-        if name in INLINE and not marks:
+        if name in INLINE and not (stack and stack[-1][0] == name if closes else
+                                   slot is None and name != "br" and not (stack and stack[-1][0] in PROSE) and _outside(attributes)):
             if name == "a":
                 links = max(0, links + (-1 if closes else 1))
             elif name == "br" and slot is not None:
@@ -106,27 +133,30 @@ def read_page(page: str) -> tuple[list[str], list[Slot]]:
             continue
         slot, links = None, 0
         if closes:
-            for depth in range(len(stack) - 1, -1, -1):
-                if stack[depth][0] == name:
-                    del stack[depth:]
+            while still_open[name]:
+                last = stack.pop()[0]
+                still_open[last] -= 1
+                if last == name:
                     break
             if name not in ("p", "li", "td", "th", "tr", "dt", "dd", "option"):
                 stream.append("/" + name)
             continue
         if name in ("p", "li") and stack and stack[-1][0] == name:
             stack.pop()
+            still_open[name] -= 1
         outside, main, marked = stack[-1][1:] if stack else (False, False, 0)
         if name in MAIN:
             main = True
         outside = outside or name in OUTSIDE or (name == "header" and not main)
         if name not in VOID:
-            if name not in WHOLE and _outside(attributes):
+            if name not in WHOLE and _outside(_ID.sub("", attributes) if name in HEADINGS else attributes):
                 around.append(marked)
                 marked = len(around) - 1
             stack.append((name, outside, main, marked))
+            still_open[name] += 1
             stream.append(name + _signature(attributes))
     if at < len(page):
-        add(page[at:])
+        add(page[at:].partition("<!--")[0])
     if len(around) > 1:
         held = [0] * len(around)
         for slot in slots:
@@ -158,30 +188,37 @@ def fold(stream: list[str]) -> tuple[list[str], list[int]]:
     token of ``stream`` its place in the folded one (tokens of a group: the group's place)."""
     out: list[str] = []
     spans: list[list[int]] = []
+    text_at = [-1]  # For each length of ``out``, where its last token with text is.
     for index, token in enumerate(stream):
+        if token != "#" and out[-1:] == [token] and out[-MOST_NESTED:] == [token] * MOST_NESTED:
+            spans[-1].append(index)
+            continue
         out.append(token)
+        text_at.append(len(out) - 1 if token == "#" else text_at[-1])
         spans.append([index])
         changed = True
         while changed:
             changed = False
             last = out[-1]
-            for size in range(1, min(LONGEST_GROUP, len(out) - 1) + 1):
+            # Only groups with text are folded.
+            for size in range(len(out) - text_at[-1], min(LONGEST_GROUP, len(out) - 1) + 1):
                 earlier = out[-size - 1]
                 if earlier != last and earlier[0] != _GROUP:
                     continue
                 unit = out[-size:]
                 group = unit[0] if size == 1 and unit[0][0] == _GROUP else _GROUP + _GROUP.join(unit)
                 before = len(out) - size - 1
-                if before >= 0 and out[before] == group and "#" in group:
+                if before >= 0 and out[before] == group:
                     cut = before + 1
-                elif len(out) >= 2 * size and out[-2 * size:-size] == unit and "#" in group:
+                elif len(out) >= 2 * size and out[-2 * size:-size] == unit:
                     cut = len(out) - 2 * size + 1
                     out[cut - 1] = group
                 else:
                     continue
                 for span in spans[cut:]:
                     spans[cut - 1] += span
-                del out[cut:], spans[cut:]
+                del out[cut:], spans[cut:], text_at[cut + 1:]
+                text_at[cut] = cut - 1
                 changed = True
                 break
     places = [0] * len(stream)
@@ -337,11 +374,29 @@ def template_slots(wrappers: DataFrame, slots: DataFrame, least_pages: int = 10,
     return entries.groupBy("name").agg(F.collect_set("entry").alias("template"))
 
 
+def _blocks(slots: list[Slot], places: list[int]) -> list[dict]:
+    """The texts of a page that may belong to its article. A heading in a main element has a ``section``: the number
+    of the next text that is no heading, unless that is outside the article."""
+    texts = [(slot, text) for slot in slots if (text := slot.text())]
+    blocks, section = [], None
+    number = sum(not slot.outside for slot, _ in texts)
+    for slot, text in reversed(texts):
+        number -= not slot.outside
+        if not slot.heading:
+            section = None if slot.outside else number
+        if not slot.outside:
+            place = places[slot.position]
+            blocks.append({"place": place, "entry": _digest(text) ^ place, "text": text, "main": slot.main,
+                           "section": section if slot.heading and slot.main else None})
+    return blocks[::-1]
+
+
 def extract_main_text(pages: DataFrame, broadcast_rows: int = 200_000) -> DataFrame:
     """The article text of every row of ``pages`` (``page_id``, ``url``, ``html``): ``page_id``, ``url``, ``text`` and
     ``n_chars``.
 
-    Blocks have single spaces and are joined by an empty line. A NULL or empty page, or one without article
+    Blocks have single spaces and are joined by an empty line. In a main element, a heading that all pages have stays if
+    the text after it does. A NULL or empty page, or one without article
     text, gives an empty text; a page without a host is compared with others like it. Repeated rows each get
     their result; an empty table gives no rows."""
     prepare_tasks(pages.sparkSession, 200)
@@ -353,23 +408,23 @@ def extract_main_text(pages: DataFrame, broadcast_rows: int = 200_000) -> DataFr
         template = F.broadcast(template)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks_type = pa.list_(pa.struct([("place", pa.int64()), ("entry", pa.int64()), ("text", pa.string()), ("main", pa.bool_())]))
+        blocks_type = pa.list_(pa.struct([("place", pa.int64()), ("entry", pa.int64()), ("text", pa.string()), ("main", pa.bool_()), ("section", pa.int64())]))
         for batch in batches:
             names, blocks = [], []
             for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
                 stream, found = read_page(page or "")
                 folded, places = fold(stream)
                 names.append(_name(host, _SEPARATOR.join(folded)))
-                texts = [(places[s.position], s.text(), s.main) for s in found if not s.outside]
-                blocks.append([{"place": place, "entry": _digest(text) ^ place, "text": text, "main": main} for place, text, main in texts if text])
+                blocks.append(_blocks(found, places))
             yield pa.RecordBatch.from_arrays([*batch.select(["page_id", "url"]).columns, pa.array(names, pa.int64()), pa.array(blocks, blocks_type)],
                                              names=["page_id", "url", "name", "blocks"])
 
     key_type = pages.schema["page_id"].dataType.simpleString()
     parsed = rows.mapInArrow(parse, f"page_id {key_type}, url string, name long, "
-                                    "blocks array<struct<place: long, entry: long, text: string, main: boolean>>")
-    article = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b["place"]) | F.array_contains("template", b["entry"]), F.lit(False)))
+                                    "blocks array<struct<place: long, entry: long, text: string, main: boolean, section: long>>")
+    own = F.transform("blocks", lambda b: ~F.coalesce(F.array_contains("template", b["place"]) | F.array_contains("template", b["entry"]), F.lit(False)))
+    article = F.filter("blocks", lambda b, i: F.get("own", i) | F.coalesce(F.get("own", b["section"]), F.lit(False)))
     in_main = F.filter("article", lambda b: b["main"])
     text = F.array_join(F.transform(F.when(F.size(in_main) > 0, in_main).otherwise(F.col("article")), lambda b: b["text"]), "\n\n")
     return (parsed.join(template, "name", "left")
-            .select("page_id", "url", article.alias("article")).select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long")))
+            .select("page_id", "url", "blocks", own.alias("own")).select("page_id", "url", article.alias("article")).select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long")))
