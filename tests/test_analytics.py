@@ -79,6 +79,19 @@ def test_handover_rank_solves_the_linear_system(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_handover_rank_derives_its_edges_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def edge(row):
+        read.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([("a", "b", 2), ("b", "c", 1), ("c", "a", 1), ("d", "a", 3)], 2).map(edge)
+    df = spark.createDataFrame(rows, "from_representative string, to_representative string, weight long")
+    assert len(graph.handover_rank(df, tol=0.1).collect()) == 4
+    assert read.value == 4
+
+
 def test_range_predicates_cover_every_row_once(spark):
     values = [None, -5, 0, 1, 24, 25, 26, 99, 100, 1000, None]
     df = spark.createDataFrame([(v,) for v in values], "case_id long")
