@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from casepulse.functions.scores import is_valid_score
 from casepulse.operators.nps import DERIVATION, case_teams
+from casepulse.session import ensure_checkpoint_dir
 
 # Interaction types counted per case (exact text as delivered).
 INTERACTION_TYPES = ["contact", "rep_derivation", "callback", "email_reply", "escalation", "closure"]
@@ -27,21 +28,29 @@ NUMERIC_FEATURES = (["interactions", "representatives", "duration_hours", "log_i
 
 def case_features(interactions: DataFrame, representatives: DataFrame) -> DataFrame:
     """One feature row per case: activity counts by type, hand-overs, people involved, span,
-    and the (first, alphabetically) team of its latest interaction."""
-    rows = interactions.where(F.col("case_id").isNotNull()).dropDuplicates(["interaction_id"])
+    and the (first, alphabetically) team of its latest interaction.
+
+    Texts are replaced by numbers before rows are grouped: such groups are hashed instead of sorted, and
+    distinct people and channels are counted in the same pass, without a copy of each row for either. Teams are
+    found and saved first, so no task sorts for both at once."""
+    kind = F.array_position(F.array(*map(F.lit, INTERACTION_TYPES)), F.col("interaction_type"))
+    rows = (interactions.where(F.col("case_id").isNotNull())
+            .select("interaction_id", "case_id", "int_date", F.coalesce(kind, F.lit(0)).cast("int").alias("kind"),
+                    *[F.when(F.col(c).isNotNull(), F.xxhash64(c)).alias(c) for c in ("representative", "channel")])
+            .dropDuplicates(["interaction_id"]))
     per_case = rows.groupBy("case_id").agg(
         F.count(F.lit(1)).cast("double").alias("interactions"),
-        F.count_distinct("representative").cast("double").alias("representatives"),
-        F.count_distinct("channel").cast("double").alias("distinct_channels"),
+        F.size(F.collect_set("representative")).cast("double").alias("representatives"),
+        F.size(F.collect_set("channel")).cast("double").alias("distinct_channels"),
         (F.coalesce(F.unix_micros(F.max("int_date")) - F.unix_micros(F.min("int_date")), F.lit(0))
          / 3.6e9).alias("duration_hours"),
-        F.count_if(~F.col("interaction_type").isin(INTERACTION_TYPES)
-                   | F.col("interaction_type").isNull()).cast("double").alias("unknown_types"),
-        *[F.count_if(F.col("interaction_type") == t).cast("double").alias(f"n_{t}")
-          for t in INTERACTION_TYPES])
+        F.count_if(F.col("kind") == 0).cast("double").alias("unknown_types"),
+        *[F.count_if(F.col("kind") == k).cast("double").alias(f"n_{t}")
+          for k, t in enumerate(INTERACTION_TYPES, 1)])
     per_case = per_case.withColumn("log_interactions", F.log1p("interactions"))
+    ensure_checkpoint_dir(interactions.sparkSession)
     team = (case_teams(interactions, representatives)
-            .groupBy("case_id").agg(F.min("team").alias("last_team")))
+            .groupBy("case_id").agg(F.min("team").alias("last_team")).checkpoint())
     return (per_case.join(team, "case_id", "left")
             .withColumn("last_team", F.coalesce("last_team", F.lit("unknown"))))
 

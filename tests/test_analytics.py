@@ -7,7 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from casepulse.operators import bootstrap, graph, nps
+from casepulse.operators import bootstrap, graph, model, nps
 from casepulse.operators.stats import exact_percentiles
 from casepulse.plans.common import inputs
 from casepulse.sources.jdbc import range_predicates
@@ -92,6 +92,18 @@ def test_handover_rank_derives_its_edges_once(spark):
     assert read.value == 4
 
 
+def test_case_features_count_people_without_copying_rows(spark):
+    rows = [(1, 1, ts("2025-01-01 00:00:00"), "contact", "a"), (1, 1, ts("2025-01-01 00:00:00"), "contact", "a"),
+            (2, 1, ts("2025-01-01 02:00:00"), "closure", "b"), (3, 1, None, "other", None), (4, 1, None, None, "a"),
+            (5, None, None, "contact", "c")]
+    reps = spark.createDataFrame([("b", "blue"), ("b", "amber")], "representative string, team string")
+    features = model.case_features(frame(spark, "interactions", rows), reps)
+    (got,) = features.collect()
+    assert (got["interactions"], got["representatives"], got["unknown_types"], got["duration_hours"]) == (4, 2, 2, 2)
+    assert (got["n_contact"], got["n_closure"], got["n_callback"], got["last_team"]) == (1, 1, 0, "amber")
+    assert "Expand" not in features._jdf.queryExecution().executedPlan().toString()
+
+
 def test_range_predicates_cover_every_row_once(spark):
     values = [None, -5, 0, 1, 24, 25, 26, 99, 100, 1000, None]
     df = spark.createDataFrame([(v,) for v in values], "case_id long")
