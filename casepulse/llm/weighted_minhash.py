@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casepulse.llm.shared_files import stored
@@ -26,12 +26,10 @@ BANDS = 16
 BAND_SAMPLES = 4
 #: Document frequencies are counted by the top bits of a word's hash; rare words share counters.
 WORD_BITS = 16
-#: Four bits of each of the 64 samples are kept as four integers. Texts with a similarity of 0.8 differ in 12 of
-#: the 64 on average, and in more than this many with a probability under 1 in 10,000; others are not compared.
-MOST_DIFFERENT_SAMPLES = 26
-SKETCH = ["sketch_0", "sketch_1", "sketch_2", "sketch_3"]
-#: How often the members of a bucket are grouped again by four further samples each, of the 64 that are kept.
-REGROUPINGS = 4
+#: Groups of up to this many texts are compared pair by pair, larger ones by the edits that texts share.
+SMALL_GROUP = 16
+#: How many texts hold a shingle is counted by the top bits of its hash; it only decides which edits are looked at first.
+SHINGLE_BITS = 18
 #: Memory in which a task keeps the shingles of texts that it compares again and again.
 REMEMBERED_BYTES = 64 << 20
 
@@ -92,16 +90,15 @@ def weighted_shingles(block: Block, idf: np.ndarray) -> tuple[np.ndarray, np.nda
     return doc[first], hashes[first], (mean[first] * times).astype(np.float32)
 
 
-def bands(block: Block, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Numbers of the documents that have words, their ``BANDS`` band hashes, total weights and sketches."""
+def bands(block: Block, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Numbers of the documents that have words, their ``BANDS`` band hashes and total weights."""
     doc, hashes, weight = weighted_shingles(block, idf)
     if not len(doc):
-        return np.zeros(0, np.int64), np.zeros((0, BANDS), np.uint64), np.zeros(0), np.zeros((0, len(SKETCH)), np.uint64)
+        return np.zeros(0, np.int64), np.zeros((0, BANDS), np.uint64), np.zeros(0)
     first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
     lengths = np.diff(np.append(first, len(doc)))
     log_weight = np.log(weight)
     result = np.zeros((len(first), BANDS), dtype=np.uint64)
-    sketch = np.zeros((len(first), len(SKETCH)), dtype=np.uint64)
     for k, seed in enumerate(_SEEDS):
         bits = hashes * seed
         bits ^= bits >> np.uint64(32)
@@ -114,8 +111,7 @@ def bands(block: Block, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
         sample = mix(hashes[least] + level[least].astype(np.int64).astype(np.uint64))
         band = k // BAND_SAMPLES
         result[:, band] = mix(result[:, band] + sample + np.uint64(k))
-        sketch[:, k // 16] |= (sample & np.uint64(15)) << np.uint64(k % 16 * 4)
-    return doc[first], result, np.add.reduceat(weight.astype(np.float64), first), sketch
+    return doc[first], result, np.add.reduceat(weight.astype(np.float64), first)
 
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
@@ -137,44 +133,124 @@ def _shingle_sets(texts: pa.Array, idf: np.ndarray) -> Iterator[tuple[np.ndarray
             yield hashes[ends[k]:ends[k + 1]].copy(), weight[ends[k]:ends[k + 1]].copy()
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, idf, least: float) -> DataFrame:
-    """The pairs ``(text_key, hub)`` whose texts are similar enough. The texts of a hub's partners arrive
-    with the hub's text beside them; no group is gathered."""
+class _Remembered:
+    """Weighted shingles by ``text_key``. A text has many partners, so a task remembers the latest ones."""
+
+    def __init__(self, idf: np.ndarray):
+        self.idf, self.known, self.size = idf, {}, 0
+
+    def sets(self, keys: pa.Array, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        keys = keys.to_pylist()
+        new = {key: row for row, key in enumerate(keys) if key not in self.known}
+        found = dict(zip(new, _shingle_sets(texts.take(pa.array(new.values(), pa.int64())), self.idf)))
+        result = [found[key] if key in found else self.known[key] for key in keys]
+        self.size += sum(h.nbytes + w.nbytes for h, w in found.values())
+        self.known = self.known | found if self.size < REMEMBERED_BYTES else {}
+        self.size = self.size if self.known else 0
+        return result
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``(text_key, hub)`` with both texts. They arrive side by side; no group is gathered."""
     hubs = texts.select(F.col("text_key").alias("hub"), F.col("text").alias("hub_text"))
-    both = pairs.select("text_key", "hub").join(texts, "text_key").join(hubs, "hub")
+    return pairs.join(texts, "text_key").join(hubs, "hub")
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, size = {}, 0
-
-        def sets(keys: pa.Array, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-            """Weighted shingles of each text. A text has many partners, so the latest ones are remembered."""
-            nonlocal known, size
-            keys = keys.to_pylist()
-            new = {key: row for row, key in enumerate(keys) if key not in known}
-            found = dict(zip(new, _shingle_sets(texts.take(pa.array(new.values(), pa.int64())), idf.value)))
-            result = [found[key] if key in found else known[key] for key in keys]
-            size += sum(h.nbytes + w.nbytes for h, w in found.values())
-            known = known | found if size < REMEMBERED_BYTES else {}
-            size = size if known else 0
-            return result
 
+def _confirmed(pairs: DataFrame, texts: DataFrame, idf, least: float) -> DataFrame:
+    """The pairs ``(text_key, hub)`` whose texts are similar enough."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = _Remembered(idf.value)
         for batch in batches:
-            alike = [similarity(a, b) >= least for a, b in zip(sets(batch.column("text_key"), batch.column("text")),
-                                                               sets(batch.column("hub"), batch.column("hub_text")))]
+            alike = [similarity(a, b) >= least for a, b in zip(memory.sets(batch.column("text_key"), batch.column("text")),
+                                                               memory.sets(batch.column("hub"), batch.column("hub_text")))]
             yield batch.select(["text_key", "hub"]).filter(pa.array(alike, pa.bool_()))
 
-    return both.mapInArrow(check, "text_key string, hub string")
+    return _with_texts(pairs.select("text_key", "hub"), texts).mapInArrow(check, "text_key string, hub string")
 
 
-def _different_samples() -> Column:
-    """How many samples differ between a text and a hub: groups of four bits that are not all equal."""
-    def differing(column: str) -> Column:
-        bits = F.col(column).bitwiseXOR(F.col(f"hub_{column}"))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
-
-    return sum((differing(c) for c in SKETCH[1:]), differing(SKETCH[0]))
+def _shingle_counts(texts: DataFrame, idf) -> np.ndarray:
+    """In how many texts the shingles of each counter occur. Each task sends one row per counter."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(1 << SHINGLE_BITS, dtype=np.int64)
+        for batch in batches:
+            for hashes, _ in _shingle_sets(batch.column("text"), idf.value):
+                np.add.at(seen, (hashes >> np.uint64(64 - SHINGLE_BITS)).astype(np.int64), 1)
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], names=["counter", "n"])
+
+    rows = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << SHINGLE_BITS, dtype=np.int64)
+    counts[rows["counter"]] = rows["n"]
+    return counts
+
+
+def telling_edits(text: tuple[np.ndarray, np.ndarray], hub: tuple[np.ndarray, np.ndarray], least: float,
+                  counts: np.ndarray, members: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """The edits against a hub of which a text shares one with every text that it links with, unless both link
+    with the hub: their hashes, the role of each and the weight of all edits.
+
+    Let ``|x|`` be a text's weight and ``d(x)`` that of its edits, shingles added to or missing from the hub. Two
+    texts link if they differ by at most ``c (|x| + |y|)``, where ``c = (1 - least) / (1 + least)``, and they differ by
+    ``d(x) + d(y)`` less twice the edits they share. So they share a least weight of edits, and the first shared one
+    comes before that weight is all that is left. Edits that few of the hub's ``members`` should have come first:
+    additions of shingles with low ``counts``, and shingles missing here that most have.
+    Roles: 0 a text linked with the hub, 1 one that is not, 2 the same for partners of role 0 only."""
+    hashes, at = np.unique(np.concatenate((text[0], hub[0])), return_inverse=True)
+    edit = np.bincount(at, np.concatenate((text[1], -hub[1])), len(hashes))
+    own, other, distance = float(text[1].sum(dtype=np.float64)), float(hub[1].sum(dtype=np.float64)), float(np.abs(edit).sum())
+    c, slack = (1 - least) / (1 + least), 1e-4 * float(text[1].sum() + hub[1].sum())
+    beyond = distance - c * (own + other)
+    if beyond <= 0:
+        near = far = (distance + c * (own - other)) / 2
+    else:
+        near, far = distance - c * other - beyond / 2, distance - beyond / 2
+        if distance > c * (own * (1 + 2 / least) + other) + slack:
+            far = near
+    # Links share most of a text. Where more of it is new than may differ, they share the rest of what is new.
+    new = float(edit[edit > 0].sum()) - (1 - least) * own
+    if new > slack:
+        near, far = min(near, distance - new), min(far, distance - new)
+    often = counts[(hashes >> np.uint64(64 - SHINGLE_BITS)).astype(np.int64)]
+    order = np.lexsort((edit > 0, hashes, np.where(edit > 0, often, members - often)))
+    order = order[edit[order] != 0]
+    before = np.cumsum(np.abs(edit[order])) - np.abs(edit[order])
+    taken = before <= max(near, far) + slack
+    order, before = order[taken], before[taken]
+    role = np.where(before <= near + slack, 1, 2) if beyond > 0 else np.zeros(len(order), np.int64)
+    return mix(hashes[order] + (edit[order] > 0).astype(np.uint64)), role, distance
+
+
+def _sharing_edits(members: DataFrame, texts: DataFrame, idf, least: float) -> DataFrame:
+    """Pairs of texts in different groups (``own``) that share a telling edit against the same hub."""
+    counts = members.sparkSession.sparkContext.broadcast(
+        _shingle_counts(texts.join(members.select("text_key").distinct(), "text_key", "left_semi"), idf))
+
+    def edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memory = _Remembered(idf.value)
+        for batch in batches:
+            found = [telling_edits(a, b, least, counts.value, n) for a, b, n in zip(
+                memory.sets(batch.column("text_key"), batch.column("text")), memory.sets(batch.column("hub"), batch.column("hub_text")),
+                batch.column("n").to_pylist())]
+            if not found:
+                continue
+            row = np.repeat(np.arange(len(found)), [len(f[0]) for f in found])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.select(["text_key", "hub", "own", "weight"]).take(pa.array(row)).columns,
+                 pa.array(np.concatenate([f[0] for f in found]).view(np.int64)), pa.array(np.concatenate([f[1] for f in found]).astype(np.int32)),
+                 pa.array(np.array([f[2] for f in found])[row])], names=["text_key", "hub", "own", "weight", "edit", "role", "distance"])
+
+    rows = stored(_with_texts(members, texts).mapInArrow(
+        edits, "text_key string, hub string, own string, weight double, edit long, role int, distance double")
+        .withColumn("cell", F.xxhash64("hub", "edit")).drop("hub", "edit"), "edits")
+    # An edit that only texts of one group have tells nothing.
+    split = rows.groupBy("cell").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high").select("cell")
+    rows = stored(rows.join(split, "cell"), "shared-edits")
+    others = rows.where("role != 2").select("cell", *(F.col(c).alias(f"other_{c}") for c in ["text_key", "own", "weight", "role", "distance"]))
+    c = (1 - least) / (1 + least) + 1e-4
+    return (rows.where("role != 0").join(others, "cell")
+            .where((F.col("own") != F.col("other_own")) & ((F.col("other_role") == 0) | ((F.col("role") == 1) & (F.col("text_key") < F.col("other_text_key"))))
+                   & (F.abs(F.col("distance") - F.col("other_distance")) <= c * (F.col("weight") + F.col("other_weight"))))
+            .select("text_key", "weight", F.col("other_text_key").alias("hub"), F.col("other_weight").alias("hub_weight")))
 
 
 def duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
@@ -184,77 +260,70 @@ def duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFr
     the same ``component``.
 
     Equal texts (NULL counts as empty) are one node. Texts that share a band meet in its bucket. There each text
-    is compared with one other, the bucket's hub: the member that shares most buckets with others, which in a group
-    of edited copies is the text they derive from. Members of a bucket that still holds texts of different
-    components are grouped again, in ``REGROUPINGS`` ways at once, by further samples in which they agree, and each
-    is compared with a text of its smaller group that is not linked yet. So the comparisons grow with the texts,
-    never with the square of a group. Like the sampling itself, this finds nearly all links, not every one."""
+    is compared with the bucket's hub: the member that shares most buckets with others, which in a group of edited
+    copies is the text they derive from. Texts that met the same hub and are in different components after that are
+    compared with each other: all of them in small groups, and in large ones those that share an edit against the hub
+    which two linked texts must share (see ``telling_edits``). So no link within a bucket is left out; two texts at
+    the least similarity miss each other in all buckets with a probability of 2 in 10,000."""
     spark = documents.sparkSession
     prepare_tasks(spark)
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     idf = spark.sparkContext.broadcast(word_weights(rows))
 
-    traits = ["weight", *SKETCH]
-
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column("text")):
-                doc, found, total, sketch = bands(block, idf.value)
+                doc, found, total = bands(block, idf.value)
                 own = batch.slice(block.first, len(block)).select(["doc_id", "text_key"])
                 lists = np.zeros(len(block) + 1, dtype=np.int32)
                 lists[doc + 1] = BANDS
                 values = pa.ListArray.from_arrays(pa.array(np.cumsum(lists, dtype=np.int32)), pa.array(found.view(np.int64).ravel()))
                 weight = np.zeros(len(block))
                 weight[doc] = total
-                samples = np.zeros((len(SKETCH), len(block)), dtype=np.int64)
-                samples[:, doc] = sketch.view(np.int64).T
-                yield pa.RecordBatch.from_arrays([*own.columns, values, pa.array(weight), *map(pa.array, samples)],
-                                                 names=["doc_id", "text_key", "bands", *traits])
+                yield pa.RecordBatch.from_arrays([*own.columns, values, pa.array(weight)], names=["doc_id", "text_key", "bands", "weight"])
 
     key_type = documents.schema["doc_id"].dataType.simpleString()
     signed = stored(rows.withColumn("text_key", F.md5("text"))
-                    .mapInArrow(sign, f"doc_id {key_type}, text_key string, bands array<bigint>, weight double, " + ", ".join(f"{c} long" for c in SKETCH)), "signatures")
-    nodes = signed.groupBy("text_key").agg(F.min("doc_id").alias("least_id"), *(F.first(c).alias(c) for c in ["bands", *traits]))
-    members = nodes.select("text_key", *traits, F.explode("bands").alias("bucket"))
+                    .mapInArrow(sign, f"doc_id {key_type}, text_key string, bands array<bigint>, weight double"), "signatures")
+    nodes = signed.groupBy("text_key").agg(F.min("doc_id").alias("least_id"), F.first("bands").alias("bands"), F.first("weight").alias("weight"))
+    members = nodes.select("text_key", "weight", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "bucket-members")
     rank = members.groupBy("text_key").agg(F.sum("n").alias("rank"))
-    members = stored(members.select("text_key", *traits, "bucket").join(rank, "text_key"), "ranked-members")
+    members = stored(members.select("text_key", "weight", "bucket").join(rank, "text_key"), "ranked-members")
 
     texts = stored(rows.withColumn("text_key", F.md5("text"))
                    .join(nodes.join(rank.select("text_key"), "text_key", "left_semi")
                          .select("text_key", F.col("least_id").alias("_least")), "text_key")
                    .where(F.col("doc_id").eqNullSafe(F.col("_least"))).select("text_key", "text").dropDuplicates(["text_key"]), "candidate-texts")
 
-    def met(grouped: DataFrame, *preferred: Column) -> DataFrame:
-        """Similar texts among the members of each ``cell``, compared with its hub: the member that is ``preferred``."""
-        hubs = (grouped.groupBy("cell").agg(F.max(F.struct(*preferred, "text_key", "own", *traits)).alias("hub"),
-                                            F.min("own").alias("low"), F.max("own").alias("high")).where("low != high")
-                .select("cell", *(F.col(f"hub.{c}").alias(f"hub_{c}") for c in ["text_key", "own", *traits])))
+    hubs = (members.groupBy("bucket").agg(F.max(F.struct("rank", "text_key", "weight")).alias("hub"))
+            .select("bucket", F.col("hub.text_key").alias("hub"), F.col("hub.weight").alias("hub_weight")))
+    met = stored(members.join(hubs, "bucket").where("text_key != hub").select("text_key", "weight", "hub", "hub_weight").distinct(), "met-hubs")
+
+    def alike(pairs: DataFrame) -> DataFrame:
         # The lesser total weight over the greater bounds the similarity, so this leaves out no link.
         comparable = F.least("weight", "hub_weight") >= F.greatest("weight", "hub_weight") * (least - 1e-6)
-        comparable &= _different_samples() <= MOST_DIFFERENT_SAMPLES
-        pairs = (grouped.join(hubs, "cell").where((F.col("own") != F.col("hub_own")) & comparable)
-                 .select("text_key", F.col("hub_text_key").alias("hub")).distinct())
-        return stored(_confirmed(pairs, texts, idf, least), "links")
+        return stored(_confirmed(pairs.where(comparable).select("text_key", "hub").distinct(), texts, idf, least), "links")
 
     def component_groups(links: DataFrame) -> DataFrame | None:
         return None if links.isEmpty() else stored(connected_components(links), "text-groups")
 
-    links = met(members.withColumn("own", F.col("text_key")).withColumnRenamed("bucket", "cell"), F.col("rank"))
+    links = alike(met)
     groups = component_groups(links)
-    waiting = members.withColumn("own", F.col("text_key"))
+    waiting = met.withColumn("own", F.col("text_key"))
     if groups is not None:
-        waiting = (members.join(groups.select(F.col("node").alias("text_key"), "component"), "text_key", "left")
+        waiting = (met.join(groups.select(F.col("node").alias("text_key"), "component"), "text_key", "left")
                    .withColumn("own", F.coalesce("component", "text_key")).drop("component"))
-    split = waiting.groupBy("bucket").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high").select("bucket")
-    waiting = stored(waiting.join(split, "bucket"), "split-buckets")
+    split = (waiting.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.min("own").alias("low"), F.max("own").alias("high"))
+             .where("low != high").select("hub", "n"))
+    waiting = stored(waiting.join(split, "hub").select("text_key", "weight", "own", "hub", "n"), "split-groups")
     if not waiting.isEmpty():
-        # All have met the first hub, so later ones are texts that nothing is linked to yet, where there are any.
-        cells = [F.struct(F.lit(turn).alias("turn"), F.xxhash64(
-            "bucket", F.lit(turn), *(F.shiftrightunsigned(c, 4 * turn).bitwiseAND(F.lit(15)) for c in SKETCH)).alias("cell")) for turn in range(REGROUPINGS)]
-        again = waiting.withColumn("_", F.explode(F.array(*cells))).select("text_key", "own", *traits, "_.turn", "_.cell")
-        further = met(again, F.col("own") == F.col("text_key"), F.xxhash64("text_key", "turn"))
+        small = waiting.where(F.col("n") <= SMALL_GROUP)
+        others = small.select("hub", *(F.col(c).alias(f"other_{c}") for c in ["text_key", "own", "weight"]))
+        pairs = (small.join(others, "hub").where("own != other_own and text_key < other_text_key")
+                 .select("text_key", "weight", F.col("other_text_key").alias("hub"), F.col("other_weight").alias("hub_weight")))
+        further = alike(pairs.unionByName(_sharing_edits(waiting.where(F.col("n") > SMALL_GROUP), texts, idf, least)))
         if not further.isEmpty():
             groups = component_groups(links.unionByName(further))
 

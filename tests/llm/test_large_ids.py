@@ -5,9 +5,12 @@ import random
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from casepulse.llm import bitplane, order_minhash, weighted_minhash
+from casepulse.llm.textblocks import text_blocks
 from casepulse.llm.tokens import tokenizer_file
 
 
@@ -63,3 +66,47 @@ def test_most_pairs_of_a_large_family_are_found(spark):
     found = {r["doc_id"]: r["class_id"] for r in weighted_minhash.duplicate_classes(frame).collect()}
     share = sum(found[i] == found[j] for i, j in pairs) / len(pairs)
     assert len(pairs) > 500 and share >= 0.9
+
+
+def test_every_link_within_a_large_family_is_found(spark):
+    """Made-up copies of one text with so many edits that most link with few others and not with the one in their middle."""
+    chance = random.Random(11)
+    base, texts = [f"w{i}" for i in range(150)], []
+    for _ in range(150):
+        first = list(base)
+        for _ in range(chance.randrange(3, 8)):
+            first[chance.randrange(150)] = f"new{chance.randrange(2000)}"
+        second = list(first)
+        second[chance.randrange(150)] = f"new{chance.randrange(2000)}"
+        texts += [first, second]
+    rows = [" ".join(t) for t in texts]
+    frame = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    idf = weighted_minhash.word_weights(frame)
+    (block,) = text_blocks(pa.array(rows))
+    doc, hashes, weight = weighted_minhash.weighted_shingles(block, idf)
+    sets = [(hashes[doc == i], weight[doc == i]) for i in range(len(rows))]
+    pairs = [(i, j) for i in range(len(rows)) for j in range(i) if weighted_minhash.similarity(sets[i], sets[j]) >= 0.8]
+    found = {r["doc_id"]: r["class_id"] for r in weighted_minhash.duplicate_classes(frame).collect()}
+    assert len(pairs) >= 150 and len(set(found.values())) > 20
+    assert [(i, j) for i, j in pairs if found[i] != found[j]] == []
+
+
+def test_linked_texts_share_a_telling_edit():
+    """Against any hub, two texts that link share one, unless both link with the hub. Weights are made up."""
+    chance = np.random.default_rng(3)
+    names = np.sort(chance.integers(0, 2 ** 63, 400).astype(np.uint64))
+    counts = chance.integers(0, 40, 1 << weighted_minhash.SHINGLE_BITS)
+    seen = 0
+    for _ in range(3000):
+        base = chance.random(400) < 0.4
+        weights = chance.random(400).astype(np.float32) + np.float32(0.2)
+        # Two texts near each other, and a hub anywhere from near to far.
+        texts = [base ^ (chance.random(400) < share) for share in (0.03, 0.03, chance.choice([0.03, 0.06, 0.1, 0.3]))]
+        x, y, hub = [(names[t], weights[t]) for t in texts]
+        if weighted_minhash.similarity(x, y) < 0.8 or min(weighted_minhash.similarity(x, hub), weighted_minhash.similarity(y, hub)) >= 0.8:
+            continue
+        seen += 1
+        (a, role_a, _), (b, role_b, _) = [weighted_minhash.telling_edits(t, hub, 0.8, counts, 40) for t in (x, y)]
+        roles = [(p, q) for edit, p in zip(a, role_a) for q in role_b[b == edit]]
+        assert any(p + q in (1, 2) for p, q in roles)
+    assert seen > 300
