@@ -6,6 +6,7 @@ import time
 
 import pytest
 
+import corpus_pipeline
 from casepulse.llm import html_wrapper, license_scan, line_dedup, order_minhash, quality, warc, weighted_minhash
 from casepulse.session import new_job_dir
 from odd_texts import PROSE
@@ -203,3 +204,14 @@ def test_no_link_within_a_shared_bucket_is_lost(spark):
             rows.append((100 * chain + step, texts[-1]))
     got = {r["doc_id"]: r["class_id"] for r in weighted_minhash.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {i: i // 100 * 100 for i, _ in rows}
+
+
+def test_pipeline_keeps_one_text_of_a_chain_of_edits(spark):
+    """Made-up texts, each a small edit of the one before; the ends are too different to link."""
+    text, rows = [f"w{i}" for i in range(200)], []
+    for step in range(25):
+        text = text[:step * 8] + [f"new{step}"] + text[step * 8 + 1:]
+        rows.append((step, " ".join(text)))
+    rows.append((100, " ".join(f"other{i}" for i in range(200))))
+    kept = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [0, 100]
