@@ -106,9 +106,10 @@ def fingerprint_edits(documents: DataFrame, shard_bytes: int = 16 << 20) -> Data
               .orderBy("shard").collect())
     edges = documents.sparkSession.createDataFrame(
         [(f["shard"], f["first"]["doc_id"], firsts[k - 1]["shard"]) for k, f in enumerate(firsts)], "shard int, first long, before int")
-    # Every text goes to its shard, and the first id of a shard also to the one before it, marked by a complement.
+    # Every text goes to its shard, and the first id of a shard also to the one before it, marked by a complement. The few
+    # edges are sent to all tasks, so that texts are not shuffled to meet them.
     targets = F.when(F.col("doc_id").eqNullSafe(F.col("first")), F.array("shard", -F.col("before") - 1)).otherwise(F.array("shard"))
-    sent = (placed.join(edges, "shard").select("doc_id", "text", F.explode(targets).alias("to"))
+    sent = (placed.join(F.broadcast(edges), "shard").select("doc_id", "text", F.explode(targets).alias("to"))
             .select("doc_id", "text", (F.col("to") < 0).alias("follows"),
                     F.when(F.col("to") < 0, -F.col("to") - 1).otherwise(F.col("to")).alias("shard"))
             .repartitionById(shards.count, "shard").sortWithinPartitions("follows", "doc_id", "text"))

@@ -36,6 +36,11 @@ def test_every_text_meets_the_next_one(large_ids):
     assert sorted(((r["doc_id"], r["n_chars"], r["edited_sha256"]) for r in got), key=str) == sorted(expected, key=str)
 
 
+def test_texts_are_not_shuffled_to_meet_the_first_ids(large_ids):
+    plan = order_minhash.fingerprint_edits(large_ids[0], shard_bytes=1000)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_ids_are_stored_in_order(large_ids, tmp_path):
     frame, rows = large_ids
     folder = f"file:{tmp_path}/planes"
