@@ -30,6 +30,8 @@ WORD_BITS = 16
 SMALL_GROUP = 16
 #: How many texts hold a shingle is counted by the top bits of its hash; it only decides which edits are looked at first.
 SHINGLE_BITS = 18
+#: The weight of a text's edits is known by this many parts, dealt by hash, to bound what two texts share.
+EDIT_PARTS = 32
 #: Memory in which a task keeps the shingles of texts that it compares again and again.
 REMEMBERED_BYTES = 64 << 20
 
@@ -185,9 +187,9 @@ def _shingle_counts(texts: DataFrame, idf) -> np.ndarray:
 
 
 def telling_edits(text: tuple[np.ndarray, np.ndarray], hub: tuple[np.ndarray, np.ndarray], least: float,
-                  counts: np.ndarray, members: int) -> tuple[np.ndarray, np.ndarray, float]:
+                  counts: np.ndarray, members: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The edits against a hub of which a text shares one with every text that it links with, unless both link
-    with the hub: their hashes, the role of each and the weight of all edits.
+    with the hub: their hashes, the role of each, and the weight of the edits from it on, in ``EDIT_PARTS`` parts.
 
     Let ``|x|`` be a text's weight and ``d(x)`` that of its edits, shingles added to or missing from the hub. Two
     texts link if they differ by at most ``c (|x| + |y|)``, where ``c = (1 - least) / (1 + least)``, and they differ by
@@ -214,10 +216,13 @@ def telling_edits(text: tuple[np.ndarray, np.ndarray], hub: tuple[np.ndarray, np
     order = np.lexsort((edit > 0, hashes, np.where(edit > 0, often, members - often)))
     order = order[edit[order] != 0]
     before = np.cumsum(np.abs(edit[order])) - np.abs(edit[order])
+    parts = np.zeros((len(order), EDIT_PARTS))
+    parts[np.arange(len(order)), (hashes[order] % np.uint64(EDIT_PARTS // 2)).astype(np.int64) * 2 + (edit[order] > 0)] = np.abs(edit[order])
+    rest = parts[::-1].cumsum(axis=0)[::-1]
     taken = before <= max(near, far) + slack
-    order, before = order[taken], before[taken]
+    order, before, rest = order[taken], before[taken], rest[taken]
     role = np.where(before <= near + slack, 1, 2) if beyond > 0 else np.zeros(len(order), np.int64)
-    return mix(hashes[order] + (edit[order] > 0).astype(np.uint64)), role, distance
+    return mix(hashes[order] + (edit[order] > 0).astype(np.uint64)), role, rest.astype(np.float32)
 
 
 def _sharing_edits(members: DataFrame, texts: DataFrame, idf, least: float) -> DataFrame:
@@ -237,19 +242,25 @@ def _sharing_edits(members: DataFrame, texts: DataFrame, idf, least: float) -> D
             yield pa.RecordBatch.from_arrays(
                 [*batch.select(["text_key", "hub", "own", "weight"]).take(pa.array(row)).columns,
                  pa.array(np.concatenate([f[0] for f in found]).view(np.int64)), pa.array(np.concatenate([f[1] for f in found]).astype(np.int32)),
-                 pa.array(np.array([f[2] for f in found])[row])], names=["text_key", "hub", "own", "weight", "edit", "role", "distance"])
+                 pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate([f[2] for f in found]).ravel()), EDIT_PARTS).cast(pa.list_(pa.float32())),
+                 pa.array(np.array([f[2][:1].sum(dtype=np.float64) for f in found])[row])],
+                names=["text_key", "hub", "own", "weight", "edit", "role", "rest", "distance"])
 
     rows = stored(_with_texts(members, texts).mapInArrow(
-        edits, "text_key string, hub string, own string, weight double, edit long, role int, distance double")
+        edits, "text_key string, hub string, own string, weight double, edit long, role int, rest array<float>, distance double")
         .withColumn("cell", F.xxhash64("hub", "edit")).drop("hub", "edit"), "edits")
     # An edit that only texts of one group have tells nothing.
     split = rows.groupBy("cell").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high").select("cell")
     rows = stored(rows.join(split, "cell"), "shared-edits")
-    others = rows.where("role != 2").select("cell", *(F.col(c).alias(f"other_{c}") for c in ["text_key", "own", "weight", "role", "distance"]))
+    others = rows.where("role != 2").select("cell", *(F.col(c).alias(f"other_{c}") for c in ["text_key", "own", "weight", "role", "rest", "distance"]))
+    # Two texts must share half of ``shared``, all of it from their first common edit on, and in each part no more than
+    # either has left there.
     c = (1 - least) / (1 + least) + 1e-4
+    common = sum((F.least(F.col("rest")[k], F.col("other_rest")[k]) for k in range(EDIT_PARTS)), F.lit(0.0))
+    shared = F.col("distance") + F.col("other_distance") - c * (F.col("weight") + F.col("other_weight"))
     return (rows.where("role != 0").join(others, "cell")
             .where((F.col("own") != F.col("other_own")) & ((F.col("other_role") == 0) | ((F.col("role") == 1) & (F.col("text_key") < F.col("other_text_key"))))
-                   & (F.abs(F.col("distance") - F.col("other_distance")) <= c * (F.col("weight") + F.col("other_weight"))))
+                   & (2 * common >= shared))
             .select("text_key", "weight", F.col("other_text_key").alias("hub"), F.col("other_weight").alias("hub_weight")))
 
 

@@ -115,3 +115,29 @@ def test_linked_texts_share_a_telling_edit():
         roles = [(p, q) for edit, p in zip(a, role_a) for q in role_b[b == edit]]
         assert any(p + q in (1, 2) for p, q in roles)
     assert seen > 300
+
+
+def test_edits_left_bound_what_linked_texts_share():
+    """At their first common edit, linked texts have enough left in common parts. Weights are made up."""
+    chance = np.random.default_rng(4)
+    names = np.sort(chance.integers(0, 2 ** 63, 400).astype(np.uint64))
+    counts = chance.integers(0, 40, 1 << weighted_minhash.SHINGLE_BITS)
+    linked = strangers = passed = 0
+    for _ in range(1500):
+        base, weights = chance.random(400) < 0.4, chance.random(400).astype(np.float32) + np.float32(0.2)
+        middle = base ^ (chance.random(400) < 0.1)
+        texts = [middle ^ (chance.random(400) < 0.03), (middle if chance.random() < 0.5 else base) ^ (chance.random(400) < 0.05), base]
+        x, y, hub = [(names[t], weights[t]) for t in texts]
+        (a, _, rest_a), (b, _, rest_b) = [weighted_minhash.telling_edits(t, hub, 0.8, counts, 40) for t in (x, y)]
+        _, at_a, at_b = np.intersect1d(a, b, return_indices=True)
+        if not len(at_a) or min(weighted_minhash.similarity(x, hub), weighted_minhash.similarity(y, hub)) >= 0.8:
+            continue
+        needed = rest_a[0].sum() + rest_b[0].sum() - (0.2 / 1.8 + 1e-4) * (x[1].sum() + y[1].sum())
+        enough = (2 * np.minimum(rest_a[at_a], rest_b[at_b]).sum(axis=1) >= needed).any()
+        if weighted_minhash.similarity(x, y) >= 0.8:
+            linked += 1
+            assert enough
+        else:
+            strangers += 1
+            passed += enough
+    assert linked > 100 and strangers > 100 and passed < strangers / 2
