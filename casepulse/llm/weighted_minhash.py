@@ -22,8 +22,8 @@ from casepulse.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-BANDS = 16
-BAND_SAMPLES = 4
+BANDS = 21
+BAND_SAMPLES = 3
 #: Document frequencies are counted by the top bits of a word's hash; rare words share counters.
 WORD_BITS = 16
 #: Groups of up to this many texts are compared pair by pair, larger ones by the edits that texts share.
@@ -275,7 +275,7 @@ def duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFr
     copies is the text they derive from. Texts that met the same hub and are in different components after that are
     compared with each other: all of them in small groups, and in large ones those that share an edit against the hub
     which two linked texts must share (see ``telling_edits``). So no link within a bucket is left out; two texts at
-    the least similarity miss each other in all buckets with a probability of 2 in 10,000."""
+    the least similarity miss each other in all buckets with a probability of 3 in 10,000,000."""
     spark = documents.sparkSession
     prepare_tasks(spark)
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

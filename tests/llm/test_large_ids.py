@@ -141,3 +141,8 @@ def test_edits_left_bound_what_linked_texts_share():
             strangers += 1
             passed += enough
     assert linked > 100 and strangers > 100 and passed < strangers / 2
+
+
+def test_texts_at_the_least_similarity_share_a_band():
+    """One band of samples agrees with a probability of 0.8 to the power of its samples."""
+    assert (1 - 0.8 ** weighted_minhash.BAND_SAMPLES) ** weighted_minhash.BANDS < 1e-6
