@@ -157,7 +157,7 @@ def write_ids(documents: DataFrame, folder: str, vocabulary: str, end_id: int =
                 temporary = temporary_name(path)
                 out = files.open_output_stream(temporary)
                 writer = PlaneWriter(out)
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
                 writer.add(doc_id, np.concatenate((np.frombuffer(ids, "<u4"), end)))
         if writer is not None:
             n_ids, n_docs = writer.close()

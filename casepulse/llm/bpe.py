@@ -33,7 +33,7 @@ def _class_of(*categories: str) -> str:
     return "".join(ranges)
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies: itself where it
     is visible, else the next free one from U+0100 on."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -56,7 +56,7 @@ class ByteLevelBpe:
         ids = self.vocabulary
         #: A pair of symbol ids: the merge's rank and the id it makes.
         self.merges = {(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(merges)}
-        symbols = _byte_symbols()
+        symbols = byte_symbols()
         self.byte_ids = [ids[s] for s in symbols]
         byte_of = {s: b for b, s in enumerate(symbols)}
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}

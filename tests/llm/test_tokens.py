@@ -28,6 +28,22 @@ def test_cached_encoder_equals_the_library():
             assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_cached_encoder_cuts_only_where_the_library_does():
+    letters = random.Random(8)
+    signs = "  \n\taaBs'É×÷ßªµΣςİ\xa0\u1680\u2009\u2028\u3000\u0301\u0338<=|,-…。”я中7\x1f\x7f"
+    texts = ["".join(letters.choice(signs) for _ in range(letters.randint(1, 14))) for _ in range(6000)]
+    for path in (BYTE_LEVEL, WORD_LEVEL):
+        library, cached = Tokenizer.from_file(path), tokens.CachedEncoder(path)
+        for text, ids in zip(texts, cached.encode(texts)):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_a_word_is_encoded_once_whatever_sign_follows():
+    cached = tokens.CachedEncoder(BYTE_LEVEL)
+    cached.encode(["one two.", "one two,  two", "one\n"])
+    assert set(cached.pieces) == {"one", " two", ".", ",", "  two", "\n"}
+
+
 def test_own_bpe_equals_the_library_and_decodes():
     library, own = Tokenizer.from_file(BYTE_LEVEL), bpe.ByteLevelBpe(BYTE_LEVEL, cache_pieces=100)
     for text in odd_texts():
