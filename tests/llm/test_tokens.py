@@ -39,9 +39,10 @@ def test_cached_encoder_cuts_only_where_the_library_does():
 
 
 def test_a_word_is_encoded_once_whatever_sign_follows():
-    cached = tokens.CachedEncoder(BYTE_LEVEL)
-    cached.encode(["one two.", "one two,  two", "one\n"])
-    assert set(cached.pieces) == {"one", " two", ".", ",", "  two", "\n"}
+    for path in (BYTE_LEVEL, WORD_LEVEL):
+        cached = tokens.CachedEncoder(path)
+        cached.encode(["one two.", "one two,  two", "one\n"])
+        assert set(cached.pieces) == {"one", " two", ".", ",", "  two", "\n"}
 
 
 def test_own_bpe_equals_the_library_and_decodes():
