@@ -141,7 +141,7 @@ def linked_sets(sets: DataFrame, least: int = LEAST) -> DataFrame:
     members = (rarest.where(rest * both >= F.col("n") * 2 * least)
                .select("gram", _size_class(F.col("n")).alias("class"), F.col("group").alias("other_group"), F.col("set_key").alias("other"),
                        F.col("n").alias("other_n"), rest.alias("other_rest")))
-    matrix = stored(members.groupBy("gram", "class", "other_group").agg(F.count(F.lit(1)).alias("members")), "token-group-matrix")
+    matrix = stored(members.groupBy("gram", "class", "other_group").agg(F.min("other_n").alias("least_n")), "token-group-matrix")
     smallest = F.ceil(F.col("n") * least / 100)
     # Different sets of one size both have an n-gram that the other lacks, which is too much for small ones.
     no_larger = F.when((F.col("n") - 1) * both >= F.col("n") * 2 * least, F.col("n")).otherwise(F.col("n") - 1)
@@ -149,16 +149,18 @@ def linked_sets(sets: DataFrame, least: int = LEAST) -> DataFrame:
     asking = (rarest.where(largest >= smallest)
               .withColumn("class", F.explode(F.sequence(_size_class(smallest), _size_class(largest)))))
     candidates = stored(asking.join(matrix, ["gram", "class"]).where(F.col("group") != F.col("other_group"))
-                        .select("set_key", "other_group").distinct(), "candidate-groups")
+                        .groupBy("set_key", "other_group").agg(F.min("least_n").alias("least_n")), "candidate-groups")
     if candidates.isEmpty():
         return links
 
-    # A group's n-grams bound the similarity to all its members; only groups that hold enough are opened.
+    # A group's n-grams and its smallest member in question bound the similarity to all its members (a group of one has
+    # exactly this similarity); only groups that hold enough are opened.
     union = (groups.withColumnRenamed("group", "other_group").join(candidates.select("other_group").distinct(), "other_group", "left_semi")
              .join(sets, "set_key").select("other_group", F.explode("grams").alias("gram")).distinct())
-    held = (candidates.join(sets, "set_key").select("set_key", "other_group", "n", F.explode("grams").alias("gram"))
-            .join(union, ["other_group", "gram"]).groupBy("set_key", "other_group", "n").agg(F.count(F.lit(1)).alias("held")))
-    opened = stored(held.where(F.col("held") >= smallest).select("set_key", "other_group"), "opened-groups")
+    held = (candidates.join(sets, "set_key").select("set_key", "other_group", "n", "least_n", F.explode("grams").alias("gram"))
+            .join(union, ["other_group", "gram"]).groupBy("set_key", "other_group", "n", "least_n").agg(F.count(F.lit(1)).alias("held")))
+    opened = stored(held.where(F.col("held") * both >= (F.col("n") + F.greatest("least_n", smallest)) * least)
+                    .select("set_key", "other_group"), "opened-groups")
     fits = (F.col("other_n") <= F.col("n")) & (F.least(rest, F.col("other_rest")) * both >= (F.col("n") + F.col("other_n")) * least)
     pairs = (asking.join(opened, "set_key").join(members, ["gram", "class", "other_group"]).where(fits)
              .select("set_key", "other").distinct())

@@ -4,6 +4,7 @@ import random
 
 import re
 
+from casepulse.llm import ngram_join
 from casepulse.llm.ngram_join import jaccard_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -67,6 +68,21 @@ def test_components_equal_a_comparison_of_all_pairs(spark):
     assert len({r[2] for r in got}) < len(rows) - 100
 
 
+def test_copies_just_too_different_to_link_are_not_paired(spark, monkeypatch):
+    steps, store = {}, ngram_join.stored
+
+    def counted(df, name):
+        steps[name] = store(df, name)
+        return steps[name]
+
+    monkeypatch.setattr(ngram_join, "stored", counted)
+    base = [f"w{i}" for i in range(80)]
+    rows = [(i, " ".join([*base[:3 * i + 2], f"edit{i}", *base[3 * i + 3:]])) for i in range(20)]
+    got = sorted(tuple(r) for r in jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == sorted(expected(rows)) == [(i, 78, i) for i in range(20)]
+    assert steps["candidate-groups"].count() > 0 and steps["opened-groups"].count() == 0
+
+
 def test_no_documents(spark):
     frame = spark.createDataFrame([], "doc_id long, text string")
     result = jaccard_components(frame)
