@@ -12,6 +12,9 @@ What keeps the work in proportion to the rows, without losing a link:
 - A group is a set of sets already connected by links. Members need no comparison with each other, as only the
   connected component is asked for; a large family of copies is one group.
 - The matrix holds only the rarest n-grams, of which linked sets share one, so common passages pair nothing.
+- Copies of one text differ from it in few n-grams, their edits. Two copies that are not in one group must share
+  about half of their edits to be linked, so they are looked up by their rarest edits instead of by the text that
+  all copies have in common. The matrix serves only sets that are far from the texts they share rare n-grams with.
 """
 
 from __future__ import annotations
@@ -79,26 +82,31 @@ def _set_rows(share: int):
 
 
 def _few_own_grams(sets: DataFrame, least: int) -> DataFrame:
-    """The sets that can be linked at all, with ``own``, how many of their ``grams`` no other set has. A linked set
-    misses at most ``100 - least`` percent of its n-grams in the other one. An n-gram of one set names its owner
-    itself, so nothing is joined back and a common n-gram is one row per task."""
+    """The sets that can be linked at all, by how many of their ``grams`` no other set has. A linked set misses
+    at most ``100 - least`` percent of its n-grams in the other one. An n-gram of one set names its owner itself, so
+    nothing is joined back and a common n-gram is one row per task."""
     lone = (sets.select("set_key", F.explode("grams").alias("gram"))
             .groupBy("gram").agg(F.min("set_key").alias("set_key"), F.count(F.lit(1)).alias("sets")).where("sets = 1"))
     own = lone.groupBy("set_key").agg(F.count(F.lit(1)).alias("own"))
-    return (sets.join(own, "set_key", "left").withColumn("own", F.coalesce("own", F.lit(0)))
-            .where(F.col("own") * 100 <= F.col("n") * (100 - least)))
+    return (sets.join(own, "set_key", "left")
+            .where(F.coalesce("own", F.lit(0)) * 100 <= F.col("n") * (100 - least)).drop("own"))
 
 
-def _alike(a: str, b: str, n_a: str, n_b: str, least: int) -> Column:
-    common = F.size(F.array_intersect(a, b))
-    return common * (100 + least) >= (F.col(n_a) + F.col(n_b)) * least
+def _alike(common: Column, least: int) -> Column:
+    """Whether sets of ``n`` and ``other_n`` n-grams with ``common`` ones are similar by ``least`` percent or more."""
+    return common * (100 + least) >= (F.col("n") + F.col("other_n")) * least
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
-    """The pairs ``(set_key, other)`` that are similar enough, from their whole sets."""
+def _with_grams(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(set_key, other)`` with both sets and ``common``, the number of n-grams in both."""
     others = sets.select(F.col("set_key").alias("other"), F.col("n").alias("other_n"), F.col("grams").alias("other_grams"))
     return (pairs.join(sets, "set_key").join(others, "other")
-            .where(_alike("grams", "other_grams", "n", "other_n", least)).select("set_key", "other"))
+            .withColumn("common", F.size(F.array_intersect("grams", "other_grams"))))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, least: int) -> DataFrame:
+    """The pairs ``(set_key, other)`` that are similar enough, from their whole sets."""
+    return _with_grams(pairs, sets).where(_alike(F.col("common"), least)).select("set_key", "other")
 
 
 def _size_class(n: Column) -> Column:
@@ -106,35 +114,78 @@ def _size_class(n: Column) -> Column:
 
 
 def _rarest_grams(sets: DataFrame, least: int) -> DataFrame:
-    """The first n-grams ``(set_key, n, own, gram, place)`` of every set, rarest first. Linked sets share one of them:
+    """The first n-grams ``(set_key, n, gram, place)`` of every set, rarest first. Linked sets share one of them:
     two sets that have none of these in common differ in too many. Those that only one set has take the first
     places but are left out, as they lead nowhere."""
-    grams = sets.select("set_key", "n", "own", F.explode("grams").alias("gram"))
+    grams = sets.select("set_key", "n", F.explode("grams").alias("gram"))
     spread = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    place = F.col("own") + F.row_number().over(Window.partitionBy("set_key").orderBy("sets", "gram"))
-    return (grams.join(spread, "gram").withColumn("place", place)
+    in_set = Window.partitionBy("set_key")
+    own = F.col("n") - F.count(F.lit(1)).over(in_set)
+    return (grams.join(spread, "gram").withColumn("place", own + F.row_number().over(in_set.orderBy("sets", "gram")))
             .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * least / 100) + 1).drop("sets"))
 
 
+def _pairs_by_edits(led: DataFrame, groups: DataFrame, least: int) -> DataFrame:
+    """Pairs ``(set_key, other)`` of different groups that have a leader in common and enough edits to be linked.
+
+    ``led`` holds ``(set_key, leader, n, linked, edits)``, the edits being the n-grams that only one of set and leader has.
+    Two sets differ in the edits that they do not share. Of two sets in different groups one is not linked to the
+    leader, and so differs from it in more than links allow. The other one then shares more than ``least`` of
+    ``100 + least`` parts of its edits with it, among them one of its rarest."""
+    apart = led.where(~F.col("linked")).select("leader").distinct()
+    edits = (led.join(apart, "leader", "left_semi").join(groups, "set_key")
+             .select("leader", "set_key", "group", "n", "linked", F.size("edits").alias("size"), F.explode("edits").alias("gram")))
+    shared = (edits.groupBy("leader", "gram").agg(F.count(F.lit(1)).alias("sets"), F.min("group").alias("a"), F.max("group").alias("b"))
+              .where("a != b").select("leader", "gram", "sets"))
+    in_set = Window.partitionBy("leader", "set_key")
+    alone = F.col("size") - F.count(F.lit(1)).over(in_set)
+    placed = (edits.join(shared, ["leader", "gram"]).withColumn("place", alone + F.row_number().over(in_set.orderBy("sets", "gram")))
+              .withColumn("rest", F.col("size") - F.col("place") + 1)
+              .withColumn("rare", F.col("place") <= F.col("size") - F.floor(F.col("size") * least / (100 + least))).drop("place", "sets"))
+    placed = stored(placed.where("rare or not linked"), "placed-edits")
+    # A set that is linked to the leader is sought among all edits of the others, two others by the rarest of both.
+    sought = (placed.where(~F.col("linked")).withColumn("linked", F.explode(F.when(F.col("rare"), F.array(F.lit(True), F.lit(False)))
+                                                                           .otherwise(F.array(F.lit(True)))))
+              .select("leader", "gram", "linked", F.col("set_key").alias("other"), F.col("group").alias("other_group"),
+                      F.col("n").alias("other_n"), F.col("size").alias("other_size"), F.col("rest").alias("other_rest")))
+    differing = F.col("size") + F.col("other_size") - 2 * F.least("rest", "other_rest")
+    return (placed.where("rare").join(sought, ["leader", "gram", "linked"])
+            .where((F.col("group") != F.col("other_group")) & (F.col("linked") | (F.col("set_key") < F.col("other")))
+                   & (differing * (100 + least) <= (F.col("n") + F.col("other_n")) * (100 - least)))
+            .select("set_key", "other").distinct())
+
+
 def linked_sets(sets: DataFrame, least: int = LEAST) -> DataFrame:
     """Links ``(set_key, other)`` that connect exactly the sets which similarities of ``least`` percent or more
-    connect. ``sets`` holds ``(set_key, n, own, grams)``.
+    connect. ``sets`` holds ``(set_key, n, grams)``.
 
     Sets with a rare n-gram in common choose a leader: the one with the smallest part of still rarer ones, which in a
-    family of edited copies is the least edited. The sets that leaders connect are the groups. Then each set asks
-    the matrix for other groups with a member, not larger than itself, that can be similar enough."""
+    family of edited copies is the least edited. The sets that leaders connect are the groups. Sets near a leader
+    then find each other by their edits. Sets far from it ask the matrix for other groups with a member, not larger
+    than themselves, that can be similar enough."""
     rarest = stored(_rarest_grams(sets, least), "rarest-ngrams")
     leaders = (rarest.groupBy("gram").agg(F.min(F.struct(F.col("place") / F.col("n"), "set_key")).alias("first"))
                .select("gram", F.col("first.set_key").alias("other")))
-    pairs = rarest.join(leaders, "gram").where("set_key != other").select("set_key", "other").distinct()
-    links = stored(_confirmed(pairs, sets, least), "leader-links")
-    groups = rarest.select("set_key").distinct()
-    if links.isEmpty():
-        groups = groups.withColumn("group", F.col("set_key"))
-    else:
+    rarest = rarest.join(leaders, "gram").where("set_key != other")
+    # Unlikeness adds up at most: of two linked sets, both are near their leader or both are not very near.
+    near, very_near = (_alike(F.col("common"), 100 - k * (100 - least)) for k in (3, 2))
+    edits = F.when(near, F.concat(F.array_except("grams", "other_grams"), F.array_except("other_grams", "grams")))
+    led = stored(_with_grams(rarest.select("set_key", "other").distinct(), sets)
+                 .select("set_key", F.col("other").alias("leader"), "n", _alike(F.col("common"), least).alias("linked"),
+                         very_near.alias("very_near"), edits.alias("edits")), "led-sets")
+    links = led.where("linked").select("set_key", F.col("leader").alias("other"))
+    groups = led.select("set_key").distinct()
+    if not links.isEmpty():
         found = connected_components(links).withColumnRenamed("node", "set_key")
         groups = groups.join(found, "set_key", "left").select("set_key", F.coalesce("component", "set_key").alias("group"))
-    rarest = stored(rarest.join(groups, "set_key"), "grouped-ngrams")
+    else:
+        groups = groups.withColumn("group", F.col("set_key"))
+    groups = stored(groups, "set-groups")
+    by_edits = stored(_pairs_by_edits(led.where("edits IS NOT NULL"), groups, least), "pairs-by-edits")
+    links = links.unionByName(_confirmed(by_edits, sets, least))
+
+    far = led.where(~F.col("very_near")).select("set_key", F.col("leader").alias("other"))
+    rarest = stored(rarest.join(far, ["set_key", "other"]).drop("other").join(groups, "set_key"), "grouped-ngrams")
 
     # Where the first common n-gram stands limits what two sets can share after it, and so the smaller one's size.
     rest, both = F.col("n") - F.col("place") + 1, F.lit(100 + least)

@@ -4,6 +4,8 @@ import random
 
 import re
 
+import pytest
+
 from casepulse.llm import ngram_join
 from casepulse.llm.ngram_join import jaccard_components
 
@@ -68,19 +70,36 @@ def test_components_equal_a_comparison_of_all_pairs(spark):
     assert len({r[2] for r in got}) < len(rows) - 100
 
 
-def test_copies_just_too_different_to_link_are_not_paired(spark, monkeypatch):
-    steps, store = {}, ngram_join.stored
+@pytest.fixture
+def steps(monkeypatch):
+    """The intermediate tables of a run, by name."""
+    found, store = {}, ngram_join.stored
+
+    def kept(df, name):
+        found[name] = store(df, name)
+        return found[name]
+
+    monkeypatch.setattr(ngram_join, "stored", kept)
+    return found
 
-    def counted(df, name):
-        steps[name] = store(df, name)
-        return steps[name]
 
-    monkeypatch.setattr(ngram_join, "stored", counted)
+def test_copies_just_too_different_to_link_are_not_paired(spark, steps):
     base = [f"w{i}" for i in range(80)]
     rows = [(i, " ".join([*base[:3 * i + 2], f"edit{i}", *base[3 * i + 3:]])) for i in range(20)]
     got = sorted(tuple(r) for r in jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect())
     assert got == sorted(expected(rows)) == [(i, 78, i) for i in range(20)]
-    assert steps["candidate-groups"].count() > 0 and steps["opened-groups"].count() == 0
+    assert steps["candidate-groups"].count() == 0 and steps["pairs-by-edits"].count() == 0
+
+
+def test_a_family_of_copies_does_not_meet_every_text_just_outside_it(spark, steps):
+    base = [f"w{i}" for i in range(200)]
+    texts = [base] + [[*base[:5 * i + 2], f"edit{i}", *base[5 * i + 3:]] for i in range(30)]
+    texts += [[w for i, w in enumerate(base) if i not in range(20 * k + 1, 20 * k + 20, 4)] for k in range(10)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = sorted(tuple(r) for r in jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == sorted(expected(rows)) and [r[2] for r in got] == [0] * 31 + list(range(31, 41))
+    met = sum(table.count() for name, table in steps.items() if name in ("candidate-groups", "pairs-by-edits"))
+    assert met < len(rows)
 
 
 def test_no_documents(spark):
