op6_weighted_minhash, pipeline: shuffle texts once for each comparison

Symptom: Finding near duplicates shuffled more than four times its input, and comparing the texts of split groups took a growing share of it.
Evidence: On 0.51 GB, 2213 MB were shuffled; the same 78 MB of candidate texts moved nine times, and the join of shared edits ran for 44 CPU seconds in one generated method that is too long for the JVM to compile.
Fix: Both sides of a pair read one shuffle of the texts, later steps read only texts of groups that are still split, digests are 16 bytes instead of 32 digits, and the bound on shared edits is a fold over two arrays.
Effect: at 0.6 GB of input CPU 1006 -> 891 s, shuffle 2.36 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 2.78 -> 2.36 GB, longest task 23 -> 26 s, peak JVM execution memory of a task 202 -> 207 MB; at 6 GB of input CPU 12147 -> 6905 s, shuffle 37.45 -> 29.16 GB, spill 0.00 -> 0.00 GB, read 31.95 -> 26.05 GB, longest task 147 -> 63 s, peak JVM execution memory of a task 679 -> 679 MB; with hot keys, at 0.6 GB of input CPU 2984 -> 1082 s, shuffle 2.54 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.09 GB, longest task 213 -> 29 s, peak JVM execution memory of a task 170 -> 208 MB.

@@ -153,9 +153,11 @@ class _Remembered:
 
 
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs ``(text_key, hub)`` with both texts. They arrive side by side; no group is gathered."""
-    hubs = texts.select(F.col("text_key").alias("hub"), F.col("text").alias("hub_text"))
-    return pairs.join(texts, "text_key").join(hubs, "hub")
+    """Pairs ``(text_key, hub)`` with both texts. They arrive side by side; no group is gathered. Both joins take the
+    same columns of ``texts`` by the same key, so Spark shuffles the texts once for the two."""
+    return (pairs.alias("pair").join(texts.alias("own"), F.col("pair.text_key") == F.col("own.text_key"))
+            .join(texts.alias("other"), F.col("pair.hub") == F.col("other.text_key"))
+            .select("pair.*", "own.text", F.col("other.text").alias("hub_text")))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, idf, least: float) -> DataFrame:
@@ -167,7 +169,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, idf, least: float) -> DataFra
                                                                memory.sets(batch.column("hub"), batch.column("hub_text")))]
             yield batch.select(["text_key", "hub"]).filter(pa.array(alike, pa.bool_()))
 
-    return _with_texts(pairs.select("text_key", "hub"), texts).mapInArrow(check, "text_key string, hub string")
+    return _with_texts(pairs.select("text_key", "hub"), texts).mapInArrow(check, "text_key binary, hub binary")
 
 
 def _shingle_counts(texts: DataFrame, idf) -> np.ndarray:
@@ -227,8 +229,7 @@ def telling_edits(text: tuple[np.ndarray, np.ndarray], hub: tuple[np.ndarray, np
 
 def _sharing_edits(members: DataFrame, texts: DataFrame, idf, least: float) -> DataFrame:
     """Pairs of texts in different groups (``own``) that share a telling edit against the same hub."""
-    counts = members.sparkSession.sparkContext.broadcast(
-        _shingle_counts(texts.join(members.select("text_key").distinct(), "text_key", "left_semi"), idf))
+    counts = members.sparkSession.sparkContext.broadcast(_shingle_counts(texts, idf))
 
     def edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _Remembered(idf.value)
@@ -247,16 +248,16 @@ def _sharing_edits(members: DataFrame, texts: DataFrame, idf, least: float) -> D
                 names=["text_key", "hub", "own", "weight", "edit", "role", "rest", "distance"])
 
     rows = stored(_with_texts(members, texts).mapInArrow(
-        edits, "text_key string, hub string, own string, weight double, edit long, role int, rest array<float>, distance double")
+        edits, "text_key binary, hub binary, own binary, weight double, edit long, role int, rest array<float>, distance double")
         .withColumn("cell", F.xxhash64("hub", "edit")).drop("hub", "edit"), "edits")
     # An edit that only texts of one group have tells nothing.
     split = rows.groupBy("cell").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low != high").select("cell")
     rows = stored(rows.join(split, "cell"), "shared-edits")
     others = rows.where("role != 2").select("cell", *(F.col(c).alias(f"other_{c}") for c in ["text_key", "own", "weight", "role", "rest", "distance"]))
     # Two texts must share half of ``shared``, all of it from their first common edit on, and in each part no more than
-    # either has left there.
+    # either has left there. (One term for each part would make a method too long for the JVM to compile.)
     c = (1 - least) / (1 + least) + 1e-4
-    common = sum((F.least(F.col("rest")[k], F.col("other_rest")[k]) for k in range(EDIT_PARTS)), F.lit(0.0))
+    common = F.aggregate(F.zip_with("rest", "other_rest", lambda a, b: F.least(a, b)), F.lit(0.0), lambda total, part: total + part)
     shared = F.col("distance") + F.col("other_distance") - c * (F.col("weight") + F.col("other_weight"))
     return (rows.where("role != 0").join(others, "cell")
             .where((F.col("own") != F.col("other_own")) & ((F.col("other_role") == 0) | ((F.col("role") == 1) & (F.col("text_key") < F.col("other_text_key"))))
@@ -294,19 +295,22 @@ def duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFr
                 yield pa.RecordBatch.from_arrays([*own.columns, values, pa.array(weight)], names=["doc_id", "text_key", "bands", "weight"])
 
     key_type = documents.schema["doc_id"].dataType.simpleString()
-    signed = stored(rows.withColumn("text_key", F.md5("text"))
-                    .mapInArrow(sign, f"doc_id {key_type}, text_key string, bands array<bigint>, weight double"), "signatures")
+    rows = rows.withColumn("text_key", F.unhex(F.md5("text")))  # half as long as its digits in every shuffle
+    signed = stored(rows
+                    .mapInArrow(sign, f"doc_id {key_type}, text_key binary, bands array<bigint>, weight double"), "signatures")
     nodes = signed.groupBy("text_key").agg(F.min("doc_id").alias("least_id"), F.first("bands").alias("bands"), F.first("weight").alias("weight"))
-    members = nodes.select("text_key", "weight", F.explode("bands").alias("bucket"))
+    members = nodes.select("text_key", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket"), "bucket-members")
     rank = members.groupBy("text_key").agg(F.sum("n").alias("rank"))
-    members = stored(members.select("text_key", "weight", "bucket").join(rank, "text_key"), "ranked-members")
+    weights = rank.join(nodes.select("text_key", "weight"), "text_key")
+    members = stored(members.select("text_key", "bucket").join(weights, "text_key"), "ranked-members")
 
-    texts = stored(rows.withColumn("text_key", F.md5("text"))
-                   .join(nodes.join(rank.select("text_key"), "text_key", "left_semi")
-                         .select("text_key", F.col("least_id").alias("_least")), "text_key")
-                   .where(F.col("doc_id").eqNullSafe(F.col("_least"))).select("text_key", "text").dropDuplicates(["text_key"]), "candidate-texts")
+    # Joined by one key for text and id, the rows are already dealt out as their repeats need it. Here NULL ids are equal.
+    least_rows = (nodes.join(rank.select("text_key"), "text_key", "left_semi")
+                  .select(F.struct("text_key", F.col("least_id").alias("doc_id")).alias("row")))
+    texts = stored(rows.select(F.struct("text_key", "doc_id").alias("row"), "text").join(least_rows, "row", "left_semi")
+                   .dropDuplicates(["row"]).select("row.text_key", "text"), "candidate-texts")
 
     hubs = (members.groupBy("bucket").agg(F.max(F.struct("rank", "text_key", "weight")).alias("hub"))
             .select("bucket", F.col("hub.text_key").alias("hub"), F.col("hub.weight").alias("hub_weight")))
@@ -330,6 +334,8 @@ def duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFr
              .where("low != high").select("hub", "n"))
     waiting = stored(waiting.join(split, "hub").select("text_key", "weight", "own", "hub", "n"), "split-groups")
     if not waiting.isEmpty():
+        compared = waiting.select(F.explode(F.array("text_key", "hub")).alias("text_key")).distinct()
+        texts = stored(texts.join(compared, "text_key", "left_semi"), "split-group-texts")
         small = waiting.where(F.col("n") <= SMALL_GROUP)
         others = small.select("hub", *(F.col(c).alias(f"other_{c}") for c in ["text_key", "own", "weight"]))
         pairs = (small.join(others, "hub").where("own != other_own and text_key < other_text_key")
@@ -345,7 +351,8 @@ def duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFr
             "text_key", "least_id", F.coalesce("component", "text_key").alias("component"))
         classes = grouped.groupBy("component").agg(F.min("least_id").alias("class_id"))
         named = grouped.select("text_key", "component").join(classes, "component")
-    return signed.select("doc_id", "text_key").join(named, "text_key").select("doc_id", "text_key", "component", "class_id")
+    return signed.select("doc_id", "text_key").join(named, "text_key").select(
+        "doc_id", *(F.lower(F.hex(c)).alias(c) for c in ["text_key", "component"]), "class_id")
 
 
 def keep_one_of_each(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:

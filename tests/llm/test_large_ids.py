@@ -146,3 +146,21 @@ def test_edits_left_bound_what_linked_texts_share():
 def test_texts_at_the_least_similarity_share_a_band():
     """One band of samples agrees with a probability of 0.8 to the power of its samples."""
     assert (1 - 0.8 ** weighted_minhash.BAND_SAMPLES) ** weighted_minhash.BANDS < 1e-6
+
+
+def test_texts_are_shuffled_once_for_both_sides_of_a_pair(spark):
+    texts = spark.createDataFrame([(b"a", "one"), (b"b", "two"), (b"c", "")], "text_key binary, text string")
+    pairs = spark.createDataFrame([(b"a", b"b", 1), (b"b", b"a", 2), (b"c", b"a", 3), (b"x", b"a", 4)], "text_key binary, hub binary, n int")
+    names = ["spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"]
+    before = [spark.conf.get(name) for name in names]
+    try:
+        for name, value in zip(names, ["false", "-1"]):
+            spark.conf.set(name, value)
+        found = weighted_minhash._with_texts(pairs, texts)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        got = sorted((r["n"], r["text"], r["hub_text"]) for r in found.collect())
+    finally:
+        for name, value in zip(names, before):
+            spark.conf.set(name, value)
+    assert got == [(1, "one", "two"), (2, "two", "one"), (3, "", "one")]
+    assert "ReusedExchange" in plan
