handover_transitions, representative_handover_rank: order interactions without a join

Symptom: Counting hand-overs shuffled over six times the size of the interactions it reads.
Evidence: On 2,323,000 interactions, 319 MB were shuffled in seven exchanges. The interactions were read and deduplicated twice, and joined with a summary per case and hour that was nearly as long as the interactions themselves.
Fix: Where most segments hold only a row or two, the rows go through a second window in which the first and last rows of a case's hours meet, instead of being joined with a summary.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 394 s, shuffle 3.34 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.37 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 436 -> 340 MB; at 6 GB of input CPU 2333 -> 1413 s, shuffle 20.33 -> 12.34 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.20 GB, longest task 35 -> 14 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 627 -> 372 s, shuffle 3.04 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.36 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 436 -> 338 MB.

@@ -78,7 +78,7 @@ def handover_edges(interactions: DataFrame, kind: str = DERIVATION) -> DataFrame
         interactions.where(F.col("case_id").isNotNull() & F.col("int_date").isNotNull()))
         .select("case_id", "interaction_id", "int_date", "interaction_type", "representative"))
     ordered = with_previous(rows, ["case_id"], ["int_date", "interaction_id"],
-                            time_segment("int_date"), ["representative"])
+                            time_segment("int_date"), ["representative"], sparse=True)
     return (ordered.where((F.col("interaction_type") == kind) & F.col("has_previous"))
             .select("case_id", F.col("prev_representative").alias("from_representative"),
                     F.col("representative").alias("to_representative")))

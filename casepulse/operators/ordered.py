@@ -19,10 +19,15 @@ def time_segment(ts: str, seconds: int = 3600) -> Column:
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], segment: Column,
-                  carry: list[str], prefix: str = "prev_") -> DataFrame:
+                  carry: list[str], prefix: str = "prev_", sparse: bool = False) -> DataFrame:
     """Add ``prefix + c`` for every ``c`` in ``carry``: the value on the previous row of the
     same ``keys`` in ``order``; and ``has_previous``. ``segment`` must not decrease along
-    ``order`` within a key. Keys must be non-NULL."""
+    ``order`` within a key. Keys must be non-NULL.
+
+    ``sparse`` says that most segments hold only a row or two, so that a summary would be nearly
+    as long as the rows. See ``_with_previous_of_sparse``."""
+    if sparse:
+        return _with_previous_of_sparse(df, keys, order, segment, carry, prefix)
     rows = df.withColumn("_seg", segment)
     in_seg = Window.partitionBy(*keys, "_seg").orderBy(*order)
     rows = rows.select("*", *[F.lag(c).over(in_seg).alias(f"_lag_{c}") for c in carry],
@@ -38,6 +43,26 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], segment: Col
     return joined.select(*df.columns, *prev, has_prev)
 
 
+def _with_previous_of_sparse(df: DataFrame, keys: list[str], order: list[str], segment: Column,
+                             carry: list[str], prefix: str) -> DataFrame:
+    """``with_previous`` without a summary to join: the rows go through a second window, in which the
+    first and last rows of a key's segments meet. A hot key brings at most two rows per segment
+    there; its other rows stay spread over the segments."""
+    rows = df.withColumn("_seg", segment)
+    for c in [*keys, "_seg"]:
+        rows = rows.where(F.col(c).isNotNull())
+    in_seg = Window.partitionBy(*keys, "_seg").orderBy(*order)
+    rows = rows.select("*", *[F.lag(c).over(in_seg).alias(f"_lag_{c}") for c in carry],
+                       F.lag(F.lit(True)).over(in_seg).isNull().alias("_first"),
+                       F.lead(F.lit(True)).over(in_seg).isNull().alias("_last"))
+    inner = F.when(~F.col("_first") & ~F.col("_last"), F.col("_seg"))
+    ends = Window.partitionBy(*keys, inner).orderBy("_seg", F.desc("_first"))
+    prev = [F.when(F.col("_first"), F.lag(c).over(ends)).otherwise(F.col(f"_lag_{c}")).alias(prefix + c)
+            for c in carry]
+    has_prev = (~F.col("_first") | F.lag(F.lit(True)).over(ends).isNotNull()).alias("has_previous")
+    return rows.select(*df.columns, *prev, has_prev)
+
+
 def with_running_max(df: DataFrame, keys: list[str], order: list[str], segment: Column,
                      value: str, name: str) -> DataFrame:
     """Add ``name``: the greatest non-NULL ``value`` on this or any earlier row of the key."""
