handover_transitions, representative_handover_rank: one row per hour of a busy case

Symptom: With a fifth of all interactions in one case, the task that orders the hours of that case needed more memory than the join it replaced.
Evidence: On a skewed copy of 2,323,000 interactions that task held 382,974 rows and 84 MB (63 MB at most in the last step with the join), as the first and the last row of every hour met there.
Fix: Only the first row of each hour goes there, and it carries the last representative of its hour.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 683 -> 394 s, shuffle 3.34 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.37 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 436 -> 340 MB; at 6 GB of input CPU 2333 -> 1413 s, shuffle 20.33 -> 12.34 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.20 GB, longest task 35 -> 14 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 627 -> 372 s, shuffle 3.04 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.36 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 436 -> 338 MB.

@@ -46,20 +46,20 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], segment: Col
 def _with_previous_of_sparse(df: DataFrame, keys: list[str], order: list[str], segment: Column,
                              carry: list[str], prefix: str) -> DataFrame:
     """``with_previous`` without a summary to join: the rows go through a second window, in which the
-    first and last rows of a key's segments meet. A hot key brings at most two rows per segment
-    there; its other rows stay spread over the segments."""
+    first rows of a key's segments meet, each with the last values of its segment. So a hot key
+    brings one row per segment there; its other rows stay spread over the segments."""
     rows = df.withColumn("_seg", segment)
     for c in [*keys, "_seg"]:
         rows = rows.where(F.col(c).isNotNull())
     in_seg = Window.partitionBy(*keys, "_seg").orderBy(*order)
-    rows = rows.select("*", *[F.lag(c).over(in_seg).alias(f"_lag_{c}") for c in carry],
-                       F.lag(F.lit(True)).over(in_seg).isNull().alias("_first"),
-                       F.lead(F.lit(True)).over(in_seg).isNull().alias("_last"))
-    inner = F.when(~F.col("_first") & ~F.col("_last"), F.col("_seg"))
-    ends = Window.partitionBy(*keys, inner).orderBy("_seg", F.desc("_first"))
-    prev = [F.when(F.col("_first"), F.lag(c).over(ends)).otherwise(F.col(f"_lag_{c}")).alias(prefix + c)
+    whole_seg = in_seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    first = F.lag(F.lit(True)).over(in_seg).isNull()
+    passed = [F.when(first, F.last(c).over(whole_seg)).otherwise(F.lag(c).over(in_seg)).alias(f"_pass_{c}") for c in carry]
+    rows = rows.select("*", first.alias("_first"), *passed)
+    firsts = Window.partitionBy(*keys, F.when(~F.col("_first"), F.col("_seg"))).orderBy("_seg")
+    prev = [F.when(F.col("_first"), F.lag(f"_pass_{c}").over(firsts)).otherwise(F.col(f"_pass_{c}")).alias(prefix + c)
             for c in carry]
-    has_prev = (~F.col("_first") | F.lag(F.lit(True)).over(ends).isNotNull()).alias("has_previous")
+    has_prev = (~F.col("_first") | F.lag(F.lit(True)).over(firsts).isNotNull()).alias("has_previous")
     return rows.select(*df.columns, *prev, has_prev)
 
 
